@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.sqltext import quoted
 
-# Numbers in ASCII digits, with any spaces around them.
-INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
+# A decimal number in ASCII digits, with any spaces around it.
 DECIMAL_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 # Absolute and relative tolerance within which two numbers count as the same.
@@ -46,17 +45,24 @@ def clip(value: Column, low: float, high: float = math.inf) -> Column:
     return F.when(value < low, low).when(value <= high, value).when(value <= math.inf, high)
 
 
-def parse_double_sql(text: str) -> str:
-    """SQL for ``text`` as a finite double, or null if it is not a plain decimal number.
+def is_decimal_sql(text: str) -> str:
+    """SQL for whether ``text`` is a decimal number. A cast would also take ``NaN``, ``1d`` and hexadecimal.
 
-    A bare cast would also accept ``NaN``, ``1d`` and hexadecimal floats.
+    The pattern is slow, so it only sees text that is more than digits and a point and starts with no letter.
     """
-    return f"if({text} RLIKE r'{DECIMAL_PATTERN}', {finite_sql(text)}, NULL)"
+    plain = f"btrim({text}, '0123456789') IN ('', '.') AND {text} NOT IN ('', '.')"
+    return f"({text} < ':' AND ({plain} OR {text} RLIKE r'{DECIMAL_PATTERN}'))"
+
+
+def parse_double_sql(text: str) -> str:
+    """SQL for ``text`` as a finite double, or null if it is not a decimal number."""
+    return f"if({is_decimal_sql(text)}, {finite_sql(text)}, NULL)"
 
 
 def parse_bigint_sql(text: str) -> str:
     """SQL for ``text`` as a bigint, or null if it is not a run of digits within 64 bits."""
-    return f"if({text} RLIKE r'{INTEGER_PATTERN}', try_cast({text} AS bigint), NULL)"
+    # try_cast fails through an exception, so text and fractions are turned away before it.
+    return f"if(NOT contains({text}, '.') AND {is_decimal_sql(text)}, try_cast({text} AS bigint), NULL)"
 
 
 def parse_double(name: str) -> Column:

@@ -96,7 +96,9 @@ def melt(frame: DataFrame, values: Iterable[str], keep: Iterable[str] = ()) -> D
 
     Grouping on the position and naming it afterwards is cheaper than carrying a name on every value.
     """
-    return frame.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS (position, value)")
+    # In a projection of its own the array is always compiled; inside the generator it may be interpreted.
+    packed = frame.selectExpr(*keep, f"array({', '.join(values)}) AS _values")
+    return packed.selectExpr("* EXCEPT (_values)", "posexplode_outer(_values) AS (position, value)")
 
 
 def name_at(names: Iterable[str], position: str = "position") -> Column:

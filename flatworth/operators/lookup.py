@@ -1,14 +1,30 @@
-"""Left joins of many text columns against one dictionary of any size."""
+"""Looking up many text columns in one dictionary of any size.
+
+Each column's entries are measured first, and their size decides how they meet the rows:
+
+* The smallest travel with the task as hash tables and are read by an expression. Twenty such columns
+  cost one projection, where twenty joins would copy every wide row twenty times.
+* Larger ones are broadcast and joined.
+* The rest are joined through a shuffle, in which the rows of hot values, null included, are salted.
+
+All three ways give the same rows.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.functions.sqltext import literal, quoted
 
-BROADCAST_BYTES_SETTING = "spark.flatworth.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Session settings for the bytes that one dictionary may inline and broadcast, and their defaults.
+INLINE_BYTES = "spark.flatworth.lookup.inlineBytes"
+BROADCAST_BYTES = "spark.flatworth.lookup.broadcastBytes"
+_DEFAULT_LIMITS = {INLINE_BYTES: 16 * 1024**2, BROADCAST_BYTES: 128 * 1024**2}
 
 # A value in more than this share of the rows is hot, and its rows are spread over this many tasks.
 HOT_SHARE = 0.001
@@ -19,80 +35,104 @@ _ENTRY_OVERHEAD_BYTES = 64
 
 
 class Lookup:
-    """A dictionary with one ``value`` per ``column_name``, ``category`` and optional ``scope``.
-
-    Creating it measures each column's entries. The smallest columns share one broadcast for as long as
-    they fit in ``spark.flatworth.lookup.broadcastBytes``. The others are joined through a shuffle in
-    which the rows of hot values, null included, are salted. Both ways give the same rows.
-    """
+    """A dictionary with one ``value`` per ``column_name``, non-null ``category`` and optional ``scope``."""
 
     def __init__(self, entries: DataFrame) -> None:
-        self._entries = entries
+        self._spark = entries.sparkSession
         self._scoped = "scope" in entries.columns
-        entry_bytes = F.octet_length("column_name") + F.octet_length("category") + _ENTRY_OVERHEAD_BYTES
-        sizes = entries.groupBy("column_name").agg(F.sum(entry_bytes).alias("bytes")).collect()
-        room = int(entries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._too_large = set()
-        for name, size in sorted(sizes, key=lambda row: (row.bytes, row.column_name)):
-            room -= size
-            if room < 0:
-                self._too_large.add(name)
-
-    def attach(
-        self, rows: DataFrame, outputs: Mapping[str, str], key: str, scope: str | None = None
-    ) -> DataFrame:
+        text = _search_text("category", "scope" if self._scoped else None)
+        self._entries = entries.selectExpr("column_name", f"{text} AS text", "value")
+
+    def attach(self, rows: DataFrame, outputs: Mapping[str, str], key: str, scope: str | None = None) -> DataFrame:
         """Add ``outputs[column]``, the value for the row's text in that column, or null if there is none.
 
         No row is added or lost. ``key`` is a column with many values, from which salts are drawn so
         that a retried task sends its rows to the same place. ``scope`` names the column to match with
         the entries' scope, where null matches null.
         """
-        small = {name: output for name, output in outputs.items() if name not in self._too_large}
-        large = {name: output for name, output in outputs.items() if name in self._too_large}
-        joined = rows
-        for name, hot in _hot_hashes(rows, list(large)).items():
-            joined = self._join_salted(joined, name, large[name], hot, key, scope)
-        if small:
-            joined = self._join_broadcast(joined, small, scope)
-        return joined.selectExpr(*map(quoted, [*rows.columns, *outputs.values()]))
-
-    def _join_broadcast(self, rows: DataFrame, outputs: Mapping[str, str], scope: str | None) -> DataFrame:
-        # With the column's name inside the key, all joins probe the same table and Spark ships it once.
-        names = ", ".join(map(literal, outputs))
-        shared = F.broadcast(
-            self._entries.where(f"column_name IN ({names})").selectExpr(
-                "concat(column_name, char(0), category)", "scope" if self._scoped else "NULL", "value"
-            )
-        )
-        for number, (name, output) in enumerate(outputs.items()):
-            match = f"concat({literal(name)}, char(0), {quoted(name)}) = _text{number}"
-            side = shared.toDF(f"_text{number}", f"_scope{number}", output)
-            rows = rows.join(side, self._in_scope(match, scope, f"_scope{number}"), "left")
-        return rows
-
-    def _join_salted(
-        self, rows: DataFrame, name: str, output: str, hot: Sequence[int], key: str, scope: str | None
-    ) -> DataFrame:
-        hot_hashes = ", ".join(map(literal, hot)) or "NULL"
-        side = self._entries.where(F.col("column_name") == name).selectExpr(
-            "category AS _text",
-            f"{'scope' if self._scoped else 'NULL'} AS _scope",
-            f"value AS {quoted(output)}",
-            f"explode(sequence(0L, if(xxhash64(category) IN ({hot_hashes}), {SALTS - 1}L, 0L))) AS _salt",
-        )
-        salt = f"if(xxhash64({quoted(name)}) IN ({hot_hashes}), pmod(xxhash64({quoted(key)}), {SALTS}), 0L)"
-        match = self._in_scope(f"{quoted(name)} = _text AND {salt} = _salt", scope, "_scope")
-        return rows.join(side.hint("merge"), match, "left").drop("_text", "_scope", "_salt")
-
-    def _in_scope(self, match: str, row_scope: str | None, entry_scope: str) -> Column:
-        if self._scoped != (row_scope is not None):
+        if self._scoped != (scope is not None):
             raise ValueError("Name a scope column if and only if the entries have a scope.")
-        return F.expr(f"{match} AND {quoted(row_scope)} <=> {entry_scope}" if row_scope else match)
-
-
-def _hot_hashes(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
+        texts = {name: _search_text(name, scope) for name in outputs}
+        joined = [name for name in outputs if self._exceeds(name, INLINE_BYTES)]
+        hot = _hot_hashes(rows, {name: texts[name] for name in joined if self._exceeds(name, BROADCAST_BYTES)})
+
+        result = rows
+        for name in joined:
+            side = self._entries.where(F.col("column_name") == name).selectExpr(
+                "text AS _text", f"value AS {quoted(outputs[name])}"
+            )
+            if name in hot:
+                result = _join_salted(result, side, texts[name], hot[name], key)
+            else:
+                result = result.join(F.broadcast(side), F.expr(f"{texts[name]} = _text"), "left").drop("_text")
+        inlined = {output: self._probe(name, texts[name]) for name, output in outputs.items() if name not in joined}
+        return result.withColumns(inlined).selectExpr(*map(quoted, [*rows.columns, *outputs.values()]))
+
+    @cached_property
+    def _running_bytes(self) -> dict[str, int]:
+        """For each column with entries, their size together with those of all smaller columns."""
+        size = F.sum(F.octet_length("text") + _ENTRY_OVERHEAD_BYTES)
+        sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(size).collect())
+        return dict(zip((name for _, name in sizes), np.cumsum([size for size, _ in sizes]).tolist(), strict=True))
+
+    def _exceeds(self, name: str, limit: str) -> bool:
+        return self._running_bytes.get(name, 0) > self._limits[limit]
+
+    @cached_property
+    def _limits(self) -> dict[str, int]:
+        return {name: int(self._spark.conf.get(name, str(default))) for name, default in _DEFAULT_LIMITS.items()}
+
+    @cached_property
+    def _hash_tables(self) -> dict[str, tuple[DataFrame, int]]:
+        """For each inlined column, a one-cell table with an array of small maps, and that array's length."""
+        names = [name for name in self._running_bytes if not self._exceeds(name, INLINE_BYTES)]
+        entries = self._entries.where(F.col("column_name").isin(names)).withColumn("hash", F.xxhash64("text")).toArrow()
+        tables = {}
+        for name in names:
+            buckets = _bucketed(entries.filter(pc.field("column_name") == name))
+            cell = pa.table({"buckets": pa.ListArray.from_arrays([0, len(buckets)], buckets)})
+            tables[name] = self._spark.createDataFrame(cell), len(buckets)
+        return tables
+
+    def _probe(self, name: str, text: str) -> Column:
+        if name not in self._running_bytes:
+            return F.lit(None).cast(self._entries.schema["value"].dataType)
+        table, buckets = self._hash_tables[name]
+        return F.try_element_at(table.scalar()[F.expr(f"int(pmod(xxhash64({text}), {buckets}))")], F.expr(text))
+
+
+def _search_text(column: str, scope: str | None) -> str:
+    """SQL for the one string that identifies a category within its scope; null for a null category."""
+    category = f"string({quoted(column)})"
+    if scope is None:
+        return category
+    # With its length in front, no scope can run into a category and be mistaken for another pair.
+    scope_text = f"string({quoted(scope)})"
+    return f"concat(concat_ws(':', octet_length({scope_text}), {scope_text}), '/', {category})"
+
+
+def _bucketed(entries: pa.Table) -> pa.MapArray:
+    """Spread entries by hash over maps of about four each, since Spark searches a map key by key."""
+    count = entries.num_rows // 4 + 1
+    bucket = entries["hash"].to_numpy() % count
+    ordered = entries.take(np.argsort(bucket))
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=count))])
+    return pa.MapArray.from_arrays(offsets, ordered["text"].combine_chunks(), ordered["value"].combine_chunks())
+
+
+def _join_salted(rows: DataFrame, side: DataFrame, text: str, hot: Sequence[int], key: str) -> DataFrame:
+    """Rows with a hot value each pick one of ``SALTS`` copies of its entry; other entries exist once."""
+    hot_hashes = ", ".join(map(literal, hot)) or "NULL"
+    copies = F.expr(f"explode(sequence(0L, if(xxhash64(_text) IN ({hot_hashes}), {SALTS - 1}L, 0L)))")
+    salt = f"if(xxhash64({text}) IN ({hot_hashes}), pmod(xxhash64({quoted(key)}), {SALTS}), 0L)"
+    # The hint stops Spark from broadcasting this side on a low estimate of its size.
+    salted = side.withColumn("_salt", copies).hint("merge")
+    return rows.join(salted, F.expr(f"{text} = _text AND {salt} = _salt"), "left").drop("_text", "_salt")
+
+
+def _hot_hashes(rows: DataFrame, texts: Mapping[str, str]) -> dict[str, list[int]]:
     """Hashes of every hot value of each column, among at most ``1 / HOT_SHARE`` candidates."""
-    if not columns:
+    if not texts:
         return {}
-    hashes = rows.selectExpr(*(f"xxhash64({quoted(name)}) AS hash{i}" for i, name in enumerate(columns)))
-    return dict(zip(columns, hashes.freqItems(hashes.columns, HOT_SHARE).first(), strict=True))
+    hashes = rows.selectExpr(*(f"xxhash64({text}) AS hash{i}" for i, text in enumerate(texts.values())))
+    return dict(zip(texts, hashes.freqItems(hashes.columns, HOT_SHARE).first(), strict=True))

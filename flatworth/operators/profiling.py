@@ -11,6 +11,7 @@ from flatworth.functions.numeric import finite_sql
 from flatworth.functions.sqltext import quoted
 from flatworth.operators.columns import float_columns, melt, name_at, numeric_columns, stack_tables
 from flatworth.operators.quantiles import exact_medians
+from flatworth.operators.sketches import sketch_columns
 from flatworth.session import materialize, run_concurrently, small_table
 
 # 2 ** 15 registers give a relative standard error below 0.6%.
@@ -77,12 +78,13 @@ def approx_cardinality(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
         value = f"nanvl({quoted(name)} + 0D, NULL)" if name in floats else quoted(name)
         return f"if({value} IS NULL, NULL, xxhash64({value}))"
 
-    return per_column(
+    sketches = sketch_columns(
         frame,
         {name: fingerprint(name) for name in columns},
-        present_count="count(value)",
-        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS}))",
+        build=f"hll_sketch_agg({{}}, {_SKETCH_BITS})",
+        merge="hll_union_agg({})",
     )
+    return sketches.selectExpr("column_name", "present_count", "hll_sketch_estimate(sketch) AS approx_distinct")
 
 
 def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.numeric import finite, finite_sql
 from flatworth.functions.sqltext import literal, quoted
-from flatworth.operators.columns import melt, name_at
+from flatworth.operators.columns import melt
 from flatworth.operators.selection import FAN_OUT, OrderStatistics
+from flatworth.operators.sketches import sketch_columns
 from flatworth.session import materialize
 
 # 32 cells per doubling, so outliers cost no extra pass. No double is closer to 0 than 2 ** -1075.
 _MAGNITUDE_CELL = "if(value = 0, 0, bigint(signum(value)) * floor(32 * (log2(abs(value)) + 1075)))"
 
+# A KLL sketch of this size keeps 99% of its ranks within 0.02%, a fifth of the error that is promised.
+_SKETCH_SIZE = 16_384
+
 
 def exact_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], fan_out: int = FAN_OUT
@@ -57,18 +61,29 @@ def exact_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {name: next(iter(middle), None) for name, middle in quantiles.items()}
 
 
-def approx_medians(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Each column's exact counts and a median within ``rank_error``, from a single scan."""
-    return (
-        melt(frame, (finite_sql(quoted(name)) for name in columns))
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("present_count"),
-            F.count_if(F.isnull("value")).alias("missing_count"),
-            F.percentile_approx("value", 0.5, _sketch_accuracy(rank_error)).alias("approx_median"),
-        )
-        .select(name_at(columns).alias("column_name"), "present_count", "missing_count", "approx_median")
+def approx_quantiles(frame: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per column the exact counts and the ``quantiles`` within 0.1% of their rank, from a single scan.
+
+    Shares 0 and 1 give the exact extremes. The quantiles are null for a column without values.
+    """
+    sketches = sketch_columns(
+        frame,
+        {name: finite_sql(quoted(name)) for name in columns},
+        build=f"kll_sketch_agg_double({{}}, {_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_double({{}}, {_SKETCH_SIZE})",
     )
+    wanted = ", ".join(literal(float(share)) for share in shares)
+    return sketches.selectExpr(
+        "column_name",
+        "present_count",
+        "row_count - present_count AS missing_count",
+        f"if(present_count > 0, kll_sketch_get_quantile_double(sketch, array({wanted})), NULL) AS quantiles",
+    )
+
+
+def approx_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``approx_quantiles`` for the median alone."""
+    return approx_quantiles(frame, columns, [0.5]).selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS approx_median")
 
 
 def grouped_median(frame: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -117,14 +132,10 @@ class QuantileBins:
         return cls(tuple(sorted(set(edges))))
 
     @classmethod
-    def estimate(
-        cls, frame: DataFrame, column: str, bins: int = 10, rank_error: float = 0.001
-    ) -> "QuantileBins":
-        """Find the exact extremes and inner edges within ``rank_error``, from a single scan."""
-        value = finite(column)
-        sketch = F.percentile_approx(value, [k / bins for k in range(1, bins)], _sketch_accuracy(rank_error))
-        low, inner, high = frame.agg(F.min(value), sketch, F.max(value)).first()
-        return cls(() if low is None else tuple(sorted({low, *inner, high})))
+    def estimate(cls, frame: DataFrame, column: str, bins: int = 10) -> "QuantileBins":
+        """Find the exact extremes and approximate inner edges, from a single scan."""
+        (found,) = approx_quantiles(frame, [column], [k / bins for k in range(bins + 1)]).collect()
+        return cls(tuple(sorted(set(found.quantiles or ()))))
 
     @property
     def count(self) -> int:
@@ -151,8 +162,3 @@ class QuantileBins:
 
 def _holds_middle_rank(start: str, rows: str) -> str:
     return f"{start} <= row_count DIV 2 AND {start} + {rows} > (row_count - 1) DIV 2"
-
-
-def _sketch_accuracy(rank_error: float) -> int:
-    """Ask the sketch for half the allowed error, which leaves room for merging many partial sketches."""
-    return math.ceil(2 / rank_error)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatworth.sources.tables import read_table
+
 TRAIN = "resale_train"
 TEST = "resale_test"
 FEED = "resale_feed"
@@ -18,7 +20,7 @@ def location(data_dir: str, table: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table."""
-    return spark.read.parquet(location(data_dir, table))
+    return read_table(spark, location(data_dir, table))
 
 
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

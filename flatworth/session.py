@@ -15,10 +15,13 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_HOTSPOT_METHOD_BYTES = 8000
+
 
 def build_session(app_name: str = "flatworth") -> SparkSession:
     """Return a session for the command line; master and resources come from ``spark-submit``."""
-    return (
+    return tune(
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -27,6 +30,17 @@ def build_session(app_name: str = "flatworth") -> SparkSession:
     )
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Keep generated code within what the JVM compiles, unless the session has a limit of its own.
+
+    Spark fuses a stage into one method, and on a wide table that method outgrows HotSpot's limit and
+    is interpreted, about five times slower. With this setting such a stage is compiled in pieces.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, _HOTSPOT_METHOD_BYTES)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

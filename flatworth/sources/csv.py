@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.functions.numeric import DECIMAL_PATTERN, parse_bigint_sql, parse_double_sql
+from flatworth.functions.numeric import is_decimal_sql, parse_bigint_sql, parse_double_sql
 from flatworth.functions.sqltext import literal, quoted
 from flatworth.session import small_table
 
@@ -92,7 +92,7 @@ class CsvLayout:
         fields = records.select(F.posexplode(_split_fields()).alias("index", "field"))
         kind = f"""CASE WHEN field IN ({_MISSING_TOKENS_SQL}) THEN 'missing'
                         WHEN {parse_bigint_sql("field")} IS NOT NULL THEN 'integer'
-                        WHEN field RLIKE r'{DECIMAL_PATTERN}' THEN 'decimal'
+                        WHEN {is_decimal_sql("field")} THEN 'decimal'
                         ELSE 'text' END"""
         kinds = fields.selectExpr("index", f"{kind} AS kind")
         # One row without a kind per field keeps the report whole when there are no records.

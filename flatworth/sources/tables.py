@@ -1,4 +1,4 @@
-"""Finding out what a location holds, and reading it."""
+"""Finding out what a location holds, and reading it. The session is tuned for wide tables on the way."""
 
 import re
 from collections.abc import Mapping
@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.operators.ranking import ensure_row_id, number_rows
+from flatworth.session import tune
 from flatworth.sources import storage
 from flatworth.sources.csv import parse_lines, read_lines
 
@@ -16,8 +17,8 @@ _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a catalog table by name, or Parquet files by path."""
     if _TABLE_NAME.fullmatch(location) and not storage.exists(spark, location):
-        return spark.table(location)
-    return spark.read.parquet(location)
+        return tune(spark).table(location)
+    return tune(spark).read.parquet(location)
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
@@ -35,7 +36,7 @@ def load_table(
     """
     if not holds_csv(spark, location):
         return read_table(spark, location)
-    lines = read_lines(spark, location)
+    lines = read_lines(tune(spark), location)
     parsed = parse_lines(lines.withColumn("_order", lines["line_id"]), csv_types, keep=["_order"])
     return ensure_row_id(parsed, ["_order"], key).drop("_order")
 
@@ -44,5 +45,5 @@ def load_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read CSV files, or a table of their lines, as a bigint ``line_id``, ``file_name`` and ``line``."""
     if not holds_csv(spark, location):
         return read_table(spark, location)
-    numbered = number_rows(read_lines(spark, location), ["line_id"], "number")
+    numbered = number_rows(read_lines(tune(spark), location), ["line_id"], "number")
     return numbered.selectExpr("number AS line_id", "file_name", "line")

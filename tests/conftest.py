@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from flatworth.operators.lookup import BROADCAST_BYTES_SETTING
+from flatworth.operators.lookup import BROADCAST_BYTES, INLINE_BYTES
 from tests.hostile import write_hostile_copy
 
 
@@ -60,6 +60,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Take the paths meant for large data: no broadcast of dictionaries and no merged partitions."""
-    configure(BROADCAST_BYTES_SETTING, "0")
+    configure(INLINE_BYTES, "0")
+    configure(BROADCAST_BYTES, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
