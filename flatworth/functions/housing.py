@@ -32,8 +32,13 @@ def distance_to_centre(
     return haversine_km(latitude, longitude, F.lit(centre[0]), F.lit(centre[1]))
 
 
-def is_after(time_index: Column, moment: float) -> Column:
-    """1 for sales later than ``moment``; 0 for earlier and undated ones."""
+def is_after_rule_change(time_index: Column, moment: float = RULE_CHANGE) -> Column:
+    """1 for sales under the newer financing rules; 0 for earlier and undated ones."""
+    return indicator(time_index > moment)
+
+
+def is_in_price_surge(time_index: Column, moment: float = PRICE_SURGE) -> Column:
+    """1 for sales since the surge began; 0 for earlier and undated ones."""
     return indicator(time_index > moment)
 
 
@@ -57,9 +62,14 @@ def is_past_lease_cliff(age: Column, cliff_age: int = CLIFF_AGE) -> Column:
     return indicator(age > cliff_age)
 
 
-def lease_log(years_left: Column, floor_at_zero: bool = True) -> Column:
-    """ln(1 + years left). An expired lease gives 0 with the floor and null without it."""
-    return F.log1p(clip(years_left, 0) if floor_at_zero else years_left)
+def age_squared(age: Column) -> Column:
+    """The square of the age, as a double."""
+    return age**2
+
+
+def lease_log(years_left: Column) -> Column:
+    """ln(1 + years left), which is 0 once the lease has expired."""
+    return F.log1p(F.when(years_left < 0, 0).otherwise(years_left))
 
 
 def area_lease_interaction(floor_area: Column, years_left: Column) -> Column:
@@ -84,8 +94,13 @@ def convenience_friction(km_to_centre: Column, metres_to_rail: Column) -> Column
 
 def amenity_score(*counts: Column, weights: tuple[int, ...] = AMENITY_WEIGHTS) -> Column:
     """Weighted sum of amenity counts from the nearest ring outwards; a null count is 0."""
-    terms = [weight * F.coalesce(count, F.lit(0.0)) for weight, count in zip(weights, counts, strict=True)]
-    return sum(terms[1:], terms[0])
+    rings = zip(weights, counts, strict=True)
+    return combined_score(*(weight * F.coalesce(count, F.lit(0.0)) for weight, count in rings))
+
+
+def combined_score(first: Column, *others: Column) -> Column:
+    """The plain sum of scores, without rescaling."""
+    return sum(others, first)
 
 
 def school_score(z_distance: Column, z_cutoff: Column, z_vacancy: Column, z_affiliation: Column) -> Column:

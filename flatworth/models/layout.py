@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from flatworth.functions.numeric import finite_sql
 from flatworth.functions.sqltext import literal, quoted
 from flatworth.operators.category_encoding import categorical_columns
-from flatworth.operators.profiling import per_column
+from flatworth.session import materialize
+
+FEATURES = "_features"
+
+_PACKED = "_packed"
 
 
 @dataclass(frozen=True)
@@ -26,45 +30,86 @@ class FeatureLayout:
     fills: Mapping[str, float]
     slots: Mapping[str, int]
 
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add the feature vector to a table that has the feature columns."""
+        return self.unpack(frame.selectExpr("*", _pack(self.names)))
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """Replace packed features by the vector, whose metadata tells the trees names and categories."""
+        attributes: dict[str, list[dict]] = {}
+        for index, name in enumerate(self.names):
+            if self.slots.get(name, 0) > 1:
+                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": self.slots[name]})
+            else:
+                attributes.setdefault("numeric", []).append({"idx": index, "name": name})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.names)}}
+        filled = ", ".join(self._filled(name, f"{_PACKED}[{index}]") for index, name in enumerate(self.names))
+        vector = array_to_vector(F.expr(f"array({filled})")).alias(FEATURES, metadata=metadata)
+        return packed.select(F.expr(f"* EXCEPT ({_PACKED})"), vector)
+
+    def _filled(self, name: str, value: str) -> str:
+        if name in self.slots:
+            # least() skips a null, which so lands in the last slot.
+            return f"least({value}, {self.slots[name] - 1})"
+        return f"coalesce({finite_sql(value)}, {literal(self.fills[name])})"
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled feature vectors, stored once for every model and fold that is fitted on them.
+
+    The ``rows`` are spread evenly by key and lie in key order in the shared folder. Boosting samples rows
+    and pairs them with their residuals by position, so this is what makes a fit independent of how the
+    table was stored, and what brings a lost partition back in the same order.
+    """
+
+    rows: DataFrame
+    layout: FeatureLayout
+    label: str
+    key: str
+    size: int
+
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureLayout":
-        """Measure the features of the fitting rows in one scan."""
-        values = {name: finite_sql(quoted(name)) for name in features}
-        measured = per_column(rows, values, rows="count(*)", mean="avg(value)", top="max(value)").collect()
+    def prepare(
+        cls,
+        frame: DataFrame,
+        features: Sequence[str],
+        label: str,
+        key: str,
+        carry: Sequence[str] = (),
+        learn_from: Column | str = "true",
+    ) -> "TrainingSet":
+        """Keep the key, the label, which must be finite, and the columns in ``carry``.
+
+        Gap handling is learnt from the rows that meet ``learn_from``, and ``size`` is their number.
+        """
+        kept = map(quoted, dict.fromkeys([key, *carry, label]))
+        packed = materialize(frame.selectExpr(*kept, _pack(features)).repartition(key).sortWithinPartitions(key))
+        value = F.expr(finite_sql("col"))
+        measured = (
+            packed.where(learn_from)
+            .select(F.posexplode(_PACKED))
+            .groupBy("pos")
+            .agg(F.count("*").alias("size"), F.avg(value).alias("mean"), F.max(value).alias("top"))
+            .collect()
+        )
         if not measured:
-            raise ValueError("There are no rows to fit a model on.")
-        categorical = categorical_columns(rows)
+            raise ValueError("There are no rows or no features to fit a model on.")
+        categorical = categorical_columns(frame)
         fills, slots = {}, {}
-        for name, row_count, mean, top in measured:
-            if name in categorical:
-                # Spark refuses a feature with more categories than there are rows.
-                slots[name] = min(int(top or 0) + 2, row_count)
+        for position, size, mean, top in sorted(measured):
+            if features[position] in categorical:
+                # Spark refuses a feature with more categories than rows, and a fold has only some of them.
+                slots[features[position]] = min(int(top or 0) + 2, math.ceil(size / 3))
             else:
-                fills[name] = _stable(mean)
-        return cls(list(features), fills, slots)
-
-    def array(self) -> Column:
-        """The filled features in order, as an array of doubles."""
-        return F.expr(f"array({', '.join(map(self._filled, self.names))})")
-
-    def vector(self, name: str) -> Column:
-        """The feature vector, with the metadata from which the trees know names and categories."""
-        numeric = [{"idx": i, "name": n} for i, n in enumerate(self.names) if not self._is_nominal(n)]
-        nominal = [
-            {"idx": i, "name": n, "num_vals": self.slots[n]} for i, n in enumerate(self.names) if self._is_nominal(n)
-        ]
-        attributes = {kind: listed for kind, listed in (("numeric", numeric), ("nominal", nominal)) if listed}
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.names)}}
-        return array_to_vector(self.array()).alias(name, metadata=metadata)
+                fills[features[position]] = _stable(mean)
+        layout = FeatureLayout(list(features), fills, slots)
+        return cls(materialize(layout.unpack(packed)), layout, label, key, measured[0].size)
 
-    def _is_nominal(self, name: str) -> bool:
-        return self.slots.get(name, 0) > 1
 
-    def _filled(self, name: str) -> str:
-        if name in self.slots:
-            # least() skips a null, which so lands in the last slot.
-            return f"double(least({quoted(name)}, {self.slots[name] - 1}))"
-        return f"coalesce({finite_sql(quoted(name))}, {literal(self.fills[name])})"
+def _pack(features: Sequence[str]) -> str:
+    """One array is much cheaper to shuffle, sort and store than as many columns."""
+    return f"array({', '.join(f'double({quoted(name)})' for name in features)}) AS {_PACKED}"
 
 
 def _stable(mean: float | None) -> float:

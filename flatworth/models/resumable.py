@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.models.boosting import stage
+from flatworth.models.layout import TrainingSet
 from flatworth.models.settings import BoostingSettings
-from flatworth.models.validation import FOLD, FoldTrainer
+from flatworth.models.validation import FOLD, fit_folds
 from flatworth.operators.columns import select_columns
 from flatworth.operators.splits import FOLDS, kfold
-from flatworth.session import map_concurrently
 from flatworth.sources import sinks, storage
 
 
@@ -44,9 +43,9 @@ class ResumableCrossValidation:
         number = len(storage.matching(self.spark, f"{self.folder}/attempts/*.json")) + 1
         storage.write_json(self.spark, f"{self.folder}/attempts/{number}.json", {"folds": todo})
 
-        dealt = stage(rows.withColumn(FOLD, kfold(rows, key, self.folds, self.settings.seed)), key)
-        trainer = FoldTrainer(dealt, features, label, key, self.settings)
-        for fold, (_, predictions) in zip(todo, map_concurrently(self.spark, trainer.fit, todo), strict=True):
+        dealt = rows.withColumn(FOLD, kfold(rows, key, self.folds, self.settings.seed))
+        training = TrainingSet.prepare(dealt, features, label, key, [FOLD])
+        for fold, (_, predictions) in zip(todo, fit_folds(training, self.settings, todo), strict=True):
             sinks.write_table(predictions.withColumn("attempt", F.lit(number)), self._fold_path(fold))
         return todo
 

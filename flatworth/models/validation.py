@@ -1,8 +1,8 @@
 """Judging models on rows that they have not seen: one holdout, or every fold in turn."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from flatworth.models.boosting import BoostedModel
 from flatworth.models.label_range import LabelRange
+from flatworth.models.layout import FEATURES, TrainingSet
 from flatworth.models.settings import BoostingSettings
 from flatworth.operators.metrics import regression_metrics, rmse_by_fold
 from flatworth.operators.splits import approx_holdout, fold_rows
-from flatworth.session import map_concurrently, materialize
+from flatworth.session import CONCURRENT_JOBS, map_concurrently, materialize
 
 PREDICTION = "prediction"
 IS_VALIDATION = "is_validation"
@@ -36,57 +37,50 @@ class Holdout:
         return {"validation": dict(self.scores), **self.model.report()}
 
 
+def prepare_holdout(
+    frame: DataFrame, features: Sequence[str], label: str, key: str, carry: Sequence[str] = ()
+) -> TrainingSet:
+    """A training set whose rows with ``is_validation`` have no say in how gaps are filled."""
+    return TrainingSet.prepare(frame, features, label, key, [IS_VALIDATION, *carry], ~F.col(IS_VALIDATION))
+
+
 def score_holdout(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    settings: BoostingSettings,
-    bounds: LabelRange | None = None,
+    training: TrainingSet, settings: BoostingSettings, bounds: LabelRange | None = None, concurrent_fits: int = 1
 ) -> Holdout:
     """Fit on the rows where ``is_validation`` is false and score the others, clipped to any ``bounds``."""
-    model = BoostedModel.fit(rows.where(~F.col(IS_VALIDATION)), features, label, settings, rows.where(IS_VALIDATION))
-    predictions = model.predict(rows, PREDICTION)
+    model = BoostedModel.fit(training, settings, F.col(IS_VALIDATION), concurrent_fits)
+    predictions = model.predict_vectors(training.rows, PREDICTION).drop(FEATURES)
     if bounds:
         predictions = predictions.withColumn(PREDICTION, bounds.clip(F.col(PREDICTION)))
     measures = ("scored_rows", "rmse", "mae", "r2")
-    scores = regression_metrics(predictions.where(IS_VALIDATION), label, PREDICTION, measures=measures)
+    scores = regression_metrics(predictions.where(IS_VALIDATION), training.label, PREDICTION, measures=measures)
     return Holdout(model, predictions, scores.first().asDict())
 
 
-def compare_models(
-    rows: DataFrame, features: Sequence[str], label: str, candidates: Mapping[str, BoostingSettings]
-) -> dict[str, Holdout]:
+def compare_models(training: TrainingSet, candidates: Mapping[str, BoostingSettings]) -> dict[str, Holdout]:
     """Score several settings side by side on the same split."""
-    results = map_concurrently(
-        rows.sparkSession, lambda settings: score_holdout(rows, features, label, settings), candidates.values()
-    )
+    score = partial(score_holdout, training, concurrent_fits=min(len(candidates), CONCURRENT_JOBS))
+    results = map_concurrently(training.rows.sparkSession, score, candidates.values())
     return dict(zip(candidates, results, strict=True))
 
 
-@dataclass(frozen=True)
-class FoldTrainer:
-    """Fits the model of any one fold of ``rows``, a table with a ``fold`` column.
+def fit_folds(
+    training: TrainingSet, settings: BoostingSettings, folds: Sequence[int]
+) -> Iterator[tuple[BoostedModel, DataFrame]]:
+    """For each of the folds in order, the model fitted on the other folds and its predictions for this one.
 
-    Predictions come with the key, the fold, the label and the columns in ``carry``.
+    The fits run side by side, since a single one leaves the cluster idle between the levels of a tree.
     """
+    inner = None
+    if settings.patience is not None:
+        inner = approx_holdout(training.rows, training.key, INNER_VALIDATION_SHARE, settings.seed)
+
+    def fit(fold: int) -> tuple[BoostedModel, DataFrame]:
+        others, own = fold_rows(training.rows, fold, FOLD)
+        model = BoostedModel.fit(replace(training, rows=others), settings, inner, min(len(folds), CONCURRENT_JOBS))
+        return model, model.predict_vectors(own, PREDICTION).drop(FEATURES)
 
-    rows: DataFrame
-    features: Sequence[str]
-    label: str
-    key: str
-    settings: BoostingSettings
-    carry: Sequence[str] = ()
-
-    def fit(self, fold: int) -> tuple[BoostedModel, DataFrame]:
-        """Return the model fitted on the other folds, and its predictions for this one."""
-        fitting, held_out = fold_rows(self.rows, fold, FOLD)
-        stopping = None
-        if self.settings.patience is not None:
-            inner = approx_holdout(fitting, self.key, INNER_VALIDATION_SHARE, self.settings.seed)
-            fitting, stopping = fitting.where(~inner), fitting.where(inner)
-        model = BoostedModel.fit(fitting, self.features, self.label, self.settings, stopping)
-        predictions = model.predict(held_out, PREDICTION)
-        return model, predictions.select(self.key, *self.carry, FOLD, self.label, PREDICTION)
+    return map_concurrently(training.rows.sparkSession, fit, folds)
 
 
 @dataclass(frozen=True)
@@ -100,20 +94,21 @@ class CrossValidation:
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         """Add the mean of the fold models' predictions, in one pass and without a shuffle."""
         parts = [f"_fold{number}" for number in range(len(self.models))]
+        rows = self.models[0].layout.transform(frame)
         for part, model in zip(parts, self.models, strict=True):
-            frame = model.predict(frame, part)
-        return frame.withColumn(output, F.expr(" + ".join(parts)) / len(parts)).drop(*parts)
+            rows = model.predict_vectors(rows, part)
+        return rows.withColumn(output, F.expr(" + ".join(parts)) / len(parts)).drop(FEATURES, *parts)
 
     def report(self) -> dict[str, Any]:
         """The fold scores and the models' settings."""
         return {**self.scores, **self.models[0].report(), "rounds_kept": [model.rounds for model in self.models]}
 
 
-def cross_validate(trainer: FoldTrainer, folds: int, parallelism: int = 5) -> CrossValidation:
-    """Fit all folds, ``parallelism`` of them at a time, since one fit leaves a cluster idle between levels."""
-    fitted = list(map_concurrently(trainer.rows.sparkSession, trainer.fit, range(folds), parallelism))
-    out_of_fold = materialize(reduce(DataFrame.unionByName, (predictions for _, predictions in fitted)))
-    return CrossValidation([model for model, _ in fitted], out_of_fold, fold_scores(out_of_fold, trainer.label))
+def cross_validate(training: TrainingSet, settings: BoostingSettings, folds: int) -> CrossValidation:
+    """Fit and score every fold of a training set that carries a ``fold`` column."""
+    models, predictions = zip(*fit_folds(training, settings, range(folds)), strict=True)
+    out_of_fold = materialize(reduce(DataFrame.unionByName, predictions))
+    return CrossValidation(models, out_of_fold, fold_scores(out_of_fold, training.label))
 
 
 def fold_scores(out_of_fold: DataFrame, label: str) -> dict[str, Any]:

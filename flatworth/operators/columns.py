@@ -1,14 +1,18 @@
 """Choosing, dropping, aligning and stacking columns. Nothing here starts a Spark job."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType, StringType
 
+from flatworth.functions.numeric import finite
 from flatworth.functions.sqltext import literal, quoted
 
+# By feature name, a formula followed by the names of its inputs.
+Recipes = Mapping[str, tuple[Callable[..., Column] | str, ...]]
+
 
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The numeric columns in table order."""
@@ -53,6 +57,8 @@ def drop_text_columns(frame: DataFrame, keep: Collection[str] = ()) -> DataFrame
 
 def rewrite_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: replace columns where they stand and append new ones."""
+    if not expressions:
+        return frame
     merged = {name: quoted(name) for name in frame.columns}
     merged.update({name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()})
     return frame.selectExpr(*merged.values())
@@ -66,23 +72,23 @@ def align_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def column_or_null(frame: DataFrame, name: str, kind: str = "double") -> Column:
-    """The column, or nulls of the given type if the table lacks it."""
-    return F.col(quoted(name)) if name in frame.columns else F.lit(None).cast(kind)
-
+def derive_if_present(frame: DataFrame, recipes: Recipes) -> DataFrame:
+    """Add, in one projection, each feature whose inputs are columns or earlier features; skip the others.
 
-def derive_if_present(
-    frame: DataFrame, features: Mapping[str, tuple[Callable[..., Column], Sequence[str]]]
-) -> DataFrame:
-    """Add each ``name: (formula, inputs)`` whose inputs the table has, and skip the others."""
-    present = set(frame.columns)
-    return frame.withColumns(
-        {
-            name: formula(*(F.col(quoted(source)) for source in inputs))
-            for name, (formula, inputs) in features.items()
-            if present.issuperset(inputs)
-        }
-    )
+    Formulas see NaN and infinities in the table's columns as null.
+    """
+    stored, floats = set(frame.columns), float_columns(frame)
+    derived: dict[str, Column] = {}
+
+    def source(name: str) -> Column:
+        if name in derived:
+            return derived[name]
+        return finite(name) if name in floats else F.col(quoted(name))
+
+    for name, (formula, *inputs) in recipes.items():
+        if all(one in derived or one in stored for one in inputs):
+            derived[name] = formula(*map(source, inputs))
+    return frame.withColumns(derived)
 
 
 def stack_tables(tables: Mapping[str, DataFrame], tag: str = "dataset") -> DataFrame:

@@ -1,8 +1,7 @@
 """Cleaning and feature steps for resales.
 
-Every step is a projection with fitted statistics as constants, so it needs no shuffle and runs on a
-stream as it does on a table. Time, lease and distance features are null if the table lacks their
-inputs; the other features are then left out.
+Features are declared as recipes and applied with ``derive`` in a single projection, with fitted
+statistics as constants. So they need no shuffle, and run on a stream as they do on a table.
 """
 
 from collections.abc import Collection, Mapping
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions import dates, housing
 from flatworth.operators import cleaning
-from flatworth.operators.columns import column_or_null, derive_if_present, drop_columns, numeric_columns
+from flatworth.operators.columns import Recipes, derive_if_present, drop_columns, numeric_columns, rewrite_columns
 from flatworth.operators.scaling import Scaler
 from flatworth.plans import resales
 from flatworth.plans.resales import LEASE_YEAR, SALE_MONTH
@@ -29,6 +28,58 @@ UNUSED_COLUMNS = (
 # Columns that add nothing once the features are derived, in table order.
 SUPERSEDED_COLUMNS = ("tranc_yearmonth", "storey_range", "mid", "full_flat_type", "address", "postal")
 
+# Inputs that count as null where a table lacks them. Features of other absent inputs are left out.
+NULL_IF_ABSENT = {SALE_MONTH: "string", LEASE_YEAR: "bigint", "latitude": "double", "longitude": "double"}
+
+TIME: Recipes = {
+    "year": (dates.year_of, SALE_MONTH),
+    "month": (dates.month_of, SALE_MONTH),
+    "time_index": (dates.time_index, "year", "month"),
+    "is_post_2019_rules": (housing.is_after_rule_change, "time_index"),
+    "is_covid_surge": (housing.is_in_price_surge, "time_index"),
+}
+
+AGE: Recipes = {
+    "year": TIME["year"],
+    "flat_age_at_sale": (housing.flat_age, "year", LEASE_YEAR),
+    "remaining_lease": (housing.remaining_lease, "flat_age_at_sale"),
+}
+
+LEASE: Recipes = {
+    **AGE,
+    "age_squared": (housing.age_squared, "flat_age_at_sale"),
+    "is_mop_premium": (housing.is_premium_age, "flat_age_at_sale"),
+    "lease_log": (housing.lease_log, "remaining_lease"),
+}
+
+# The tuned model adds the cliff, and leaves the logarithm of an expired lease undefined.
+TUNED_LEASE: Recipes = {
+    **LEASE,
+    "lease_log": (F.log1p, "remaining_lease"),
+    "is_old_lease_cliff": (housing.is_past_lease_cliff, "flat_age_at_sale"),
+}
+
+AGE_INTERACTIONS: Recipes = {
+    "age_log": (F.log1p, "flat_age_at_sale"),
+    "area_lease_interaction": (housing.area_lease_interaction, "floor_area_sqm", "remaining_lease"),
+}
+
+LOCATION: Recipes = {
+    "dist_to_cbd": (housing.distance_to_centre, "latitude", "longitude"),
+    "prestige_cbd_interaction": (housing.central_prestige, "cutoff_point", "dist_to_cbd"),
+    "sec_sch_prestige_index": (housing.school_prestige, "cutoff_point", "sec_sch_nearest_dist"),
+    "convenience_friction": (housing.convenience_friction, "dist_to_cbd", "mrt_nearest_distance"),
+    "postal_sector": (housing.postal_sector, "postal"),
+}
+
+AMENITIES: Recipes = {
+    "mall_score": (housing.amenity_score, *resales.MALL_COUNTS),
+    "hawker_score": (housing.amenity_score, *resales.HAWKER_COUNTS),
+    "total_amenity_score": (housing.combined_score, "mall_score", "hawker_score"),
+}
+
+_YES_NO_FEATURES = (*resales.YES_NO_COLUMNS, "pri_sch_affiliation")
+
 
 def clean(sales: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
     """Drop unused columns, normalize text with a ``missing`` marker and fill numeric gaps with 0.
@@ -39,123 +90,43 @@ def clean(sales: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
     return cleaning.fill_constant(cleaning.mark_missing_text(used), numeric_columns(used, untouched))
 
 
-def with_time_features(sales: DataFrame) -> DataFrame:
-    """Add ``year``, ``month``, ``time_index`` and the two market-period flags."""
-    sale_month = column_or_null(sales, SALE_MONTH, "string")
-    time_index = dates.time_index(F.col("year"), F.col("month"))
-    return sales.withColumns({"year": dates.year_of(sale_month), "month": dates.month_of(sale_month)}).withColumns(
-        {
-            "time_index": time_index,
-            "is_post_2019_rules": housing.is_after(time_index, housing.RULE_CHANGE),
-            "is_covid_surge": housing.is_after(time_index, housing.PRICE_SURGE),
-        }
-    )
-
-
-def with_flat_age(sales: DataFrame) -> DataFrame:
-    """Add ``flat_age_at_sale`` and ``remaining_lease``. A lease year stored as text is parsed first."""
-    sales = cleaning.coerce_numeric(sales, [LEASE_YEAR])
-    sale_year = dates.year_of(column_or_null(sales, SALE_MONTH, "string"))
-    aged = sales.withColumn("flat_age_at_sale", housing.flat_age(sale_year, column_or_null(sales, LEASE_YEAR, "bigint")))
-    return aged.withColumn("remaining_lease", housing.remaining_lease(F.col("flat_age_at_sale")))
-
-
-def with_lease_features(sales: DataFrame, floor_at_zero: bool = True) -> DataFrame:
-    """Add the flat's age, its remaining lease, and the curves and flags that follow from them."""
-    age = F.col("flat_age_at_sale")
-    return with_flat_age(sales).withColumns(
-        {
-            "age_squared": age**2,
-            "is_mop_premium": housing.is_premium_age(age),
-            "is_old_lease_cliff": housing.is_past_lease_cliff(age),
-            "lease_log": housing.lease_log(F.col("remaining_lease"), floor_at_zero),
-        }
-    )
-
-
-def with_location_features(sales: DataFrame) -> DataFrame:
-    """Add ``dist_to_cbd``, its interactions with schools and rail, and ``postal_sector``."""
-    to_centre = housing.distance_to_centre(column_or_null(sales, "latitude"), column_or_null(sales, "longitude"))
-    return derive_if_present(
-        sales.withColumn("dist_to_cbd", to_centre),
-        {
-            "prestige_cbd_interaction": (housing.central_prestige, ["cutoff_point", "dist_to_cbd"]),
-            "sec_sch_prestige_index": (housing.school_prestige, ["cutoff_point", "sec_sch_nearest_dist"]),
-            "convenience_friction": (housing.convenience_friction, ["dist_to_cbd", "mrt_nearest_distance"]),
-            "postal_sector": (housing.postal_sector, ["postal"]),
-        },
-    )
-
-
-def with_amenity_counts(sales: DataFrame) -> DataFrame:
-    """Add ``mall_score``, ``hawker_score`` and their sum."""
-    scored = derive_if_present(
-        sales,
-        {
-            "mall_score": (housing.amenity_score, resales.MALL_COUNTS),
-            "hawker_score": (housing.amenity_score, resales.HAWKER_COUNTS),
-        },
-    )
-    return derive_if_present(scored, {"total_amenity_score": (_total, ["mall_score", "hawker_score"])})
-
-
-def with_age_interactions(sales: DataFrame) -> DataFrame:
-    """Add ``age_log`` and ``area_lease_interaction`` to sales that have their flat age."""
-    return derive_if_present(
-        sales,
-        {
-            "age_log": (F.log1p, ["flat_age_at_sale"]),
-            "area_lease_interaction": (housing.area_lease_interaction, ["floor_area_sqm", "remaining_lease"]),
-        },
-    )
-
-
-def with_scores(sales: DataFrame, school_scaler: Scaler, distance_medians: Medians) -> DataFrame:
-    """Add the amenity, school and interaction scores to sales that have their flat age."""
+def derive(sales: DataFrame, recipes: Recipes) -> DataFrame:
+    """Add the recipes' features. A lease year that is stored as text is parsed first."""
+    absent = {name: f"cast(NULL AS {kind})" for name, kind in NULL_IF_ABSENT.items() if name not in sales.columns}
+    complete = rewrite_columns(cleaning.coerce_numeric(sales, [LEASE_YEAR]), absent)
+    return derive_if_present(complete, recipes).drop(*absent)
+
+
+def scores(school_scaler: Scaler, distance_medians: Medians) -> Recipes:
+    """The recipes for the amenity, school and interaction scores of sales that have their flat age."""
 
     def nearness(name: str) -> tuple:
-        return lambda metres: -F.coalesce(metres, F.lit(distance_medians.get(name))), [name]
+        return lambda metres: -F.coalesce(metres, F.lit(distance_medians.get(name))), name
+
+    def school_score() -> Column:
+        return housing.school_score(*map(school_scaler.z, resales.SCHOOL_COLUMNS))
 
-    scored = derive_if_present(
-        sales.withColumn("school_score", housing.school_score(*map(school_scaler.z, resales.SCHOOL_COLUMNS))),
-        {
-            "mall_distance_score": nearness("mall_nearest_distance"),
-            "hawker_distance_score": nearness("hawker_nearest_distance"),
-        },
-    )
-    combined = derive_if_present(
-        scored, {"combined_convenience": (_total, ["mall_distance_score", "hawker_distance_score", "school_score"])}
-    )
-    return with_age_interactions(with_amenity_counts(combined))
+    parts = {
+        "mall_distance_score": nearness("mall_nearest_distance"),
+        "hawker_distance_score": nearness("hawker_nearest_distance"),
+        "school_score": (school_score,),
+    }
+    return {**AMENITIES, **parts, "combined_convenience": (housing.combined_score, *parts), **AGE_INTERACTIONS}
 
 
 def base_features(sales: DataFrame, school_medians: Medians, ignore_case: bool = False) -> DataFrame:
     """The holdout model's time, lease, location and school features, with Y/N columns as 0/1."""
-    derived = _derive(sales, school_medians, floor_lease=True).drop("is_old_lease_cliff")
-    flagged = cleaning.map_yes_no(derived, [*resales.YES_NO_COLUMNS, "pri_sch_affiliation"], ignore_case)
-    return cleaning.fill_constant(flagged, ["exec_sold"])
+    filled = cleaning.fill_gaps(sales, {**school_medians, "exec_sold": 0})
+    flagged = cleaning.map_yes_no(filled, _YES_NO_FEATURES, ignore_case)
+    return drop_columns(derive(flagged, {**TIME, **LEASE, **LOCATION}), SUPERSEDED_COLUMNS)
 
 
 def tuned_features(sales: DataFrame, school_medians: Medians, numeric_affiliation: bool = False) -> DataFrame:
-    """The tuned model's features, which add the lease cliff and leave an expired lease's log null.
+    """The tuned model's time, lease, location and school features, with Y/N columns as 0/1.
 
     This recipe reads the school affiliation as Y/N only, so a 0/1 column comes out as all zeros unless
     ``numeric_affiliation`` is set.
     """
-    derived = _derive(sales, school_medians, floor_lease=False)
-    flags = [*resales.YES_NO_COLUMNS, "pri_sch_affiliation"]
-    return cleaning.map_yes_no(derived, flags, accept_one=numeric_affiliation)
-
-
-def _derive(sales: DataFrame, school_medians: Medians, floor_lease: bool) -> DataFrame:
-    return (
-        cleaning.fill_gaps(cleaning.nullify_non_finite(sales), school_medians)
-        .transform(with_time_features)
-        .transform(with_lease_features, floor_lease)
-        .transform(with_location_features)
-        .transform(drop_columns, SUPERSEDED_COLUMNS)
-    )
-
-
-def _total(first: Column, *others: Column) -> Column:
-    return sum(others, first)
+    filled = cleaning.fill_gaps(sales, school_medians)
+    flagged = cleaning.map_yes_no(filled, _YES_NO_FEATURES, accept_one=numeric_affiliation)
+    return drop_columns(derive(flagged, {**TIME, **TUNED_LEASE, **LOCATION}), SUPERSEDED_COLUMNS)

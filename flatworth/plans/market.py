@@ -7,7 +7,7 @@ from flatworth.functions import housing
 from flatworth.functions.dates import YEAR_MONTH_PATTERN
 from flatworth.functions.numeric import is_positive
 from flatworth.functions.text import MISSING_MARKER
-from flatworth.operators.cleaning import nullify_missing_text, nullify_non_finite
+from flatworth.operators.cleaning import nullify_missing_text
 from flatworth.operators.correlation import pairwise_correlation
 from flatworth.operators.quantiles import grouped_median
 from flatworth.plans import features
@@ -24,7 +24,7 @@ def monthly_price_trend(sales: DataFrame) -> DataFrame:
     """Sales, mean price and exact median price per cleaned town and month, with the market period."""
     dated = sales.where(F.col(SALE_MONTH).rlike(YEAR_MONTH_PATTERN)).select("town", SALE_MONTH, PRICE)
     cleaned = nullify_missing_text(dated).fillna(MISSING_MARKER, "town")
-    months = features.with_time_features(grouped_median(cleaned, ["town", SALE_MONTH], PRICE))
+    months = features.derive(grouped_median(cleaned, ["town", SALE_MONTH], PRICE), features.TIME)
     return months.selectExpr(
         "town",
         "year",
@@ -44,7 +44,8 @@ def lease_age_prices(sales: DataFrame) -> DataFrame:
     Sales are reduced to one row per town and age first, so the town means need no second scan or join.
     """
     age = F.col("flat_age_at_sale")
-    usable = features.with_flat_age(with_positive_price(sales)).where(is_positive("floor_area_sqm") & age.isNotNull())
+    measured = with_positive_price(sales).where(is_positive("floor_area_sqm"))
+    usable = features.derive(measured, features.AGE).where(age.isNotNull())
     cells = usable.groupBy("town", age).agg(
         F.count("*").alias("sales"), F.sum(F.col(PRICE) / F.col("floor_area_sqm")).alias("unit_prices")
     )
@@ -66,14 +67,7 @@ def lease_age_prices(sales: DataFrame) -> DataFrame:
 
 def feature_label_correlation(sales: DataFrame) -> DataFrame:
     """The signed correlation of each engineered feature with ln(1 + price), where the feature is present."""
-    featurized = (
-        nullify_non_finite(with_positive_price(sales))
-        .transform(features.with_time_features)
-        .transform(features.with_flat_age)
-        .transform(features.with_age_interactions)
-        .transform(features.with_location_features)
-        .transform(features.with_amenity_counts)
-        .withColumn("log_price", F.log1p(PRICE))
-    )
+    recipes = {**features.TIME, **features.AGE, **features.AGE_INTERACTIONS, **features.LOCATION, **features.AMENITIES}
+    featurized = features.derive(with_positive_price(sales), {**recipes, "log_price": (F.log1p, PRICE)})
     pairs = pairwise_correlation(featurized, ["log_price", *ENGINEERED_FEATURES])
     return pairs.where("pos_a = 0 AND pos_b > 0").selectExpr("col_b AS feature_name", "overlap_rows", "r")

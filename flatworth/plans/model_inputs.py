@@ -1,8 +1,9 @@
 """The four recipes that turn raw resales into all-numeric tables for a model."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.models.validation import FOLD, IS_VALIDATION
@@ -47,18 +48,25 @@ def holdout_inputs(train: DataFrame, test: DataFrame, seed: int = SEED) -> Model
     Cleaning comes first here, and that costs features: the lease year is gone before ages are derived,
     Y is lower-cased before it is read, and zeros leave no gap for a median. ``leak_free_inputs`` keeps them.
     """
-    train_base, test_base = (
-        features.base_features(features.clean(table, untouched=[KEY, PRICE]), {}) for table in (train, test)
+    spark = train.sparkSession
+
+    def featurize(table: DataFrame) -> DataFrame:
+        return features.base_features(features.clean(table, untouched=[KEY, PRICE]), {})
+
+    train_base, test_base, fold = run_concurrently(
+        spark, lambda: featurize(train), lambda: featurize(test), lambda: kfold(train, KEY, seed=seed)
     )
-    train_base = train_base.withColumn(FOLD, kfold(train, KEY, seed=seed))
+    train_base = train_base.withColumn(FOLD, fold)
     scaler, encoder = run_concurrently(
-        train.sparkSession,
+        spark,
         lambda: Scaler.fit(train_base, resales.SCHOOL_COLUMNS),
         lambda: TargetEncoder.fit(train_base, PRICE, MARKET_CATEGORIES, FOLD),
     )
+    scores = features.scores(scaler, {})
     return _numeric_inputs(
-        encoder.transform_out_of_fold(features.with_scores(train_base, scaler, {}), KEY),
-        encoder.transform(features.with_scores(test_base, scaler, {}), KEY),
+        spark,
+        lambda: encoder.transform_out_of_fold(features.derive(train_base, scores), KEY),
+        lambda: encoder.transform(features.derive(test_base, scores), KEY),
     )
 
 
@@ -83,7 +91,7 @@ def leak_free_inputs(sales: DataFrame, seed: int = SEED) -> DataFrame:
         lambda: Scaler.fit(base.where(is_fitting), resales.SCHOOL_COLUMNS),
         lambda: TargetEncoder.fit(base, "known_price", MARKET_CATEGORIES, FOLD),
     )
-    scored = features.with_scores(base.drop("known_price"), scaler, {})
+    scored = features.derive(base.drop("known_price"), features.scores(scaler, {}))
     return drop_text_columns(encoder.transform_out_of_fold(scored, KEY), keep=[KEY])
 
 
@@ -106,8 +114,9 @@ def tuned_inputs(
     train_base = train_base.withColumn(FOLD, fold)
     prices = TargetEncoder.fit(train_base, PRICE, TUNED_PRICE_CATEGORIES, FOLD)
     return _numeric_inputs(
-        ranks.transform(prices.transform_out_of_fold(train_base, KEY, "_val"), KEY),
-        ranks.transform(prices.transform(test_base, KEY, "_val"), KEY),
+        train.sparkSession,
+        lambda: ranks.transform(prices.transform_out_of_fold(train_base, KEY, "_val"), KEY),
+        lambda: ranks.transform(prices.transform(test_base, KEY, "_val"), KEY),
     )
 
 
@@ -128,6 +137,9 @@ def align_to_training(test: DataFrame, train: DataFrame) -> DataFrame:
     return align_columns(test, {name: kind for name, kind in train.dtypes if name not in _TRAINING_ONLY})
 
 
-def _numeric_inputs(train: DataFrame, test: DataFrame) -> ModelInputs:
+def _numeric_inputs(
+    spark: SparkSession, encode_train: Callable[[], DataFrame], encode_test: Callable[[], DataFrame]
+) -> ModelInputs:
+    train, test = run_concurrently(spark, encode_train, encode_test)
     train = drop_text_columns(train, keep=[KEY])
     return ModelInputs(train, align_to_training(test, train), numeric_features(train))

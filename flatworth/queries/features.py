@@ -1,10 +1,11 @@
 """Derived features, fitted scales, and the complete tables that the models are trained on."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.functions import geo, housing
-from flatworth.models.layout import FeatureLayout
+from flatworth.models.layout import FEATURES, TrainingSet
 from flatworth.operators.cleaning import nullify_non_finite
 from flatworth.operators.columns import stack_tables
 from flatworth.operators.quantiles import exact_medians
@@ -52,13 +53,12 @@ def school_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training sale's amenity, school and interaction scores, from its raw values."""
     train = read(spark, data_dir, TRAIN)
-    scaler, medians, aged = run_concurrently(
+    scaler, medians = run_concurrently(
         spark,
         lambda: Scaler.fit(train, resales.SCHOOL_COLUMNS),
         lambda: exact_medians(train, resales.AMENITY_DISTANCES),
-        lambda: features.with_flat_age(nullify_non_finite(train)),
     )
-    return features.with_scores(aged, scaler, medians).select(
+    return features.derive(train, {**features.AGE, **features.scores(scaler, medians)}).select(
         KEY,
         "mall_score",
         "hawker_score",
@@ -75,13 +75,13 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw training table with the holdout model's time, lease, location and school features."""
     train = read(spark, data_dir, TRAIN)
-    return features.base_features(train, exact_medians(train, resales.SCHOOL_MEDIAN_COLUMNS))
+    return features.base_features(nullify_non_finite(train), exact_medians(train, resales.SCHOOL_MEDIAN_COLUMNS))
 
 
 def tuned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw training table with the tuned model's features, which include the old-lease cliff."""
     train = read(spark, data_dir, TRAIN)
-    return features.tuned_features(train, exact_medians(train, resales.SCHOOL_MEDIAN_COLUMNS))
+    return features.tuned_features(nullify_non_finite(train), exact_medians(train, resales.SCHOOL_MEDIAN_COLUMNS))
 
 
 def main_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,8 @@ def cv_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced sale as a learner gets it: its numeric features with gaps filled, and ln(1 + price)."""
     sales = resales.with_positive_price(read(spark, data_dir, TRAIN))
-    layout = FeatureLayout.fit(sales, model_inputs.numeric_features(sales))
-    return sales.select(KEY, layout.array().alias("features"), F.log1p(PRICE).alias("label"))
+    rows = TrainingSet.prepare(sales, model_inputs.numeric_features(sales), PRICE, KEY).rows
+    return rows.select(KEY, vector_to_array(F.col(FEATURES)).alias("features"), F.log1p(PRICE).alias("label"))
 
 
 def _both(inputs: model_inputs.ModelInputs) -> DataFrame:

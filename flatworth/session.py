@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CONCURRENT_JOBS = 5
+
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _HOTSPOT_METHOD_BYTES = 8000
 
@@ -75,11 +77,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 5
-) -> Iterator[Result]:
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
     """Submit independent Spark jobs side by side and yield their results in the order of ``items``."""
-    with ThreadPoolExecutor(parallelism) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each job needs its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:

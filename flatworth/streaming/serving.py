@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.functions.numeric import finite
-from flatworth.operators.cleaning import fill_gaps, nullify_non_finite
+from flatworth.operators.cleaning import fill_gaps
 from flatworth.operators.quantiles import exact_medians
 from flatworth.operators.target_encoding import TargetEncoder
-from flatworth.plans.features import Medians, with_location_features
+from flatworth.plans.features import LOCATION, Medians, derive
 from flatworth.plans.outputs import PREDICTED
 from flatworth.plans.pricing import Pricer
 from flatworth.plans.resales import KEY, MARKET_CATEGORIES, PRICE
@@ -38,7 +38,7 @@ class Featurizer:
 
     def transform(self, sales: DataFrame) -> DataFrame:
         """The id, location features and category encodings of each sale."""
-        located = with_location_features(fill_gaps(nullify_non_finite(sales), self.medians))
+        located = derive(fill_gaps(sales, self.medians), LOCATION)
         narrow = located.select(KEY, *_LOCATION_FEATURES, *self.encoder.columns)
         return self.encoder.transform(narrow, KEY).drop(*self.encoder.columns)
 
