@@ -8,13 +8,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.functions.numeric import finite_sql
+from flatworth.functions.numeric import finite, finite_sql
 from flatworth.functions.sqltext import literal, quoted
 from flatworth.operators.category_encoding import categorical_columns
 from flatworth.session import materialize
 
 FEATURES = "_features"
 
+# Spark orders a feature's categories by their mean label without any smoothing, so trees would learn the
+# few rows of a rare category by heart. Categories with fewer rows than this share one slot.
+MIN_CATEGORY_ROWS = 50
+
 _PACKED = "_packed"
 
 
@@ -22,13 +26,13 @@ _PACKED = "_packed"
 class FeatureLayout:
     """The order of the features and what happens to their gaps.
 
-    A numeric gap gets the column's training mean from ``fills``. A categorical column has
-    ``slots[name]`` codes, the last of which takes nulls and codes beyond those seen in training.
+    A numeric gap gets the column's training mean from ``fills``. A categorical column has one slot for
+    each of its ``categories``, where -1 stands for null, and a last slot for all rare and unseen codes.
     """
 
     names: Sequence[str]
     fills: Mapping[str, float]
-    slots: Mapping[str, int]
+    categories: Mapping[str, Sequence[int]]
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add the feature vector to a table that has the feature columns."""
@@ -38,8 +42,8 @@ class FeatureLayout:
         """Replace packed features by the vector, whose metadata tells the trees names and categories."""
         attributes: dict[str, list[dict]] = {}
         for index, name in enumerate(self.names):
-            if self.slots.get(name, 0) > 1:
-                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": self.slots[name]})
+            if codes := self.categories.get(name):
+                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": len(codes) + 1})
             else:
                 attributes.setdefault("numeric", []).append({"idx": index, "name": name})
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.names)}}
@@ -47,11 +51,19 @@ class FeatureLayout:
         vector = array_to_vector(F.expr(f"array({filled})")).alias(FEATURES, metadata=metadata)
         return packed.select(F.expr(f"* EXCEPT ({_PACKED})"), vector)
 
+    def report(self) -> dict[str, str]:
+        """How many features of each kind there are, and how they are treated."""
+        return {
+            "numeric": f"{len(self.fills)}, with gaps filled by the training mean",
+            "categorical": f"{len(self.categories)}, with categories of under {MIN_CATEGORY_ROWS} rows pooled",
+        }
+
     def _filled(self, name: str, value: str) -> str:
-        if name in self.slots:
-            # least() skips a null, which so lands in the last slot.
-            return f"least({value}, {self.slots[name] - 1})"
-        return f"coalesce({finite_sql(value)}, {literal(self.fills[name])})"
+        if name in self.fills:
+            return f"coalesce({finite_sql(value)}, {literal(self.fills[name])})"
+        own = {code: slot for slot, code in enumerate(self.categories[name])}
+        slots = ", ".join(f"{own.get(code, len(own))}D" for code in range(-1, max(own, default=-1) + 1))
+        return f"coalesce(get(array({slots}), coalesce(int({value}), -1) + 1), {len(own)})"
 
 
 @dataclass(frozen=True)
@@ -85,26 +97,28 @@ class TrainingSet:
         """
         kept = map(quoted, dict.fromkeys([key, *carry, label]))
         packed = materialize(frame.selectExpr(*kept, _pack(features)).repartition(key).sortWithinPartitions(key))
-        value = F.expr(finite_sql("col"))
-        measured = (
-            packed.where(learn_from)
-            .select(F.posexplode(_PACKED))
-            .groupBy("pos")
-            .agg(F.count("*").alias("size"), F.avg(value).alias("mean"), F.max(value).alias("top"))
-            .collect()
-        )
-        if not measured:
-            raise ValueError("There are no rows or no features to fit a model on.")
-        categorical = categorical_columns(frame)
-        fills, slots = {}, {}
-        for position, size, mean, top in sorted(measured):
-            if features[position] in categorical:
-                # Spark refuses a feature with more categories than rows, and a fold has only some of them.
-                slots[features[position]] = min(int(top or 0) + 2, math.ceil(size / 3))
-            else:
-                fills[features[position]] = _stable(mean)
-        layout = FeatureLayout(list(features), fills, slots)
-        return cls(materialize(layout.unpack(packed)), layout, label, key, measured[0].size)
+        layout, size = _fit_layout(packed.where(learn_from), features, categorical_columns(frame))
+        return cls(materialize(layout.unpack(packed)), layout, label, key, size)
+
+
+def _fit_layout(packed: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> tuple[FeatureLayout, int]:
+    """The layout and the number of rows, from one row per numeric feature and per category code."""
+    is_coded = F.col("pos").isin([index for index, name in enumerate(features) if name in categorical])
+    measured = (
+        packed.select(F.posexplode(_PACKED))
+        .groupBy("pos", F.when(is_coded, F.expr("coalesce(int(col), -1)")))
+        .agg(F.count("*").alias("rows"), F.avg(finite("col")))
+        .collect()
+    )
+    if not measured:
+        raise ValueError("There are no rows or no features to fit a model on.")
+    fills, categories = {}, {name: [] for name in features if name in categorical}
+    for position, code, rows, mean in sorted(measured):
+        if code is None:
+            fills[features[position]] = _stable(mean)
+        elif rows >= MIN_CATEGORY_ROWS:
+            categories[features[position]].append(code)
+    return FeatureLayout(list(features), fills, categories), sum(row.rows for row in measured if row.pos == 0)
 
 
 def _pack(features: Sequence[str]) -> str:

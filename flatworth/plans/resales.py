@@ -29,8 +29,9 @@ SALE_SCHEMA = """
     sec_sch_name string, cutoff_point double, affiliation bigint
 """
 
-# CSV columns whose type must not be left to inference; postal codes would lose their leading zeros.
-CSV_TYPES = {KEY: "bigint", PRICE: "double", "postal": "string"}
+# CSV columns whose type is not left to inference: one gap or word would change the first three, and
+# postal codes would lose their leading zeros.
+CSV_TYPES = {KEY: "bigint", LEASE_YEAR: "bigint", PRICE: "double", "postal": "string"}
 
 # What a building offers, as Y or N.
 YES_NO_COLUMNS = ("residential", "commercial", "market_hawker", "multistorey_carpark", "precinct_pavilion")

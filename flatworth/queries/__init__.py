@@ -4,11 +4,39 @@ Queries that write files do so in a fresh folder under ``spark.checkpoint.dir``.
 a query's result, ``sql/<name>.sql`` does, in DuckDB's dialect, and the tests compare the two.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+from flatworth.queries import (
+    cleaning,
+    correlation,
+    encoding,
+    features,
+    loading,
+    modelling,
+    profiling,
+    scoring,
+    splits,
+    streams,
+)
+
+_TOPICS = (loading, cleaning, profiling, correlation, features, encoding, splits, scoring, modelling, streams)
 _SHARED = "shared_relations"
 
 
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
 def expected_sql() -> dict[str, str]:
     """By query name, one statement that gives its result over views named after the tables."""
     files = sorted((resources.files(__name__) / "sql").iterdir(), key=lambda file: file.name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatworth.operators import ranking
 from flatworth.plans.feed import EVENT, check_feed
 from flatworth.plans.model_inputs import align_to_training
-from flatworth.plans.resales import CSV_TYPES, KEY, LEASE_YEAR
+from flatworth.plans.resales import CSV_TYPES, KEY
 from flatworth.queries.data import FEED, TEST, TEST_CSV, TRAIN, TRAIN_CSV, read
 from flatworth.session import run_folder
 from flatworth.sources import sinks
@@ -27,7 +27,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``csv_scan`` with declared types where dirt misleads inference: ids, lease years and postal codes."""
-    return parse_lines(read(spark, data_dir, TRAIN_CSV), {**CSV_TYPES, LEASE_YEAR: "bigint"}, keep=["line_id"])
+    return parse_lines(read(spark, data_dir, TRAIN_CSV), CSV_TYPES, keep=["line_id"])
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

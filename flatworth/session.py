@@ -26,7 +26,6 @@ def build_session(app_name: str = "flatworth") -> SparkSession:
     return tune(
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -128,7 +128,7 @@ class CsvLayout:
         Missing tokens and values that do not fit their type become null.
         """
         index = {name: position for position, name in enumerate(self.columns)}
-        values = [f"{_typed(f'_fields[{index[n]}]', kind)} AS {quoted(n)}" for n, kind in types.items()]
+        values = [f"{_typed(f'get(_fields, {index[n]})', kind)} AS {quoted(n)}" for n, kind in types.items()]
         return records.withColumn("_fields", _split_fields()).selectExpr(*map(quoted, keep), *values)
 
     def _is_header(self) -> Column:

@@ -49,14 +49,17 @@ def set_aside(spark: SparkSession, path: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document in place of any older one."""
-    set_aside(spark, path)
+    """Write one small JSON document in place of any older one. It gets its name only once it is whole."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
+    set_aside(spark, path)
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}.")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

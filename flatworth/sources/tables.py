@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.operators.ranking import ensure_row_id, number_rows
-from flatworth.session import tune
-from flatworth.sources import storage
+from flatworth.session import run_folder, tune
+from flatworth.sources import sinks, storage
 from flatworth.sources.csv import parse_lines, read_lines
 
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
@@ -32,13 +32,14 @@ def load_table(
     """Read a table or CSV files with a header.
 
     CSV columns get lower-case names and inferred types, except those in ``csv_types``. CSV rows are
-    numbered in reading order if they have no ``key`` column, and broken lines are left out.
+    numbered in reading order if they have no ``key`` column, and broken lines are left out. They are
+    parsed once into Parquet in the shared folder, so that each later pass reads only its own columns.
     """
     if not holds_csv(spark, location):
         return read_table(spark, location)
     lines = read_lines(tune(spark), location)
     parsed = parse_lines(lines.withColumn("_order", lines["line_id"]), csv_types, keep=["_order"])
-    return ensure_row_id(parsed, ["_order"], key).drop("_order")
+    return sinks.write_table(ensure_row_id(parsed, ["_order"], key).drop("_order"), run_folder(spark, "parsed-csv"))
 
 
 def load_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -12,12 +12,16 @@ from flatworth.operators.metrics import regression_metrics
 from flatworth.operators.profiling import gap_counts
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans.feed import EVENT
-from flatworth.plans.resales import PRICE, with_positive_price
+from flatworth.plans.resales import PRICE, SALE_SCHEMA, with_positive_price
 from flatworth.streaming.jobs import StreamJob, keep_figures
 
 # The columns of the feed that describe the delivery and not the sale.
 ENVELOPE = (EVENT, "received_at", "revised_at")
 
+# The rows of the feed, and those of a log of scored sales.
+FEED_SCHEMA = f"event_id bigint, received_at timestamp, revised_at timestamp, {SALE_SCHEMA}"
+SCORED_SCHEMA = "model_name string, scored_at timestamp, estimate double, paid_price double"
+
 # A stream keeps its number of state partitions for life, and each is committed in every batch.
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {

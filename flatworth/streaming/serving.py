@@ -1,5 +1,6 @@
 """Featurizing and pricing sales as they arrive, with state that was fitted beforehand."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,16 @@ class Featurizer:
         narrow = located.select(KEY, *_LOCATION_FEATURES, *self.encoder.columns)
         return self.encoder.transform(narrow, KEY).drop(*self.encoder.columns)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the fitted state, so that a restarted stream encodes as before."""
-        self.encoder.save(folder)
-        storage.write_json(spark, f"{folder}/medians.json", self.medians)
-
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Featurizer":
-        """Read the state that ``save`` stored."""
-        return cls(storage.read_json(spark, f"{folder}/medians.json"), TargetEncoder.load(spark, folder))
+    def load_or_fit(cls, spark: SparkSession, folder: str, read_train: Callable[[], DataFrame]) -> "Featurizer":
+        """Fit and store the state at the first start, and load it ever after, so restarts encode alike."""
+        medians_file = f"{folder}/medians.json"
+        if storage.exists(spark, medians_file):
+            return cls(storage.read_json(spark, medians_file), TargetEncoder.load(spark, folder))
+        fitted = cls.fit(read_train())
+        fitted.encoder.save(folder)
+        storage.write_json(spark, medians_file, fitted.medians)
+        return fitted
 
 
 def encode_features(sales: DataFrame, featurizer: Featurizer, folder: str) -> StreamJob:
