@@ -1,35 +1,19 @@
 """Helpers for comparing results and looking at plans."""
 
 import csv
-import importlib
-import inspect
 import math
 import os
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-import flatworth.queries
-
 TABLES = ("resale_train", "resale_test", "resale_feed", "train_csv", "test_csv", "validation_log", "fold_output_log")
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every ready-made query by name."""
-    found = {}
-    for info in pkgutil.iter_modules(flatworth.queries.__path__):
-        if info.name != "data":
-            module = importlib.import_module(f"flatworth.queries.{info.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -65,6 +49,23 @@ def values(frame: DataFrame, column: str, order_by: str = "id") -> list:
     return [row[column] for row in frame.orderBy(order_by).collect()]
 
 
+def finite_numbers(frame: DataFrame) -> pd.DataFrame:
+    """The numeric columns as floats by id, with NaN for every kind of gap."""
+    numbers = frame.select(*(name for name, kind in frame.dtypes if kind != "string")).toPandas()
+    return numbers.set_index("id").sort_index().astype(float).replace([np.inf, -np.inf], np.nan)
+
+
+def out_of_fold_means(categories: pd.Series, labels: pd.Series, folds: pd.Series) -> list[float]:
+    """For each row on its own, the mean label of its category in the other folds."""
+    categories, labels, folds = categories.to_numpy(), labels.to_numpy(), folds.to_numpy()
+    usable = np.isfinite(labels)
+    means = []
+    for category, fold in zip(categories, folds):
+        others = usable & (categories == category) & (folds != fold) & (category is not None)
+        means.append(labels[others if others.any() else usable].mean())
+    return means
+
+
 def r2(actual: Iterable[float], predicted: Iterable[float]) -> float:
     y, p = np.asarray(actual), np.asarray(predicted)
     return 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum()
@@ -85,7 +86,8 @@ def read_csv_folder(folder: Path) -> tuple[list[str], list[list[str]]]:
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that a run of ``frame`` ended with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def _sort_key(row: tuple) -> tuple:

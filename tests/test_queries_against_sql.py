@@ -2,10 +2,10 @@
 
 import pytest
 
-from flatworth.queries import expected_sql
-from tests.support import all_queries, assert_matches_sql
+from flatworth.queries import catalogue, expected_sql
+from tests.support import assert_matches_sql
 
-QUERIES = all_queries()
+QUERIES = catalogue()
 SQL = expected_sql()
 
 
