@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flatworth.functions.geo import haversine_km
-from flatworth.functions.numeric import clip, indicator
+from flatworth.functions.numeric import indicator
 
 # Latitude and longitude of the central business district.
 CITY_CENTRE = (1.2830, 103.8513)

@@ -1,4 +1,4 @@
-"""Judging models on rows that they have not seen: one holdout, or every fold in turn."""
+"""Scoring models on rows that they have not seen: one holdout, or every fold in turn."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace

@@ -50,7 +50,7 @@ def block_moments(columns: np.ndarray) -> Moments:
     """Centred moments of a block with one array row per column; NaN and infinities are gaps."""
     present = np.isfinite(columns)
     # Centring on a middle value that occurs keeps large offsets out and makes a constant exactly zero.
-    centre = np.array([[_middle(values[mask])] for values, mask in zip(columns, present, strict=True)])
+    centre = np.array([[_typical(values)] for values in columns])
     shifted = np.where(present, columns - centre, 0.0)
     weights = present.astype("float64")
 
@@ -86,8 +86,11 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
     )
 
 
-def _middle(values: np.ndarray) -> float:
-    return np.partition(values, len(values) // 2)[len(values) // 2] if len(values) else 0.0
+def _typical(values: np.ndarray) -> float:
+    """A value near the column's middle. It only steers precision; all rows enter the sums."""
+    spaced = values[:: len(values) // 256 + 1]
+    ordered = np.sort(spaced[np.isfinite(spaced)])
+    return ordered[len(ordered) // 2] if len(ordered) else 0.0
 
 
 def _centred(values: np.ndarray) -> tuple[float, np.ndarray]:

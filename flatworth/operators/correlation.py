@@ -26,11 +26,9 @@ def pairwise_correlation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     # Measuring each task's mean from the largest task's keeps the merge stable and a constant exact.
     pair = Window.partitionBy("pos_a", "pos_b")
-    merged = (
-        partials.withColumns({s: F.col(f"mean_{s}") - F.max_by(f"mean_{s}", "n").over(pair) for s in "ab"})
-        .groupBy("pos_a", "pos_b")
-        .agg(F.sum("n").alias("overlap_rows"), _pooled("ss_a", "a", "a"), _pooled("ss_b", "b", "b"), _pooled("sp", "a", "b"))
-    )
+    offsets = {side: F.col(f"mean_{side}") - F.max_by(f"mean_{side}", "n").over(pair) for side in ("a", "b")}
+    moments = _pooled("ss_a", "a", "a"), _pooled("ss_b", "b", "b"), _pooled("sp", "a", "b")
+    merged = partials.withColumns(offsets).groupBy("pos_a", "pos_b").agg(F.sum("n").alias("overlap_rows"), *moments)
     r = F.try_divide("sp", finite(F.sqrt("ss_a") * F.sqrt("ss_b")))
     return merged.select(
         "pos_a",

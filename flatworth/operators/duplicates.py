@@ -88,14 +88,17 @@ class MutualImputer:
                 filled.update((a, b))
         return cls(sources)
 
+    @property
+    def twinned(self) -> list[str]:
+        """The columns that take values from others."""
+        return [name for name, sources in self.sources.items() if len(sources) > 1]
+
     def transform(self, frame: DataFrame, count_as: str | None = None) -> DataFrame:
         """Return the columns as filled doubles, and if asked the number of fills per row."""
         values = {name: _first_present(sources) for name, sources in self.sources.items()}
         if count_as:
             values[count_as] = "0" + "".join(
-                f" + int({finite_sql(quoted(name))} IS NULL AND {values[name]} IS NOT NULL)"
-                for name, sources in self.sources.items()
-                if len(sources) > 1
+                f" + int({finite_sql(quoted(name))} IS NULL AND {values[name]} IS NOT NULL)" for name in self.twinned
             )
         return rewrite_columns(frame, values)
 

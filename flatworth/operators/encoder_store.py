@@ -50,7 +50,7 @@ class EncoderStore:
         return TargetEncoder(tuple(self.columns), self.spark.read.parquet(path))
 
     def update(self, changes: DataFrame, revision: Sequence[str]) -> bool:
-        """Apply each key's newest change, judged by the ``revision`` columns, unless a newer one is stored.
+        """Apply each key's newest change by the ``revision`` columns, unless a newer one is stored.
 
         Returns whether a version was written, so False for changes that were applied before.
         """

@@ -12,6 +12,7 @@ All three ways give the same rows.
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class Lookup:
         if self._scoped != (scope is not None):
             raise ValueError("Name a scope column if and only if the entries have a scope.")
         texts = {name: _search_text(name, scope) for name in outputs}
-        joined = [name for name in outputs if self._exceeds(name, INLINE_BYTES)]
+        joined = [name for name in outputs if not self.is_inlined(name)]
         hot = _hot_hashes(rows, {name: texts[name] for name in joined if self._exceeds(name, BROADCAST_BYTES)})
 
         result = rows
@@ -68,12 +69,16 @@ class Lookup:
         inlined = {output: self._probe(name, texts[name]) for name, output in outputs.items() if name not in joined}
         return result.withColumns(inlined).selectExpr(*map(quoted, [*rows.columns, *outputs.values()]))
 
+    def is_inlined(self, name: str) -> bool:
+        """Whether a column's entries are few enough to be looked up without a join."""
+        return not self._exceeds(name, INLINE_BYTES)
+
     @cached_property
     def _running_bytes(self) -> dict[str, int]:
         """For each column with entries, their size together with those of all smaller columns."""
         size = F.sum(F.octet_length("text") + _ENTRY_OVERHEAD_BYTES)
         sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(size).collect())
-        return dict(zip((name for _, name in sizes), np.cumsum([size for size, _ in sizes]).tolist(), strict=True))
+        return dict(zip((name for _, name in sizes), accumulate(size for size, _ in sizes), strict=True))
 
     def _exceeds(self, name: str, limit: str) -> bool:
         return self._running_bytes.get(name, 0) > self._limits[limit]
@@ -85,7 +90,7 @@ class Lookup:
     @cached_property
     def _hash_tables(self) -> dict[str, tuple[DataFrame, int]]:
         """For each inlined column, a one-cell table with an array of small maps, and that array's length."""
-        names = [name for name in self._running_bytes if not self._exceeds(name, INLINE_BYTES)]
+        names = [name for name in self._running_bytes if self.is_inlined(name)]
         entries = self._entries.where(F.col("column_name").isin(names)).withColumn("hash", F.xxhash64("text")).toArrow()
         tables = {}
         for name in names:

@@ -1,6 +1,5 @@
 """Reports with one row per column. Each is one scan whose tasks shuffle only their partial totals."""
 
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +24,15 @@ def per_column(frame: DataFrame, values: Mapping[str, str], by: Sequence[str] =
     return totals.select(*by, name_at(values).alias("column_name"), *measures)
 
 
-def gap_counts(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per column the number of rows, of null or NaN values and of negative ones. Also runs on streams."""
+def value_census(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per column the number of rows, and of values that are null or NaN, negative, and 0 or 1.
+
+    Several reports can share one census; Spark leaves out the counts that none of them uses.
+    """
     numeric = numeric_columns(frame)
+    # Any other kind of value stands in as a 2, which is present, not negative and no flag.
     values = {
-        name: f"double({quoted(name)})" if name in numeric else f"if({quoted(name)} IS NULL, NULL, 0D)"
+        name: f"double({quoted(name)})" if name in numeric else f"if({quoted(name)} IS NULL, NULL, 2D)"
         for name in columns
     }
     return per_column(
@@ -39,18 +42,27 @@ def gap_counts(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ())
         row_count="count(*)",
         null_count="count_if(value IS NULL OR isnan(value))",
         negative_count="count_if(value < 0)",
+        zero_one_count="count_if(value IN (0, 1))",
     )
 
 
-def null_counts(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+def null_counts(census: DataFrame) -> DataFrame:
     """The number and share of null or NaN values per column, worst column first."""
-    counts = gap_counts(frame, columns)
-    return ranked(counts.selectExpr("column_name", "null_count", "null_count / row_count AS null_share"), "null_count")
+    return ranked(census.selectExpr("column_name", "null_count", "null_count / row_count AS null_share"), "null_count")
 
 
-def negative_counts(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+def negative_counts(census: DataFrame) -> DataFrame:
     """The number of values below 0 per column, worst column first."""
-    return ranked(gap_counts(frame, columns).select("column_name", "negative_count"), "negative_count")
+    return ranked(census.select("column_name", "negative_count"), "negative_count")
+
+
+def flag_columns(census: DataFrame) -> DataFrame:
+    """Whether all present values of a column are 0 or 1, and whether every row holds one of the two."""
+    return census.selectExpr(
+        "column_name",
+        "zero_one_count + null_count = row_count AS is_flag",
+        "zero_one_count = row_count AS is_strict_flag",
+    )
 
 
 def ranked(report: DataFrame, measure: str) -> DataFrame:
@@ -59,16 +71,6 @@ def ranked(report: DataFrame, measure: str) -> DataFrame:
     return report.withColumn("place", F.row_number().over(order))
 
 
-def flag_columns(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Whether all present values of a column are 0 or 1, and whether every row holds one of the two."""
-    return per_column(
-        frame,
-        {name: f"nanvl(double({quoted(name)}), NULL)" for name in columns},
-        is_flag="count_if(value NOT IN (0, 1)) = 0",
-        is_strict_flag="count_if(value IN (0, 1)) = count(*)",
-    )
-
-
 def approx_cardinality(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Per column the exact number of present values and a HyperLogLog estimate of the distinct ones."""
     floats = float_columns(frame)
@@ -87,24 +89,25 @@ def approx_cardinality(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     return sketches.selectExpr("column_name", "present_count", "hll_sketch_estimate(sketch) AS approx_distinct")
 
 
+def column_kinds(frame: DataFrame) -> DataFrame:
+    """Each column's ``position`` from 1 and its ``kind``: integer, float or text, by its stored type."""
+    rows = ((field.name, position, _kind(field.dataType)) for position, field in enumerate(frame.schema, start=1))
+    return small_table(frame.sparkSession, rows, "column_name string, position int, kind string")
+
+
 def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column: its place and kind, the table's shape, and whether all tables have it."""
-    shared = set.intersection(*(set(table.columns) for table in tables.values()))
-    rows = []
-    for dataset, table in tables.items():
-        kinds = [_kind(field.dataType) for field in table.schema]
-        kind_sizes = Counter(kinds)
-        for position, (name, kind) in enumerate(zip(table.columns, kinds, strict=True), start=1):
-            rows.append((dataset, name, position, kind, kind_sizes[kind], len(kinds), name in shared))
+    """``column_kinds`` of several tables, with each table's shape and whether all of them have the column."""
+    columns = stack_tables({name: column_kinds(table) for name, table in tables.items()})
     sizes = stack_tables({name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()})
-    columns = small_table(
-        sizes.sparkSession,
-        rows,
-        "dataset string, column_name string, position int, kind string, kind_columns int, "
-        "column_count int, in_both boolean",
-    )
-    return columns.join(sizes, "dataset").select(
-        "dataset", "column_name", "position", "kind", "kind_columns", "row_count", "column_count", "in_both"
+    return columns.join(sizes, "dataset").selectExpr(
+        "dataset",
+        "column_name",
+        "position",
+        "kind",
+        "int(count(*) OVER (PARTITION BY dataset, kind)) AS kind_columns",
+        "row_count",
+        "int(count(*) OVER (PARTITION BY dataset)) AS column_count",
+        f"count(*) OVER (PARTITION BY column_name) = {len(tables)} AS in_both",
     )
 
 

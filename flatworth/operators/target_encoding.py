@@ -6,7 +6,7 @@ totals, so fitting costs one scan however many columns and folds there are.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,23 +61,20 @@ class TargetEncoder:
         )
 
     def out_of_fold_means(self) -> DataFrame:
-        """For each category and ``fold`` it occurs in, its ``mean`` over all other folds, if it has one."""
+        """For each category and ``fold`` it occurs in, its ``mean`` over all other folds, or null."""
         if self.fold is None:
             raise ValueError("Fit the encoder with a fold column to encode out of fold.")
         mean = F.try_divide(_over_other_folds("label_sum"), _over_other_folds("row_count"))
-        return (
-            self.totals.where("category IS NOT NULL")
-            .select("column_name", "category", F.col("_fold").alias("fold"), mean.alias("mean"))
-            .where("mean IS NOT NULL")
-        )
+        named = self.totals.where("category IS NOT NULL")
+        return named.select("column_name", "category", F.col("_fold").alias("fold"), mean.alias("mean"))
 
     def transform(self, frame: DataFrame, key: str, suffix: str = "_te") -> DataFrame:
         """Add each column's mean over all fitted rows. For rows that the encoder was not fitted on."""
-        return self._encode(self._lookup, frame, key, suffix, None)
+        return self._encode(self.lookup, frame, key, suffix, None)
 
     def transform_out_of_fold(self, frame: DataFrame, key: str, suffix: str = "_te") -> DataFrame:
         """Add each column's mean over the other folds. For the fitted rows, whose labels must not leak."""
-        return self._encode(self._out_of_fold_lookup, frame, key, suffix, self.fold)
+        return self._encode(self.out_of_fold_lookup, frame, key, suffix, self.fold)
 
     def save(self, folder: str) -> None:
         """Store what ``transform`` needs, in place of any older encoder."""
@@ -107,40 +104,46 @@ class TargetEncoder:
         return rewrite_columns(encoded, {name: f"coalesce({quoted(name)}, {fallback})" for name in outputs.values()})
 
     @cached_property
-    def _lookup(self) -> Lookup:
+    def lookup(self) -> Lookup:
+        """``means`` as a lookup, which is measured and prepared once however often it is used."""
         return Lookup(self.means().selectExpr("column_name", "category", "mean AS value"))
 
     @cached_property
-    def _out_of_fold_lookup(self) -> Lookup:
+    def out_of_fold_lookup(self) -> Lookup:
+        """``out_of_fold_means`` as a lookup whose scope is the fold."""
         return Lookup(self.out_of_fold_means().withColumnsRenamed({"fold": "scope", "mean": "value"}))
 
 
 def encoding_strength(frame: DataFrame, columns: Sequence[str], label: str, fold: str, key: str) -> DataFrame:
     """Score each column's out-of-fold encoding as if it alone predicted the label.
 
-    All columns are melted into one, so that a single join serves them and no wide row is shuffled.
+    The columns with few categories share one scan. Each of the others gets a scan of its own, so that
+    if its lookup needs a shuffle, only that column is shuffled.
     """
     rows = frame.where(finite(label).isNotNull())
     encoder = TargetEncoder.fit(rows, label, columns, fold)
-    means = encoder.out_of_fold_means().selectExpr(
-        "'cell' AS column_name", "concat(column_name, char(0), category) AS category", "fold AS scope", "mean AS value"
-    )
-    carried = [f"{quoted(key)} AS key", f"{quoted(fold)} AS fold", f"double({quoted(label)}) AS actual"]
-    cells = (
-        melt(rows, map(quoted, columns), carried)
-        .withColumn("name", name_at(columns))
-        .selectExpr("key", "fold", "actual", "position", "concat(name, char(0), value) AS cell")
-    )
-    predicted = (
-        Lookup(means)
-        .attach(cells, {"cell": "mean"}, "key", "fold")
-        .withColumn("predicted", F.coalesce("mean", F.lit(encoder.overall_mean)))
-    )
+    lookup = encoder.out_of_fold_lookup
+    inlined = [name for name in columns if lookup.is_inlined(name)]
+    scans = [inlined, *([name] for name in columns if name not in inlined)]
+
+    def predictions(names: Sequence[str]) -> DataFrame:
+        outputs = {name: f"_mean{number}" for number, name in enumerate(names)}
+        cells = melt(lookup.attach(rows, outputs, key, fold), outputs.values(), [f"{quoted(label)} AS actual"])
+        places = ", ".join(str(columns.index(name)) for name in names)
+        return cells.selectExpr(
+            f"array({places})[position] AS position",
+            "actual",
+            "value IS NULL AS fell_back",
+            f"coalesce(value, {literal(encoder.overall_mean)}) AS predicted",
+        )
+
     measures = error_measures("actual", "predicted")
     # Means of one repeated label predict it perfectly, whatever their last bits say.
     r2 = F.when(F.min("actual") == F.max("actual"), 1.0).otherwise(measures["r2"])
-    scores = predicted.groupBy("position").agg(
-        F.count_if(F.isnull("mean")).alias("fallback_rows"), measures["rmse"], measures["mae"], r2.alias("r2")
+    scores = (
+        reduce(DataFrame.union, map(predictions, filter(None, scans)))
+        .groupBy("position")
+        .agg(F.count_if("fell_back").alias("fallback_rows"), measures["rmse"], measures["mae"], r2.alias("r2"))
     )
     return scores.select(name_at(columns).alias("column_name"), "fallback_rows", "rmse", "mae", "r2")
 

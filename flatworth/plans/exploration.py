@@ -1,10 +1,12 @@
 """The first look at a training table: profile it, remove what it repeats and clean what is left."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flatworth.operators import correlation, duplicates, profiling
+from flatworth.operators import categories, correlation, duplicates, profiling
 from flatworth.operators.cleaning import nullify_missing_text
 from flatworth.operators.columns import drop_columns, numeric_columns, text_columns
 from flatworth.plans.resales import HAWKER_COUNTS, KEY, MALL_COUNTS, load_resales
@@ -40,31 +42,35 @@ def explore(sales: DataFrame) -> Exploration:
     """Drop duplicate columns, let twin columns fill each other and normalize text, with reports between.
 
     A pair's correlation does not depend on the other columns, so the matrix from before the drop also
-    picks the twins, and the table is correlated only once more, after filling.
+    picks the twins. The numbers are correlated and counted a second time only if there are twins.
     """
     numbers = numeric_columns(sales, [KEY])
-    before = materialize(correlation.pairwise_correlation(sales, numbers))
-
     kept = [name for name in numbers if name not in DUPLICATE_COLUMNS]
-    twins = [pair for pair in correlation.strong_pairs(before, duplicates.TWIN_THRESHOLD) if set(pair) <= set(kept)]
-    filled = duplicates.MutualImputer.fit(sales, kept, twins).transform(drop_columns(sales, DUPLICATE_COLUMNS))
-    after = materialize(correlation.pairwise_correlation(filled, kept))
+    pairs, census = _measure(sales, numbers, kept)
+
+    twins = [pair for pair in correlation.strong_pairs(pairs, duplicates.TWIN_THRESHOLD) if set(pair) <= set(kept)]
+    imputer = duplicates.MutualImputer.fit(sales, kept, twins)
+    filled = imputer.transform(drop_columns(sales, DUPLICATE_COLUMNS))
+    filled_pairs, filled_census = _measure(filled, kept, kept) if imputer.twinned else (pairs, census)
+    filled_pairs = filled_pairs.where(F.col("col_a").isin(kept) & F.col("col_b").isin(kept))
     cleaned = nullify_missing_text(filled)
 
     suspects = [pair for pair in SUSPECTED_DUPLICATES if set(pair) <= set(numbers)]
+    text_nulls = categories.text_cleaning_report(sales, text_columns(sales))
     reports = {
-        "preview": profiling.preview(sales, KEY),
-        "column_kinds": profiling.schema_profile({"train": sales}).groupBy("kind").count(),
-        "correlation_matrix": correlation.correlation_matrix(before),
-        "strongest_pairs": correlation.ranked_pairs(before).where(f"place <= {STRONGEST_PAIRS}"),
+        "column_kinds": profiling.column_kinds(sales).groupBy("kind").count(),
+        "correlation_matrix": correlation.correlation_matrix(pairs),
+        "strongest_pairs": correlation.ranked_pairs(pairs).where(f"place <= {STRONGEST_PAIRS}"),
         "suspected_duplicates": duplicates.compare_columns(sales, suspects).drop("position"),
-        "nulls_before_filling": profiling.null_counts(sales, kept),
-        "negative_counts": profiling.negative_counts(sales, kept),
-        "flag_columns": profiling.flag_columns(sales, kept),
-        "nulls_after_filling": profiling.null_counts(filled, kept),
-        "amenity_correlations": correlation.correlations_with(after, GAPPY_AMENITIES),
-        "nulls_after_text_cleaning": profiling.null_counts(cleaned, text_columns(cleaned)),
-        "still_correlated": duplicates.highly_correlated(filled, after),
+        "nulls_before_filling": profiling.null_counts(census),
+        "negative_counts": profiling.negative_counts(census),
+        "flag_columns": profiling.flag_columns(census),
+        "nulls_after_filling": profiling.null_counts(filled_census),
+        "amenity_correlations": correlation.correlations_with(filled_pairs, GAPPY_AMENITIES),
+        "nulls_after_text_cleaning": profiling.ranked(
+            text_nulls.selectExpr("column_name", "nullify_nulls AS null_count"), "null_count"
+        ),
+        "still_correlated": duplicates.highly_correlated(filled, filled_pairs),
     }
     return Exploration(drop_columns(cleaned, NEAR_DUPLICATE_COLUMNS), reports)
 
@@ -76,3 +82,9 @@ def run_exploration(spark: SparkSession, train: str, output: str) -> Exploration
         spark, lambda name: sinks.write_table(found.reports[name], f"{output}/reports/{name}"), found.reports
     )
     return Exploration(found.table, dict(zip(found.reports, stored, strict=True)))
+
+
+def _measure(table: DataFrame, correlated: Sequence[str], counted: Sequence[str]) -> list[DataFrame]:
+    """The pairwise correlation and the census, each computed once for all reports that use it."""
+    measures = correlation.pairwise_correlation(table, correlated), profiling.value_census(table, counted)
+    return list(map_concurrently(table.sparkSession, materialize, measures))

@@ -23,19 +23,19 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and NaN values per training column, worst first."""
     train = read(spark, data_dir, TRAIN)
-    return profiling.null_counts(train, [name for name in train.columns if name != KEY])
+    return profiling.null_counts(profiling.value_census(train, [name for name in train.columns if name != KEY]))
 
 
 def negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values below 0 per numeric training column, worst first."""
     train = read(spark, data_dir, TRAIN)
-    return profiling.negative_counts(train, numeric_columns(train, [KEY]))
+    return profiling.negative_counts(profiling.value_census(train, numeric_columns(train, [KEY])))
 
 
 def flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which numeric training columns are really 0/1 flags, with and without tolerance for gaps."""
     train = read(spark, data_dir, TRAIN)
-    return profiling.flag_columns(train, numeric_columns(train, [KEY]))
+    return profiling.flag_columns(profiling.value_census(train, numeric_columns(train, [KEY])))
 
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,11 @@ price_edges AS (
     FROM (
         SELECT k * (len(prices) - 1) AS tenths, prices[tenths // 10 + 1] AS below,
             below + (coalesce(prices[tenths // 10 + 2], below) - below) * (tenths % 10) / 10 AS edge
-        FROM (SELECT list(price ORDER BY price) AS prices, unnest(range(11)) AS k FROM train_sales WHERE price IS NOT NULL)
+        FROM (
+            SELECT list(price ORDER BY price) AS prices, unnest(range(11)) AS k
+            FROM train_sales
+            WHERE price IS NOT NULL
+        )
     )
     WHERE edge IS NOT NULL
 ),

@@ -12,8 +12,8 @@ encodings AS (
 located AS (
     SELECT
         id, km_to_centre, friction,
-        if(isfinite(cutoff_point), cutoff_point, (SELECT median(x) FROM train_numbers WHERE column_name = 'cutoff_point'))
-            AS cutoff
+        CASE WHEN isfinite(cutoff_point) THEN cutoff_point
+            ELSE (SELECT median(x) FROM train_numbers WHERE column_name = 'cutoff_point') END AS cutoff
     FROM sales
     WHERE dataset = 'test'
 )

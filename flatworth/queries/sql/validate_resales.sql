@@ -1,6 +1,7 @@
 WITH events AS (
-    SELECT DISTINCT *, if(regexp_full_match(tranc_yearmonth, '[0-9]{4}-(0[1-9]|1[0-2])'), tranc_yearmonth[1:4], NULL)::INT
-        AS sale_year
+    SELECT DISTINCT
+        *,
+        if(regexp_full_match(tranc_yearmonth, '[0-9]{4}-(0[1-9]|1[0-2])'), tranc_yearmonth[1:4], NULL)::INT AS sale_year
     FROM resale_feed
 ),
 negatives AS (

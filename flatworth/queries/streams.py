@@ -46,8 +46,8 @@ def stream_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurize and encode the test sales as they arrive, with state fitted once on the training table."""
     folder = run_folder(spark, "feature-stream")
     featurizer = serving.Featurizer.load_or_fit(spark, f"{folder}/featurizer", lambda: read(spark, data_dir, TRAIN))
-    sales = read(spark, data_dir, TEST)
-    return replay_table(sales, KEY, f"{folder}/inbox", lambda stream: serving.encode_features(stream, featurizer, folder))
+    sales, inbox = read(spark, data_dir, TEST), f"{folder}/inbox"
+    return replay_table(sales, KEY, inbox, lambda stream: serving.encode_features(stream, featurizer, folder))
 
 
 def stream_score(spark: SparkSession, data_dir: str, budget: Budget = SHORT_BUDGET) -> DataFrame:

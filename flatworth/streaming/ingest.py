@@ -32,11 +32,11 @@ def ingest_sales(lines: DataFrame, header: str, folder: str) -> StreamJob:
     if len(layout.columns) != len(schema):
         raise ValueError(f"The header has {len(layout.columns)} fields, but a sale has {len(schema)}.")
     types = {name: field.dataType.simpleString() for name, field in zip(layout.columns, schema, strict=True)}
-    status = F.col("status")
+    status, line = F.col("status"), F.col("line")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         classified = batch.withColumn("status", layout.status()).withColumns(
-            {"broken_line": F.when(status.isin(*BROKEN), F.col("line")), "line": F.when(status == RECORD, F.col("line"))}
+            {"broken_line": F.when(status.isin(*BROKEN), line), "line": F.when(status == RECORD, line)}
         )
         bookkeeping = ["file_name", "status", "broken_line"]
         parsed = layout.parse(classified, types, bookkeeping).toDF(*bookkeeping, *schema.names).persist()

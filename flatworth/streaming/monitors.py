@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.dates import utc_date, utc_month
 from flatworth.operators.metrics import regression_metrics
-from flatworth.operators.profiling import gap_counts
+from flatworth.operators.profiling import value_census
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans.feed import EVENT
 from flatworth.plans.resales import PRICE, SALE_SCHEMA, with_positive_price
@@ -34,7 +34,8 @@ _STATE_ON_DISK = {
 def null_profile(feed: DataFrame, folder: str, state_partitions: int = 4) -> StreamJob:
     """Rows, missing values and negative values per column and UTC arrival day; every delivery counts."""
     sale_columns = [name for name in feed.columns if name not in ENVELOPE]
-    daily = gap_counts(feed.withColumn("received_day", utc_date(F.col("received_at"))), sale_columns, ["received_day"])
+    dated = feed.withColumn("received_day", utc_date(F.col("received_at")))
+    daily = value_census(dated, sale_columns, ["received_day"]).drop("zero_one_count")
     return keep_figures(daily, ["received_day", "column_name"], folder, {_STATE_PARTITIONS: str(state_partitions)})
 
 

@@ -26,7 +26,9 @@ def run(command, **options):
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-@pytest.mark.parametrize("command", ["holdout", "categorical-holdout", "tuned-submission", "cross-validate", "csv-submission"])
+@pytest.mark.parametrize(
+    "command", ["holdout", "categorical-holdout", "tuned-submission", "cross-validate", "csv-submission"]
+)
 def test_jobs_on_train_and_test_files(files, tmp_path, command):
     run(command, **files, output=tmp_path, rounds=1)
     assert json.loads((tmp_path / "report.json").read_text())["settings"]["used"]["rounds"] == 1

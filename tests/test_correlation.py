@@ -62,7 +62,8 @@ def test_numerically_hard_columns(spark, configure, partitions, batch_rows):
 
 
 def test_the_three_kinds_of_agreement(spark):
-    frame = small_table(spark, [(100000.0, 100000.5, None), (None, None, 1.0), (1.0, None, None)], "a double, b double, c double")
+    rows = [(100000.0, 100000.5, None), (None, None, 1.0), (1.0, None, None)]
+    frame = small_table(spark, rows, "a double, b double, c double")
     compared = compare_columns(frame, [("a", "b"), ("a", "c")])
     verdicts = compared.select("col_b", "close_everywhere", "close_on_overlap", "identical_on_overlap")
     assert_same_rows(verdicts, [("b", False, True, False), ("c", False, None, None)])
@@ -104,15 +105,19 @@ def test_pruning_keeps_the_first_of_each_group(spark, medium_dir):
     kept, expected = [], []
     for name in strength:
         twins = [other for other in kept if strength.loc[name, other] >= 0.95]
-        expected.append((name, False, twins[0], float(strength.loc[name, twins[0]])) if twins else (name, True, None, None))
-        kept += [] if twins else [name]
+        if twins:
+            expected.append((name, False, twins[0], float(strength.loc[name, twins[0]])))
+        else:
+            expected.append((name, True, None, None))
+            kept.append(name)
     assert_same_rows(correlation.prune_redundant_columns(spark, medium_dir), expected)
     assert_same_rows(correlation.pruned_table(spark, medium_dir), train.drop(*set(strength) - set(kept)))
 
 
 def test_exploration_cleans_like_brute_force(spark, hostile_dir):
     cleaned = cleaning.eda_clean_job(spark, hostile_dir)
-    numbers = finite_numbers(read(spark, hostile_dir, TRAIN).drop("mid_storey", "floor_area_sqft", "lease_commence_date"))
+    train = read(spark, hostile_dir, TRAIN)
+    numbers = finite_numbers(train.drop("mid_storey", "floor_area_sqft", "lease_commence_date"))
     pd.testing.assert_frame_equal(finite_numbers(cleaned), filled_pair_by_pair(numbers).drop(columns="year_completed"))
     text = cleaning.clean_text_nullify(spark, hostile_dir)
     assert_same_rows(cleaned.select(text.columns), text)

@@ -91,7 +91,8 @@ def test_one_odd_value_decides_the_type(spark):
 
 def test_an_override_keeps_leading_zeros(spark):
     lines = line_table(spark, "Postal", "050004")
-    assert (parse_lines(lines).first().postal, parse_lines(lines, {"Postal": "string"}).first().postal) == (50004, "050004")
+    assert parse_lines(lines).first().postal == 50004
+    assert parse_lines(lines, {"Postal": "string"}).first().postal == "050004"
 
 
 def test_a_header_alone_still_has_a_profile(spark):

@@ -79,7 +79,8 @@ def test_random_fold_encodings_match_brute_force(spark, hostile_dir):
     sales = encoding.target_encode_oof(spark, hostile_dir).join(prices, "id").toPandas()
     assert len(sales) == prices.count() and np.ptp(sales.fold.value_counts()) <= 1
     for name in MARKET_CATEGORIES:
-        assert list(sales[f"{name}_te"]) == pytest.approx(out_of_fold_means(sales[name], sales.resale_price, sales.fold))
+        expected = out_of_fold_means(sales[name], sales.resale_price, sales.fold)
+        assert list(sales[f"{name}_te"]) == pytest.approx(expected)
 
 
 def test_a_stored_encoder_encodes_alike(spark, tmp_path):

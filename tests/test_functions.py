@@ -42,7 +42,8 @@ def test_closeness_is_relative_to_the_second_value(spark):
 
 def test_only_plain_decimals_parse(spark):
     good = {"050004": 50004, " 7.60E+05 ": 760000, "5.": 5, ".5": 0.5, "-1e-2": -0.01, "+3": 3}
-    bad = [None, "", " ", ".", "NIL", "NaN", "Infinity", "1,000", "1d", "0x10", "1e999", "\t5", "5\n", "1.2.3", "\u0665"]
+    bad = [None, "", " ", ".", "NIL", "NaN", "Infinity", "1,000", "1d", "0x10", "1e999"]
+    bad += ["\t5", "5\n", "1.2.3", "\u0665"]
     parsed = evaluate(spark, lambda _: parse_double("x"), "x string", [*good, *bad])
     assert parsed == [*good.values()] + [None] * len(bad)
 

@@ -23,7 +23,8 @@ def test_holdout_inputs_follow_from_the_cleaned_table(spark, hostile_dir):
     assert list(both.select_dtypes(object)) == ["dataset"] and len(test) == read(spark, hostile_dir, TEST).count()
 
     for name in resales.MARKET_CATEGORIES:
-        assert list(train[f"{name}_te"]) == pytest.approx(out_of_fold_means(cleaned[name], train.resale_price, train.fold))
+        expected = out_of_fold_means(cleaned[name], train.resale_price, train.fold)
+        assert list(train[f"{name}_te"]) == pytest.approx(expected)
     schools = cleaned[list(resales.SCHOOL_COLUMNS)].assign(pri_sch_affiliation=(cleaned.pri_sch_affiliation == 1) * 1.0)
     z = (schools - schools.mean()) / schools.std(ddof=0)
     assert list(train.school_score) == pytest.approx(list(z @ [-1, 1, 1, 1]))
