@@ -6,12 +6,12 @@ first, so a value that fills a third of the table still crosses the network once
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.functions.sqltext import quoted
+from flatworth.functions.sqltext import literal, quoted
 from flatworth.functions.text import MISSING_MARKER, mark_missing_sql, normalize_sql, nullify_missing_sql
-from flatworth.operators.columns import melt, name_at, select_columns, stack_tables
+from flatworth.operators.columns import labelled, melt, name_at, select_columns, stack_tables
 
 # The most categories that one column of a tree model may have.
 MAX_CATEGORIES = 255
@@ -51,19 +51,20 @@ def category_cardinality(
     tested = F.col("category").isNotNull() & (F.col("test_rows") > 0)
     unseen = tested & ~trained
     top = F.min(F.when(trained, F.struct((-F.col("train_rows")).alias("rarity"), "category")))
-    return (
+    report = (
         train_test_counts(train, test, columns)
-        .groupBy("column_name")
+        .groupBy(_position(columns))
         .agg(
             F.count_if(trained).alias("train_distinct"),
             F.count_if(tested).alias("test_distinct"),
             (F.count_if(trained) > limit).alias("over_limit"),
             F.count_if(unseen).alias("unseen_values"),
-            F.sum(F.when(unseen, F.col("test_rows")).otherwise(0)).alias("unseen_rows"),
+            F.sum(F.when(unseen, F.col("test_rows"))).alias("unseen_rows"),
             top["category"].alias("top_value"),
-            F.coalesce(-top["rarity"], F.lit(0)).alias("top_rows"),
+            (-top["rarity"]).alias("top_rows"),
         )
     )
+    return labelled(report, column_name=columns).fillna(False, "over_limit")
 
 
 def text_cleaning_report(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,7 +85,7 @@ def text_cleaning_report(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum("row_count").alias("row_count"),
     )
     is_marker = F.col("marked") == MISSING_MARKER
-    return cleaned.groupBy("column_name").agg(
+    report = cleaned.groupBy(_position(columns)).agg(
         F.sum("raw_nulls").alias("raw_nulls"),
         F.sum("spellings").alias("raw_distinct"),
         F.sum("nullify_nulls").alias("nullify_nulls"),
@@ -92,3 +93,8 @@ def text_cleaning_report(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(F.when(is_marker, F.col("row_count")).otherwise(0)).alias("sentinel_missing"),
         F.count("*").alias("sentinel_distinct"),
     )
+    return labelled(report, column_name=columns)
+
+
+def _position(columns: Sequence[str]) -> Column:
+    return F.expr(f"array_position(array({', '.join(map(literal, columns))}), column_name) - 1 AS position")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, Num
 
 from flatworth.functions.numeric import finite
 from flatworth.functions.sqltext import literal, quoted
+from flatworth.session import small_table
 
 # By feature name, a formula followed by the names of its inputs.
 Recipes = Mapping[str, tuple[Callable[..., Column] | str, ...]]
@@ -112,5 +113,20 @@ def name_at(names: Iterable[str], position: str = "position") -> Column:
     return F.expr(f"cast(array({', '.join(map(literal, names))}) AS array<string>)[{position}]")
 
 
+def labelled(report: DataFrame, **labels: Iterable[str]) -> DataFrame:
+    """Replace ``position``, in a report with one row for each, by the labels that it stands for.
+
+    A position without a row, as after aggregating an empty table, gets counts of 0 and otherwise nulls.
+    """
+    rows = ((position, *own) for position, own in enumerate(zip(*labels.values(), strict=True)))
+    names = small_table(report.sparkSession, rows, ", ".join(["position int", *(f"{n} string" for n in labels)]))
+    measures = [
+        f"coalesce({name}, 0) AS {name}" if kind == "bigint" else name
+        for name, kind in report.dtypes
+        if name != "position"
+    ]
+    return names.join(F.broadcast(report), "position", "left").selectExpr(*labels, *measures)
+
+
 def _columns_of(frame: DataFrame, kinds: tuple[type[DataType], ...], exclude: Collection[str]) -> list[str]:
     return [f.name for f in frame.schema if isinstance(f.dataType, kinds) and f.name not in exclude]

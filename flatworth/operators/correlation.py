@@ -5,6 +5,7 @@ per pair of columns whatever the size of the table.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from flatworth.functions.numeric import clip, finite
 from flatworth.functions.sqltext import quoted
 from flatworth.operators import comoments
-from flatworth.operators.columns import name_at
+from flatworth.session import small_table
 
 
 def pairwise_correlation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,13 +31,14 @@ def pairwise_correlation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = _pooled("ss_a", "a", "a"), _pooled("ss_b", "b", "b"), _pooled("sp", "a", "b")
     merged = partials.withColumns(offsets).groupBy("pos_a", "pos_b").agg(F.sum("n").alias("overlap_rows"), *moments)
     r = F.try_divide("sp", finite(F.sqrt("ss_a") * F.sqrt("ss_b")))
-    return merged.select(
-        "pos_a",
-        "pos_b",
-        name_at(columns, "pos_a").alias("col_a"),
-        name_at(columns, "pos_b").alias("col_b"),
-        "overlap_rows",
-        clip(r, -1.0, 1.0).alias("r"),
+    pairs = small_table(
+        frame.sparkSession,
+        ((*a, *b) for a, b in combinations_with_replacement(enumerate(columns), 2)),
+        "pos_a int, col_a string, pos_b int, col_b string",
+    )
+    overlap = F.coalesce("overlap_rows", F.lit(0)).alias("overlap_rows")
+    return pairs.join(F.broadcast(merged), ["pos_a", "pos_b"], "left").select(
+        "pos_a", "pos_b", "col_a", "col_b", overlap, clip(r, -1.0, 1.0).alias("r")
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.functions.numeric import finite, finite_sql, is_close
-from flatworth.functions.sqltext import literal, quoted
-from flatworth.operators.columns import drop_columns, melt, name_at, rewrite_columns
+from flatworth.functions.sqltext import quoted
+from flatworth.operators.columns import drop_columns, labelled, melt, rewrite_columns
 from flatworth.operators.correlation import pairwise_correlation, strong_pairs
 from flatworth.session import small_table
 
@@ -31,22 +31,20 @@ def compare_columns(frame: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     ``identical_on_overlap`` are null if no row has both values.
     """
     values = [(finite_sql(quoted(a)), finite_sql(quoted(b))) for a, b in pairs]
-    return _agreement(frame, values).withColumns(
-        {
-            "col_a": name_at(a for a, _ in pairs),
-            "col_b": name_at(b for _, b in pairs),
-            "close_everywhere": F.expr("differing_rows + one_sided_rows = 0"),
-        }
-    )
+    compared = labelled(_agreement(frame, values), col_a=(a for a, _ in pairs), col_b=(b for _, b in pairs))
+    return compared.withColumn("close_everywhere", F.expr("differing_rows + one_sided_rows = 0"))
 
 
 def highly_correlated(frame: DataFrame, pairs: DataFrame, at_least: float = REDUNDANCY_THRESHOLD) -> DataFrame:
     """Tell true copies from columns that merely move together, given the table's pairwise correlation."""
     strong = strong_pairs(pairs, at_least)
-    return compare_columns(frame, list(strong)).selectExpr(
+    strengths = small_table(
+        frame.sparkSession, ((*pair, r) for pair, r in strong.items()), "col_a string, col_b string, abs_r double"
+    )
+    return compare_columns(frame, list(strong)).join(strengths, ["col_a", "col_b"]).selectExpr(
         "col_a",
         "col_b",
-        f"double(array({', '.join(map(literal, strong.values()))})[position]) AS abs_r",
+        "abs_r",
         "overlap_rows",
         "identical_on_overlap",
         "close_on_overlap",

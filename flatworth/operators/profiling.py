@@ -2,16 +2,16 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 from flatworth.functions.numeric import finite_sql
-from flatworth.functions.sqltext import quoted
-from flatworth.operators.columns import float_columns, melt, name_at, numeric_columns, stack_tables
+from flatworth.functions.sqltext import literal, quoted
+from flatworth.operators.columns import float_columns, labelled, melt, name_at, numeric_columns, stack_tables
 from flatworth.operators.quantiles import exact_medians
 from flatworth.operators.sketches import sketch_columns
-from flatworth.session import materialize, run_concurrently, small_table
+from flatworth.session import run_concurrently, small_table
 
 # 2 ** 15 registers give a relative standard error below 0.6%.
 _SKETCH_BITS = 15
@@ -21,7 +21,9 @@ def per_column(frame: DataFrame, values: Mapping[str, str], by: Sequence[str] =
     """Apply the same SQL aggregates of ``value`` to many expressions: one row per ``column_name``."""
     melted = melt(frame, values.values(), by)
     totals = melted.groupBy(*by, "position").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
-    return totals.select(*by, name_at(values).alias("column_name"), *measures)
+    if by:
+        return totals.select(*by, name_at(values).alias("column_name"), *measures)
+    return labelled(totals, column_name=values)
 
 
 def value_census(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +50,8 @@ def value_census(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = (
 
 def null_counts(census: DataFrame) -> DataFrame:
     """The number and share of null or NaN values per column, worst column first."""
-    return ranked(census.selectExpr("column_name", "null_count", "null_count / row_count AS null_share"), "null_count")
+    counts = census.selectExpr("column_name", "null_count", "try_divide(null_count, row_count) AS null_share")
+    return ranked(counts, "null_count")
 
 
 def negative_counts(census: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def approx_cardinality(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
         build=f"hll_sketch_agg({{}}, {_SKETCH_BITS})",
         merge="hll_union_agg({})",
     )
-    return sketches.selectExpr("column_name", "present_count", "hll_sketch_estimate(sketch) AS approx_distinct")
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
+    return sketches.select("column_name", "present_count", estimate.alias("approx_distinct"))
 
 
 def column_kinds(frame: DataFrame) -> DataFrame:
@@ -115,44 +119,34 @@ def compare_distributions(train: DataFrame, test: DataFrame, columns: Sequence[s
     """Gaps, mean and exact median of each column in both tables, and the test values out of train's range."""
     spark = train.sparkSession
     values = {name: finite_sql(quoted(name)) for name in columns}
-    missing_share = "count_if(value IS NULL) / count(*)"
-    train_summary = per_column(
-        train,
-        values,
-        train_missing_share=missing_share,
-        train_mean="avg(value)",
-        train_min="min(value)",
-        train_max="max(value)",
-        place="min(position)",
-    )
-    train_summary, train_medians, test_medians = run_concurrently(
+    summary = {"missing_share": "count_if(value IS NULL) / count(*)", "mean": "avg(value)"}
+    train_rows, train_medians, test_medians = run_concurrently(
         spark,
-        lambda: materialize(train_summary),
+        per_column(train, values, **summary, low="min(value)", high="max(value)").collect,
         lambda: exact_medians(train, columns),
         lambda: exact_medians(test, columns),
     )
-    # One row per column.
-    ranges = F.broadcast(train_summary.selectExpr("place AS position", "train_min", "train_max"))
-    test_summary = (
-        melt(test, values.values())
-        .join(ranges, "position", "left")
-        .groupBy("position")
-        .agg(
-            F.expr(missing_share).alias("test_missing_share"),
-            F.avg("value").alias("test_mean"),
-            F.expr("count_if(value < train_min OR value > train_max)").alias("test_outside"),
-        )
-    )
-    medians = small_table(
+    train_rows.sort(key=lambda row: columns.index(row.column_name))
+    lows, highs = (", ".join(literal(row[bound]) for row in train_rows) for bound in ("low", "high"))
+    outside = f"count_if(value < array({lows})[position] OR value > array({highs})[position])"
+    known = small_table(
         spark,
-        ((position, name, train_medians[name], test_medians[name]) for position, name in enumerate(columns)),
-        "position int, column_name string, train_median double, test_median double",
+        ((*row, train_medians[row.column_name], test_medians[row.column_name]) for row in train_rows),
+        "column_name string, train_missing_share double, train_mean double, train_min double, train_max double, "
+        "train_median double, test_median double",
     )
-    both = medians.join(F.broadcast(train_summary), "column_name", "left").join(
-        F.broadcast(test_summary), "position", "left"
+    return per_column(test, values, **summary, test_outside=outside).join(known, "column_name").selectExpr(
+        "column_name",
+        "train_missing_share",
+        "missing_share AS test_missing_share",
+        "train_mean",
+        "mean AS test_mean",
+        "train_median",
+        "test_median",
+        "train_min",
+        "train_max",
+        "test_outside",
     )
-    paired = [f"{side}_{measure}" for measure in ("missing_share", "mean", "median") for side in ("train", "test")]
-    return both.select("column_name", *paired, "train_min", "train_max", _or_zero("test_outside"))
 
 
 def preview(frame: DataFrame, key: str, rows: int = 5) -> DataFrame:
@@ -160,10 +154,6 @@ def preview(frame: DataFrame, key: str, rows: int = 5) -> DataFrame:
     return frame.orderBy(key).limit(rows)
 
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0)).alias(name)
-
-
 def _kind(data_type: DataType) -> str:
     for family, kind in ((IntegralType, "integer"), (FractionalType, "float"), (StringType, "text")):
         if isinstance(data_type, family):

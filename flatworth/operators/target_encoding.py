@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flatworth.functions.numeric import finite
 from flatworth.functions.sqltext import literal, quoted
 from flatworth.operators.categories import per_category
-from flatworth.operators.columns import melt, name_at, rewrite_columns, text_columns
+from flatworth.operators.columns import labelled, melt, rewrite_columns, text_columns
 from flatworth.operators.lookup import Lookup
 from flatworth.operators.metrics import error_measures
 from flatworth.session import materialize
@@ -145,7 +145,7 @@ def encoding_strength(frame: DataFrame, columns: Sequence[str], label: str, fold
         .groupBy("position")
         .agg(F.count_if("fell_back").alias("fallback_rows"), measures["rmse"], measures["mae"], r2.alias("r2"))
     )
-    return scores.select(name_at(columns).alias("column_name"), "fallback_rows", "rmse", "mae", "r2")
+    return labelled(scores, column_name=columns)
 
 
 def _over_other_folds(measure: str) -> Column:

@@ -61,7 +61,7 @@ def explore(sales: DataFrame) -> Exploration:
         "column_kinds": profiling.column_kinds(sales).groupBy("kind").count(),
         "correlation_matrix": correlation.correlation_matrix(pairs),
         "strongest_pairs": correlation.ranked_pairs(pairs).where(f"place <= {STRONGEST_PAIRS}"),
-        "suspected_duplicates": duplicates.compare_columns(sales, suspects).drop("position"),
+        "suspected_duplicates": duplicates.compare_columns(sales, suspects),
         "nulls_before_filling": profiling.null_counts(census),
         "negative_counts": profiling.negative_counts(census),
         "flag_columns": profiling.flag_columns(census),

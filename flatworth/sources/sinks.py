@@ -1,5 +1,7 @@
 """Writers. Each creates its folder and writes one part per task, so no task sees the whole table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,5 +32,6 @@ def write_table_once(frame: DataFrame, folder: str) -> None:
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote, with line breaks in fields and empty strings intact."""
-    # With any other null token than the default, a quoted empty field stays an empty string.
-    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, nullValue="\0", mode="FAILFAST")
+    # With a null token that no field holds, a bare empty field is null and a quoted one an empty string.
+    unused = uuid.uuid4().hex
+    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, nullValue=unused, mode="FAILFAST")
