@@ -18,7 +18,9 @@ _MISSING_WORDS_SQL = ", ".join(map(literal, MISSING_WORDS))
 
 def normalize_sql(text: str) -> str:
     """SQL that strips white space from both ends and lower-cases; inner space and accents stay."""
-    return f"lower(btrim({text}, {literal(WHITE_SPACE)}))"
+    # Trimming a set of characters is slow, and most text begins and ends with visible ASCII.
+    is_trim = f"{text} >= '!' AND {text} <= '~' AND ascii(right({text}, 1)) BETWEEN 33 AND 126"
+    return f"lower(if({is_trim}, {text}, btrim({text}, {literal(WHITE_SPACE)})))"
 
 
 def mark_missing_sql(text: str) -> str:

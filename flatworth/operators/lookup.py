@@ -41,8 +41,8 @@ class Lookup:
     def __init__(self, entries: DataFrame) -> None:
         self._spark = entries.sparkSession
         self._scoped = "scope" in entries.columns
-        text = _search_text("category", "scope" if self._scoped else None)
-        self._entries = entries.selectExpr("column_name", f"{text} AS text", "value")
+        term = _search_term("category", "scope" if self._scoped else None)
+        self._entries = entries.selectExpr("column_name", "category", f"{term} AS term", "value")
 
     def attach(self, rows: DataFrame, outputs: Mapping[str, str], key: str, scope: str | None = None) -> DataFrame:
         """Add ``outputs[column]``, the value for the row's text in that column, or null if there is none.
@@ -53,20 +53,20 @@ class Lookup:
         """
         if self._scoped != (scope is not None):
             raise ValueError("Name a scope column if and only if the entries have a scope.")
-        texts = {name: _search_text(name, scope) for name in outputs}
+        terms = {name: _search_term(name, scope) for name in outputs}
         joined = [name for name in outputs if not self.is_inlined(name)]
-        hot = _hot_hashes(rows, {name: texts[name] for name in joined if self._exceeds(name, BROADCAST_BYTES)})
+        hot = _hot_hashes(rows, {name: terms[name] for name in joined if self._exceeds(name, BROADCAST_BYTES)})
 
         result = rows
         for name in joined:
             side = self._entries.where(F.col("column_name") == name).selectExpr(
-                "text AS _text", f"value AS {quoted(outputs[name])}"
+                "term AS _term", f"value AS {quoted(outputs[name])}"
             )
             if name in hot:
-                result = _join_salted(result, side, texts[name], hot[name], key)
+                result = _join_salted(result, side, terms[name], hot[name], key)
             else:
-                result = result.join(F.broadcast(side), F.expr(f"{texts[name]} = _text"), "left").drop("_text")
-        inlined = {output: self._probe(name, texts[name]) for name, output in outputs.items() if name not in joined}
+                result = result.join(F.broadcast(side), F.expr(f"{terms[name]} = _term"), "left").drop("_term")
+        inlined = {output: self._probe(name, terms[name]) for name, output in outputs.items() if name not in joined}
         return result.withColumns(inlined).selectExpr(*map(quoted, [*rows.columns, *outputs.values()]))
 
     def is_inlined(self, name: str) -> bool:
@@ -76,7 +76,7 @@ class Lookup:
     @cached_property
     def _running_bytes(self) -> dict[str, int]:
         """For each column with entries, their size together with those of all smaller columns."""
-        size = F.sum(F.octet_length("text") + _ENTRY_OVERHEAD_BYTES)
+        size = F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES)
         sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(size).collect())
         return dict(zip((name for _, name in sizes), accumulate(size for size, _ in sizes), strict=True))
 
@@ -91,7 +91,8 @@ class Lookup:
     def _hash_tables(self) -> dict[str, tuple[DataFrame, int]]:
         """For each inlined column, a one-cell table with an array of small maps, and that array's length."""
         names = [name for name in self._running_bytes if self.is_inlined(name)]
-        entries = self._entries.where(F.col("column_name").isin(names)).withColumn("hash", F.xxhash64("text")).toArrow()
+        inlined = self._entries.where(F.col("column_name").isin(names))
+        entries = inlined.selectExpr("column_name", "term", "value", "xxhash64(term) AS hash").toArrow()
         tables = {}
         for name in names:
             buckets = _bucketed(entries.filter(pc.field("column_name") == name))
@@ -99,21 +100,17 @@ class Lookup:
             tables[name] = self._spark.createDataFrame(cell), len(buckets)
         return tables
 
-    def _probe(self, name: str, text: str) -> Column:
+    def _probe(self, name: str, term: str) -> Column:
         if name not in self._running_bytes:
             return F.lit(None).cast(self._entries.schema["value"].dataType)
         table, buckets = self._hash_tables[name]
-        return F.try_element_at(table.scalar()[F.expr(f"int(pmod(xxhash64({text}), {buckets}))")], F.expr(text))
+        return F.try_element_at(table.scalar()[F.expr(f"int(pmod(xxhash64({term}), {buckets}))")], F.expr(term))
 
 
-def _search_text(column: str, scope: str | None) -> str:
-    """SQL for the one string that identifies a category within its scope; null for a null category."""
+def _search_term(column: str, scope: str | None) -> str:
+    """SQL for what identifies an entry. Inside a struct, a null scope equals a null scope."""
     category = f"string({quoted(column)})"
-    if scope is None:
-        return category
-    # With its length in front, no scope can run into a category and be mistaken for another pair.
-    scope_text = f"string({quoted(scope)})"
-    return f"concat(concat_ws(':', octet_length({scope_text}), {scope_text}), '/', {category})"
+    return category if scope is None else f"struct({category} AS category, {quoted(scope)} AS scope)"
 
 
 def _bucketed(entries: pa.Table) -> pa.MapArray:
@@ -122,22 +119,22 @@ def _bucketed(entries: pa.Table) -> pa.MapArray:
     bucket = entries["hash"].to_numpy() % count
     ordered = entries.take(np.argsort(bucket))
     offsets = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=count))])
-    return pa.MapArray.from_arrays(offsets, ordered["text"].combine_chunks(), ordered["value"].combine_chunks())
+    return pa.MapArray.from_arrays(offsets, ordered["term"].combine_chunks(), ordered["value"].combine_chunks())
 
 
-def _join_salted(rows: DataFrame, side: DataFrame, text: str, hot: Sequence[int], key: str) -> DataFrame:
+def _join_salted(rows: DataFrame, side: DataFrame, term: str, hot: Sequence[int], key: str) -> DataFrame:
     """Rows with a hot value each pick one of ``SALTS`` copies of its entry; other entries exist once."""
     hot_hashes = ", ".join(map(literal, hot)) or "NULL"
-    copies = F.expr(f"explode(sequence(0L, if(xxhash64(_text) IN ({hot_hashes}), {SALTS - 1}L, 0L)))")
-    salt = f"if(xxhash64({text}) IN ({hot_hashes}), pmod(xxhash64({quoted(key)}), {SALTS}), 0L)"
+    copies = F.expr(f"explode(sequence(0L, if(xxhash64(_term) IN ({hot_hashes}), {SALTS - 1}L, 0L)))")
+    salt = f"if(xxhash64({term}) IN ({hot_hashes}), pmod(xxhash64({quoted(key)}), {SALTS}), 0L)"
     # The hint stops Spark from broadcasting this side on a low estimate of its size.
     salted = side.withColumn("_salt", copies).hint("merge")
-    return rows.join(salted, F.expr(f"{text} = _text AND {salt} = _salt"), "left").drop("_text", "_salt")
+    return rows.join(salted, F.expr(f"{term} = _term AND {salt} = _salt"), "left").drop("_term", "_salt")
 
 
-def _hot_hashes(rows: DataFrame, texts: Mapping[str, str]) -> dict[str, list[int]]:
+def _hot_hashes(rows: DataFrame, terms: Mapping[str, str]) -> dict[str, list[int]]:
     """Hashes of every hot value of each column, among at most ``1 / HOT_SHARE`` candidates."""
-    if not texts:
+    if not terms:
         return {}
-    hashes = rows.selectExpr(*(f"xxhash64({text}) AS hash{i}" for i, text in enumerate(texts.values())))
-    return dict(zip(texts, hashes.freqItems(hashes.columns, HOT_SHARE).first(), strict=True))
+    hashes = rows.selectExpr(*(f"xxhash64({term}) AS hash{i}" for i, term in enumerate(terms.values())))
+    return dict(zip(terms, hashes.freqItems(hashes.columns, HOT_SHARE).first(), strict=True))
