@@ -27,14 +27,13 @@ def coerce_numeric(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rewrite_columns(frame, {name: parse_double_sql(quoted(name)) for name in text})
 
 
-def mark_missing_text(frame: DataFrame) -> DataFrame:
-    """In every text column, turn null and missing words into ``missing``, then strip and lower-case."""
-    return rewrite_columns(frame, {name: mark_missing_sql(quoted(name)) for name in text_columns(frame)})
+def mark_missing_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn null and missing words into ``missing``, then strip and lower-case."""
+    return rewrite_columns(frame, {name: mark_missing_sql(quoted(name)) for name in columns})
 
 
-def nullify_missing_text(frame: DataFrame) -> DataFrame:
-    """In every text column, strip and lower-case, then turn missing words into null."""
-    columns = text_columns(frame)
+def nullify_missing_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip and lower-case, then turn missing words into null."""
     normalized = rewrite_columns(frame, {name: normalize_sql(quoted(name)) for name in columns})
     return rewrite_columns(normalized, {name: nullify_missing_sql(quoted(name)) for name in columns})
 

@@ -32,7 +32,7 @@ HOT_SHARE = 0.001
 SALTS = 256
 
 # What an entry takes in a hash table besides its text.
-_ENTRY_OVERHEAD_BYTES = 64
+_ENTRY_OVERHEAD_BYTES = 112
 
 
 class Lookup:
@@ -114,8 +114,8 @@ def _search_term(column: str, scope: str | None) -> str:
 
 
 def _bucketed(entries: pa.Table) -> pa.MapArray:
-    """Spread entries by hash over maps of about four each, since Spark searches a map key by key."""
-    count = entries.num_rows // 4 + 1
+    """Spread entries by hash over as many maps, since Spark searches a map key by key."""
+    count = entries.num_rows
     bucket = entries["hash"].to_numpy() % count
     ordered = entries.take(np.argsort(bucket))
     offsets = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=count))])

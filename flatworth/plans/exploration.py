@@ -13,13 +13,13 @@ from flatworth.plans.resales import HAWKER_COUNTS, KEY, MALL_COUNTS, load_resale
 from flatworth.session import map_concurrently, materialize
 from flatworth.sources import sinks
 
-# Pairs that look like the same measure twice, and the member of each that is dropped.
+# Pairs that look like the same measure twice, and the members that are dropped.
 SUSPECTED_DUPLICATES = (
     ("lease_commence_date", "hdb_age"),
     ("mid_storey", "mid"),
     ("floor_area_sqm", "floor_area_sqft"),
 )
-DUPLICATE_COLUMNS = ("lease_commence_date", "mid_storey", "floor_area_sqft")
+DUPLICATE_COLUMNS = ("mid_storey", "floor_area_sqft", "lease_commence_date")
 
 # Follows the age of the lease almost exactly; dropped last, once the reports have shown that.
 NEAR_DUPLICATE_COLUMNS = ("year_completed",)
@@ -53,7 +53,7 @@ def explore(sales: DataFrame) -> Exploration:
     filled = imputer.transform(drop_columns(sales, DUPLICATE_COLUMNS))
     filled_pairs, filled_census = _measure(filled, kept, kept) if imputer.twinned else (pairs, census)
     filled_pairs = filled_pairs.where(F.col("col_a").isin(kept) & F.col("col_b").isin(kept))
-    cleaned = nullify_missing_text(filled)
+    cleaned = nullify_missing_text(filled, text_columns(filled, [KEY]))
 
     suspects = [pair for pair in SUSPECTED_DUPLICATES if set(pair) <= set(numbers)]
     text_nulls = categories.text_cleaning_report(sales, text_columns(sales))

@@ -11,21 +11,28 @@ from pyspark.sql import functions as F
 
 from flatworth.functions import dates, housing
 from flatworth.operators import cleaning
-from flatworth.operators.columns import Recipes, derive_if_present, drop_columns, numeric_columns, rewrite_columns
+from flatworth.operators.columns import (
+    Recipes,
+    derive_if_present,
+    drop_columns,
+    numeric_columns,
+    rewrite_columns,
+    text_columns,
+)
 from flatworth.operators.scaling import Scaler
 from flatworth.plans import resales
 from flatworth.plans.resales import LEASE_YEAR, SALE_MONTH
 
 Medians = Mapping[str, float | None]
 
-# Columns that the holdout model does not use, in table order.
+# Columns that the holdout model does not use.
 UNUSED_COLUMNS = (
-    "street_name", "storey_range", "lease_commence_date", "mid_storey", "full_flat_type", "address",
-    "floor_area_sqft", "residential", "market_hawker", "precinct_pavilion", "bus_stop_name",
-    "bus_stop_latitude", "bus_stop_longitude", "internal_organization",
+    "mid_storey", "floor_area_sqft", "lease_commence_date", "bus_stop_name", "bus_stop_longitude",
+    "bus_stop_latitude", "street_name", "address", "full_flat_type", "residential", "internal_organization",
+    "market_hawker", "precinct_pavilion", "storey_range",
 )
 
-# Columns that add nothing once the features are derived, in table order.
+# Columns that add nothing once the features are derived.
 SUPERSEDED_COLUMNS = ("tranc_yearmonth", "storey_range", "mid", "full_flat_type", "address", "postal")
 
 # Inputs that count as null where a table lacks them. Features of other absent inputs are left out.
@@ -84,10 +91,11 @@ _YES_NO_FEATURES = (*resales.YES_NO_COLUMNS, "pri_sch_affiliation")
 def clean(sales: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
     """Drop unused columns, normalize text with a ``missing`` marker and fill numeric gaps with 0.
 
-    Numeric columns named in ``untouched`` are neither dropped nor filled.
+    Columns named in ``untouched`` stay as they are.
     """
     used = drop_columns(sales, [name for name in UNUSED_COLUMNS if name not in untouched])
-    return cleaning.fill_constant(cleaning.mark_missing_text(used), numeric_columns(used, untouched))
+    marked = cleaning.mark_missing_text(used, text_columns(used, untouched))
+    return cleaning.fill_constant(marked, numeric_columns(used, untouched))
 
 
 def derive(sales: DataFrame, recipes: Recipes) -> DataFrame:

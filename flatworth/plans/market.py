@@ -23,7 +23,7 @@ ENGINEERED_FEATURES = (
 def monthly_price_trend(sales: DataFrame) -> DataFrame:
     """Sales, mean price and exact median price per cleaned town and month, with the market period."""
     dated = sales.where(F.col(SALE_MONTH).rlike(YEAR_MONTH_PATTERN)).select("town", SALE_MONTH, PRICE)
-    cleaned = nullify_missing_text(dated).fillna(MISSING_MARKER, "town")
+    cleaned = nullify_missing_text(dated, ["town"]).fillna(MISSING_MARKER, "town")
     months = features.derive(grouped_median(cleaned, ["town", SALE_MONTH], PRICE), features.TIME)
     return months.selectExpr(
         "town",

@@ -15,15 +15,15 @@ from flatworth.operators.scaling import Scaler
 from flatworth.operators.splits import SEED, kfold
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans import features, resales
-from flatworth.plans.resales import KEY, LEASE_YEAR, MARKET_CATEGORIES, PRICE
+from flatworth.plans.resales import KEY, LEASE_YEAR, MARKET_CATEGORIES, PRICE, SALE_MONTH
 from flatworth.session import run_concurrently
 
 # The tuned model's categories: those encoded by mean price, and those encoded by rank.
 TUNED_PRICE_CATEGORIES = ("pri_sch_name", "sec_sch_name", "postal_sector")
 TUNED_RANK_CATEGORIES = ("town", "flat_type", "flat_model", "planning_area", "mrt_name")
 
-# Columns that repeat others and are left out of the categorical model, in table order.
-REDUNDANT_COLUMNS = ("tranc_yearmonth", "lease_commence_date", "mid_storey", "address", "floor_area_sqft")
+# Columns that repeat others and are left out of the categorical model.
+REDUNDANT_COLUMNS = ("mid_storey", "floor_area_sqft", "lease_commence_date", "tranc_yearmonth", "address")
 
 _TRAINING_ONLY = (PRICE, FOLD, IS_VALIDATION)
 
@@ -80,7 +80,7 @@ def leak_free_inputs(sales: DataFrame, seed: int = SEED) -> DataFrame:
         lambda: kfold(fitting, KEY, seed=seed),
     )
     filled = cleaning.fill_gaps(cleaning.coerce_numeric(sales, [LEASE_YEAR]), medians)
-    cleaned = features.clean(filled, untouched=[KEY, PRICE, LEASE_YEAR])
+    cleaned = features.clean(filled, untouched=[KEY, PRICE, SALE_MONTH, LEASE_YEAR])
     # Validation rows form one more fold whose prices are hidden. Their mean over the other folds is then
     # the mean over all fitting rows, and one join encodes both kinds of row.
     base = features.base_features(cleaned, {}, ignore_case=True).withColumns(

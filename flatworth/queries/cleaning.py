@@ -21,7 +21,8 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_text_nullify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's text stripped and lower-cased, with words such as ``none`` turned into null."""
     train = read(spark, data_dir, TRAIN)
-    return cleaning.nullify_missing_text(train.select(KEY, *text_columns(train)))
+    columns = text_columns(train)
+    return cleaning.nullify_missing_text(train.select(KEY, *columns), columns)
 
 
 def text_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

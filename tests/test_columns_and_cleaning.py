@@ -35,8 +35,8 @@ def test_alignment_orders_fills_and_drops(spark):
 def test_the_two_text_cleanings_differ_in_their_order(spark):
     frame = numbered(spark, [" Ab ", "none", "", None, " NULL ", " ", "\u3000A  \u00c9\t "], "string")
     marked = ["ab", "missing", "missing", "missing", "null", "", "a  \u00e9"]
-    assert values(cleaning.mark_missing_text(frame), "x") == marked
-    assert values(cleaning.nullify_missing_text(frame), "x") == ["ab", None, None, None, None, None, "a  \u00e9"]
+    assert values(cleaning.mark_missing_text(frame, ["x"]), "x") == marked
+    assert values(cleaning.nullify_missing_text(frame, ["x"]), "x") == ["ab", None, None, None, None, None, "a  \u00e9"]
 
 
 def test_yes_no_mapping(spark):
