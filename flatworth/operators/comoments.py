@@ -98,6 +98,5 @@ def _centred(values: np.ndarray) -> tuple[float, np.ndarray]:
     return values[0] + shifted.mean(), shifted - shifted.mean()
 
 
-# This is the library's only code that runs in Python workers. Sending it along with the task means
-# that executors do not need the package installed.
+# Sending this module along with the task means that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

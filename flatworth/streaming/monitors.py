@@ -4,6 +4,9 @@ None of these sets a watermark: a row counts on its own day or month however lat
 have few keys, and every task adds up its own rows before the shuffle, so their state stays small.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +65,7 @@ def town_prices(feed: DataFrame, encoder: TargetEncoder, folder: str, state_part
         with_positive_price(feed)
         .where(F.isnotnull("town"))
         .select(EVENT, utc_month(F.col("revised_at")).alias("revised_month"), "town", PRICE)
+        .transform(_thin_copies)
         .dropDuplicates([EVENT])
     )
     keys = ["revised_month", "town"]
@@ -76,3 +80,17 @@ def town_prices(feed: DataFrame, encoder: TargetEncoder, folder: str, state_part
 
     partitions = state_partitions or feed.sparkSession.sparkContext.defaultParallelism
     return keep_figures(monthly, keys, folder, {_STATE_PARTITIONS: str(partitions), **_STATE_ON_DISK}, beside_encoding)
+
+
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeated rows inside each task, so that an event redelivered without end swamps no partition.
+
+    On a stream, ``dropDuplicates`` shuffles every copy before it drops any.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
