@@ -108,9 +108,9 @@ def melt(frame: DataFrame, values: Iterable[str], keep: Iterable[str] = ()) -> D
     return packed.selectExpr("* EXCEPT (_values)", "posexplode_outer(_values) AS (position, value)")
 
 
-def name_at(names: Iterable[str], position: str = "position") -> Column:
-    """The name that a position from 0 stands for."""
-    return F.expr(f"cast(array({', '.join(map(literal, names))}) AS array<string>)[{position}]")
+def name_at(names: Iterable[str]) -> Column:
+    """The name that a melted row's ``position`` stands for."""
+    return F.expr(f"cast(array({', '.join(map(literal, names))}) AS array<string>)[position]")
 
 
 def labelled(report: DataFrame, **labels: Iterable[str]) -> DataFrame:

@@ -32,7 +32,7 @@ HOT_SHARE = 0.001
 SALTS = 256
 
 # What an entry takes in a hash table besides its text.
-_ENTRY_OVERHEAD_BYTES = 112
+ENTRY_OVERHEAD_BYTES = 112
 
 
 class Lookup:
@@ -76,7 +76,7 @@ class Lookup:
     @cached_property
     def _running_bytes(self) -> dict[str, int]:
         """For each column with entries, their size together with those of all smaller columns."""
-        size = F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES)
+        size = F.sum(F.octet_length("category") + ENTRY_OVERHEAD_BYTES)
         sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(size).collect())
         return dict(zip((name for _, name in sizes), accumulate(size for size, _ in sizes), strict=True))
 

@@ -150,8 +150,9 @@ def compare_distributions(train: DataFrame, test: DataFrame, columns: Sequence[s
 
 
 def preview(frame: DataFrame, key: str, rows: int = 5) -> DataFrame:
-    """The first rows by key. Each task keeps only its own first rows, so nothing is sorted in full."""
-    return frame.orderBy(key).limit(rows)
+    """The first rows by a non-null key. Their keys are found first, so the scan can skip the other rows."""
+    keys = [row[0] for row in frame.select(key).orderBy(key).take(rows)]
+    return frame.where(F.col(key).isin(keys)).orderBy(key).limit(rows)
 
 
 def _kind(data_type: DataType) -> str:

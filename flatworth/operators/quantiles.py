@@ -22,8 +22,9 @@ from flatworth.session import materialize
 # 32 cells per doubling, so outliers cost no extra pass. No double is closer to 0 than 2 ** -1075.
 _MAGNITUDE_CELL = "if(value = 0, 0, bigint(signum(value)) * floor(32 * (log2(abs(value)) + 1075)))"
 
-# A KLL sketch of this size keeps 99% of its ranks within 0.02%, a fifth of the error that is promised.
-_SKETCH_SIZE = 16_384
+# With 99% confidence a KLL sketch of this size has no rank off by more than 0.05%. The chance of twice
+# that error, which is the promised bound, is negligible.
+_SKETCH_SIZE = 6144
 
 
 def exact_quantiles(

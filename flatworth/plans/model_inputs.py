@@ -82,7 +82,7 @@ def leak_free_inputs(sales: DataFrame, seed: int = SEED) -> DataFrame:
     filled = cleaning.fill_gaps(cleaning.coerce_numeric(sales, [LEASE_YEAR]), medians)
     cleaned = features.clean(filled, untouched=[KEY, PRICE, SALE_MONTH, LEASE_YEAR])
     # Validation rows form one more fold whose prices are hidden. Their mean over the other folds is then
-    # the mean over all fitting rows, and one join encodes both kinds of row.
+    # the mean over all fitting rows, and one lookup encodes both kinds of row.
     base = features.base_features(cleaned, {}, ignore_case=True).withColumns(
         {FOLD: F.when(is_fitting, fold), "known_price": F.when(is_fitting, F.col(PRICE))}
     )

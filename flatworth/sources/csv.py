@@ -42,11 +42,20 @@ class CsvLayout:
 
     @classmethod
     def of(cls, lines: DataFrame) -> "CsvLayout":
-        """Take the line with the lowest ``line_id`` as the header."""
-        first = lines.orderBy("line_id").select("line").first()
-        if first is None:
+        """Take the line with the lowest ``line_id``. Finding the id first spares a scan of all the text."""
+        (lowest,) = lines.agg(F.min("line_id")).first()
+        return cls._of_first(lines.where(F.col("line_id") == lowest).select("line"))
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, location: str) -> "CsvLayout":
+        """Take the first line of any one file; all of them have to start with the same header."""
+        return cls._of_first(spark.read.text(location).where("_metadata.file_block_start = 0"))
+
+    @classmethod
+    def _of_first(cls, lines: DataFrame) -> "CsvLayout":
+        if (first := lines.first()) is None:
             raise ValueError("The CSV input has no header line.")
-        return cls(first.line)
+        return cls(first[0])
 
     @property
     def names(self) -> list[str]:
@@ -131,6 +140,11 @@ class CsvLayout:
         values = [f"{_typed(f'get(_fields, {index[n]})', kind)} AS {quoted(n)}" for n, kind in types.items()]
         return records.withColumn("_fields", _split_fields()).selectExpr(*map(quoted, keep), *values)
 
+    def table(self, lines: DataFrame, overrides: Mapping[str, str] | None, keep: Sequence[str]) -> DataFrame:
+        """``parse`` the records among ``lines`` with the types from ``infer_types``."""
+        records = lines.where(self.is_record())
+        return self.parse(records, self.infer_types(records, overrides), keep)
+
     def _is_header(self) -> Column:
         return F.col("line").isin(self.header, self.header.removeprefix(_BYTE_ORDER_MARK))
 
@@ -147,9 +161,7 @@ def parse_lines(
     lines: DataFrame, overrides: Mapping[str, str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Turn a table of CSV lines into a typed table of its records."""
-    layout = CsvLayout.of(lines)
-    records = lines.where(layout.is_record())
-    return layout.parse(records, layout.infer_types(records, overrides), keep)
+    return CsvLayout.of(lines).table(lines, overrides, keep)
 
 
 def _split_fields() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatworth.operators.ranking import ensure_row_id, number_rows
 from flatworth.session import run_folder, tune
 from flatworth.sources import sinks, storage
-from flatworth.sources.csv import parse_lines, read_lines
+from flatworth.sources.csv import CsvLayout, read_lines
 
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
@@ -37,8 +37,8 @@ def load_table(
     """
     if not holds_csv(spark, location):
         return read_table(spark, location)
-    lines = read_lines(tune(spark), location)
-    parsed = parse_lines(lines.withColumn("_order", lines["line_id"]), csv_types, keep=["_order"])
+    lines = read_lines(tune(spark), location).withColumnRenamed("line_id", "_order")
+    parsed = CsvLayout.of_files(spark, location).table(lines, csv_types, keep=["_order"])
     return sinks.write_table(ensure_row_id(parsed, ["_order"], key).drop("_order"), run_folder(spark, "parsed-csv"))
 
 

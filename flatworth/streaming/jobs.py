@@ -1,6 +1,8 @@
 """A stream with its checkpoint and stored result, and the three ways of storing one exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -15,6 +17,8 @@ from flatworth.sources import sinks, storage
 # A backlog is worked off in batches of at most this size, each of which commits on its own.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,16 +36,9 @@ class StreamJob:
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start with the given ``DataStreamWriter.trigger``; by default batches follow each other at once."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        conf = self.spark.conf
-        before = {name: conf.get(name) for name in self.settings}
-        try:
-            # A stream copies the session's settings as it starts.
-            for name, value in self.settings.items():
-                conf.set(name, value)
+        # A stream copies the session's settings as it starts.
+        with _settings(self.spark, self.settings):
             return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
-        finally:
-            for name, value in before.items():
-                conf.set(name, value)
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -102,3 +99,20 @@ def read_stored(spark: SparkSession, table: str, schema: StructType) -> DataFram
     if not storage.exists(spark, table):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment, then leave the session exactly as it was."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from flatworth.operators.lookup import BROADCAST_BYTES, INLINE_BYTES
 from tests.hostile import write_hostile_copy
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -59,8 +59,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the paths meant for large data: no broadcast of dictionaries and no merged partitions."""
-    configure(INLINE_BYTES, "0")
-    configure(BROADCAST_BYTES, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flatworth.operators.category_encoding import CategoryIndexer, LabelEncoder, categorical_columns
 from flatworth.operators.encoder_store import EncoderStore
-from flatworth.operators.lookup import BROADCAST_BYTES, INLINE_BYTES, Lookup
+from flatworth.operators.lookup import BROADCAST_BYTES, ENTRY_OVERHEAD_BYTES, INLINE_BYTES, Lookup
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans.resales import MARKET_CATEGORIES
 from flatworth.queries import encoding
@@ -52,8 +52,8 @@ def test_scopes_and_categories_cannot_be_confused(spark, join_operator):
 
 
 def test_only_columns_within_the_limits_are_shipped(spark, configure):
-    configure(INLINE_BYTES, "1000")
-    configure(BROADCAST_BYTES, "10000")
+    configure(INLINE_BYTES, 15 * ENTRY_OVERHEAD_BYTES)
+    configure(BROADCAST_BYTES, 150 * ENTRY_OVERHEAD_BYTES)
     sizes = {"few": 5, "some": 100, "many": 1000}
     train = spark.range(1000).selectExpr("id", "id AS y", *(f"string(id % {n}) AS `{c}`" for c, n in sizes.items()))
     plan = final_plan(TargetEncoder.fit(train, "y").transform(train, "id"))

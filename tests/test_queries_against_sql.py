@@ -1,19 +1,35 @@
 """Every query whose result plain SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flatworth.queries import catalogue, expected_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 QUERIES = catalogue()
 SQL = expected_sql()
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_given_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), SQL[name], small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, hostile_dir):
+    """Start the selected comparisons side by side, since on small tables each mostly waits."""
+    setups = {"given": (small_dir, {}), "hostile_and_as_if_large": (hostile_dir, AS_IF_LARGE)}
+
+    def compare(name, tables):
+        data_dir, settings = setups[tables]
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        assert_matches_sql(QUERIES[name](session, data_dir), SQL[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["given", "hostile_and_as_if_large"])
 @pytest.mark.parametrize("name", SQL)
-def test_on_hostile_tables_as_if_they_were_large(spark, hostile_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_dir), SQL[name], hostile_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
