@@ -52,44 +52,20 @@ class LabelEncoder:
 class CategoryIndexer:
     """Keeps each column's most frequent training values as categories and pools all others in one.
 
-    ``counts`` has the ``row_count`` of every non-null value, and ``kept`` adds the ``code`` of the frequent
-    ones, numbered from 0 in code point order.
+    ``dictionary`` has one row per ``column_name`` and ``code`` in use, with its ``category`` and ``row_count``.
+    Kept values are numbered from 0 in code point order. The pool has ``pooled_code``, a null category, and
+    the number of its values in ``value_count``.
     """
 
     columns: tuple[str, ...]
     pooled_code: int
-    counts: DataFrame
-    kept: DataFrame
+    dictionary: DataFrame
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> "CategoryIndexer":
         """Keep ``limit - 1`` values per column; ties go to the earlier value."""
-        counts = materialize(category_counts(frame, columns).where("category IS NOT NULL"))
-        column = Window.partitionBy("column_name")
-        # Spark applies this rank filter inside every task before the shuffle, so a column's task
-        # receives each task's leaders and not the whole vocabulary.
-        frequent = (
-            counts.withColumn("place", F.row_number().over(column.orderBy(F.desc("row_count"), "category")))
-            .where(F.col("place") < limit)
-            .drop("place")
-        )
-        kept = frequent.withColumn("code", F.row_number().over(column.orderBy("category")) - 1)
-        return cls(tuple(columns), limit - 1, counts, kept)
-
-    def dictionary(self) -> DataFrame:
-        """One row per code in use. The pool has a null category and says how many values it holds."""
-        kept = self.kept.withColumn("value_count", F.lit(1).cast("bigint"))
-        pools = (
-            self.counts.selectExpr("column_name", "row_count", "1L AS value_count")
-            .union(kept.selectExpr("column_name", "-row_count", "-value_count"))
-            .groupBy("column_name")
-            .agg(F.sum("row_count").alias("row_count"), F.sum("value_count").alias("value_count"))
-            .where("value_count > 0")
-            .withColumn("code", F.lit(self.pooled_code))
-        )
-        return kept.unionByName(pools, allowMissingColumns=True).select(
-            "column_name", "code", "category", "row_count", "value_count"
-        )
+        counts = category_counts(frame, columns).where("category IS NOT NULL")
+        return cls(tuple(columns), limit - 1, materialize(capped_dictionary(counts, limit - 1)))
 
     def transform(self, frame: DataFrame, key: str) -> DataFrame:
         """Replace each column by its code, marked as an unordered category. Null stays null."""
@@ -106,7 +82,32 @@ class CategoryIndexer:
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return Lookup(self.kept.selectExpr("column_name", "category", "code AS value"))
+        kept = self.dictionary.where("category IS NOT NULL")
+        return Lookup(kept.selectExpr("column_name", "category", "code AS value"))
+
+
+def capped_dictionary(counts: DataFrame, keep: int) -> DataFrame:
+    """Code the ``keep`` most frequent values of each column; the pool is the column's total less those."""
+    values = counts.withColumn("value_count", F.lit(1).cast("bigint"))
+    column = Window.partitionBy("column_name")
+    # Spark applies this rank filter inside every task before the shuffle, so a column's task receives
+    # each task's leaders and not the whole vocabulary.
+    kept = (
+        values.withColumn("code", F.row_number().over(column.orderBy(F.desc("row_count"), "category")))
+        .where(F.col("code") <= keep)
+        .withColumn("code", F.row_number().over(column.orderBy("category")) - 1)
+    )
+    pools = (
+        values.drop("category")
+        .union(kept.selectExpr("column_name", "-row_count", "-value_count"))
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("value_count").alias("value_count"))
+        .where("value_count > 0")
+        .withColumn("code", F.lit(keep))
+    )
+    return kept.unionByName(pools, allowMissingColumns=True).select(
+        "column_name", "code", "category", "row_count", "value_count"
+    )
 
 
 def categorical_columns(frame: DataFrame) -> list[str]:

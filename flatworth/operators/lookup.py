@@ -42,7 +42,7 @@ class Lookup:
         self._spark = entries.sparkSession
         self._scoped = "scope" in entries.columns
         term = _search_term("category", "scope" if self._scoped else None)
-        self._entries = entries.selectExpr("column_name", "category", f"{term} AS term", "value")
+        self._entries = entries.selectExpr("column_name", f"{term} AS term", "value")
 
     def attach(self, rows: DataFrame, outputs: Mapping[str, str], key: str, scope: str | None = None) -> DataFrame:
         """Add ``outputs[column]``, the value for the row's text in that column, or null if there is none.
@@ -76,8 +76,8 @@ class Lookup:
     @cached_property
     def _running_bytes(self) -> dict[str, int]:
         """For each column with entries, their size together with those of all smaller columns."""
-        size = F.sum(F.octet_length("category") + ENTRY_OVERHEAD_BYTES)
-        sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(size).collect())
+        total = F.expr(f"sum(octet_length(string(term)) + {ENTRY_OVERHEAD_BYTES})")
+        sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(total).collect())
         return dict(zip((name for _, name in sizes), accumulate(size for size, _ in sizes), strict=True))
 
     def _exceeds(self, name: str, limit: str) -> bool:
@@ -114,11 +114,10 @@ def _search_term(column: str, scope: str | None) -> str:
 
 
 def _bucketed(entries: pa.Table) -> pa.MapArray:
-    """Spread entries by hash over as many maps, since Spark searches a map key by key."""
-    count = entries.num_rows
-    bucket = entries["hash"].to_numpy() % count
+    """Spread n entries by hash over n maps, since Spark searches a map key by key."""
+    bucket = entries["hash"].to_numpy() % len(entries)
     ordered = entries.take(np.argsort(bucket))
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=count))])
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=len(entries)))])
     return pa.MapArray.from_arrays(offsets, ordered["term"].combine_chunks(), ordered["value"].combine_chunks())
 
 

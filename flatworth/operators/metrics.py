@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from flatworth.functions.numeric import finite, finite_sql
 from flatworth.functions.sqltext import quoted
 
+# Dividing by a power of two loses no digit, and keeps a sum of wild but finite predictions finite.
+_HEADROOM = 2.0**64
+
 
 def error_measures(actual: str, predicted: str) -> dict[str, Column]:
     """Named aggregates over the rows where both columns are finite; the errors are null without any.
@@ -62,7 +65,7 @@ def average_over_folds(frame: DataFrame, key: str, prediction: Column, fold: str
 
     Each fold is averaged first, so a prediction that was logged twice has no extra weight.
     """
-    folds = frame.groupBy(key, fold).agg(F.avg(finite(prediction)).alias("fold_mean"))
+    folds = frame.groupBy(key, fold).agg(F.avg(finite(prediction) / _HEADROOM).alias("fold_mean"))
     return folds.groupBy(key).agg(
-        F.count("fold_mean").cast("int").alias("fold_count"), F.avg("fold_mean").alias("mean")
+        F.count("fold_mean").cast("int").alias("fold_count"), (F.avg("fold_mean") * _HEADROOM).alias("mean")
     )

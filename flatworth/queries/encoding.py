@@ -80,4 +80,4 @@ def address_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree model's dictionary of each text column: its 254 most frequent values and a pool for the rest."""
     train = read(spark, data_dir, TRAIN)
-    return CategoryIndexer.fit(train, text_columns(train)).dictionary()
+    return CategoryIndexer.fit(train, text_columns(train)).dictionary

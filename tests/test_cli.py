@@ -92,6 +92,14 @@ def test_streams_drain_their_inbox(spark, small_dir, tmp_path, command, table, n
     assert spark.read.parquet(f"{tmp_path}/{result}").count() > 0
 
 
+def test_csv_files_stream_into_sales_that_a_second_stream_prices(spark, files, small_dir, tmp_path):
+    header = min(files["train"].iterdir()).read_text(encoding="utf-8").partition("\n")[0]
+    run("stream-csv", inbox=files["train"], header=header, output=tmp_path / "loaded")
+    run("train", train=location(small_dir, TRAIN), output=tmp_path, rounds=1)
+    run("stream-prices", model=tmp_path / "model", inbox=tmp_path / "loaded/sales/batch=0", output=tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/table").count() == spark.read.parquet(f"{tmp_path}/loaded/sales").count() > 0
+
+
 def test_a_query_is_stored_by_name(spark, small_dir, tmp_path):
     run("query", name="preview", data_dir=small_dir, output=tmp_path)
     assert len(pd.read_parquet(tmp_path / "preview")) == 5

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatworth.operators.category_encoding import CategoryIndexer, LabelEncoder, categorical_columns
+from flatworth.operators.categories import category_counts
+from flatworth.operators.category_encoding import CategoryIndexer, LabelEncoder, capped_dictionary, categorical_columns
 from flatworth.operators.encoder_store import EncoderStore
 from flatworth.operators.lookup import BROADCAST_BYTES, ENTRY_OVERHEAD_BYTES, INLINE_BYTES, Lookup
 from flatworth.operators.target_encoding import TargetEncoder
@@ -103,13 +104,14 @@ def test_labels_are_ranked_by_code_point_over_both_tables(spark, join_operator):
 
 def test_rare_and_unseen_categories_are_pooled(spark):
     indexer = CategoryIndexer.fit(keys(spark, "z", "z", "c", "b", "d", None), ["k"], limit=3)
-    assert_same_rows(indexer.dictionary(), [("k", 0, "b", 1, 1), ("k", 1, "z", 2, 1), ("k", 2, None, 2, 2)])
+    assert_same_rows(indexer.dictionary, [("k", 0, "b", 1, 1), ("k", 1, "z", 2, 1), ("k", 2, None, 2, 2)])
     coded = indexer.transform(keys(spark, "z", "b", "c", "new", None), "id")
     assert (values(coded, "k"), categorical_columns(coded)) == ([1, 0, 2, 2, None], ["k"])
 
 
-def test_frequent_values_are_picked_before_the_shuffle(spark):
-    plan = final_plan(CategoryIndexer.fit(spark.range(1000).selectExpr("string(id) AS k"), ["k"]).kept)
+def test_frequent_values_are_picked_in_one_scan_and_before_the_shuffle(spark, small_dir):
+    plan = final_plan(capped_dictionary(category_counts(read(spark, small_dir, TRAIN), ["town", "address"]), 254))
+    assert plan.count("FileScan") == 1
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
