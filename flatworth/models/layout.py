@@ -51,6 +51,11 @@ class FeatureLayout:
         vector = array_to_vector(F.expr(f"array({filled})")).alias(FEATURES, metadata=metadata)
         return packed.select(F.expr(f"* EXCEPT ({_PACKED})"), vector)
 
+    @property
+    def most_slots(self) -> int:
+        """The largest number of slots of any feature, for which the learner needs as many bins."""
+        return max(map(len, self.categories.values()), default=0) + 1
+
     def report(self) -> dict[str, str]:
         """How many features of each kind there are, and how they are treated."""
         return {
@@ -96,7 +101,9 @@ class TrainingSet:
         Gap handling is learnt from the rows that meet ``learn_from``, and ``size`` is their number.
         """
         kept = map(quoted, dict.fromkeys([key, *carry, label]))
-        packed = materialize(frame.selectExpr(*kept, _pack(features)).repartition(key).sortWithinPartitions(key))
+        # With the label in it, the order also spreads rows whose key is missing or repeated.
+        order = [quoted(key), quoted(label)]
+        packed = materialize(frame.selectExpr(*kept, _pack(features)).repartition(*order).sortWithinPartitions(*order))
         layout, size = _fit_layout(packed.where(learn_from), features, categorical_columns(frame))
         return cls(materialize(layout.unpack(packed)), layout, label, key, size)
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flatworth.session import run_folder
 from flatworth.sources import storage
 
 
@@ -24,6 +25,11 @@ def write_table(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Store a wide table in the shared folder. Unlike with a checkpoint, later passes read only their columns."""
+    return write_table(frame, run_folder(frame.sparkSession, purpose))
+
+
 def write_table_once(frame: DataFrame, folder: str) -> None:
     """Write a Parquet table unless a finished one is there; a half-written one is redone."""
     if not storage.is_complete(frame.sparkSession, folder):

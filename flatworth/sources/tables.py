@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.operators.ranking import ensure_row_id, number_rows
-from flatworth.session import run_folder, tune
+from flatworth.session import tune
 from flatworth.sources import sinks, storage
 from flatworth.sources.csv import CsvLayout, read_lines
 
@@ -33,13 +33,13 @@ def load_table(
 
     CSV columns get lower-case names and inferred types, except those in ``csv_types``. CSV rows are
     numbered in reading order if they have no ``key`` column, and broken lines are left out. They are
-    parsed once into Parquet in the shared folder, so that each later pass reads only its own columns.
+    parsed only once, into the shared folder.
     """
     if not holds_csv(spark, location):
         return read_table(spark, location)
     lines = read_lines(tune(spark), location).withColumnRenamed("line_id", "_order")
     parsed = CsvLayout.of_files(spark, location).table(lines, csv_types, keep=["_order"])
-    return sinks.write_table(ensure_row_id(parsed, ["_order"], key).drop("_order"), run_folder(spark, "parsed-csv"))
+    return sinks.stage_table(ensure_row_id(parsed, ["_order"], key).drop("_order"), "parsed-csv")
 
 
 def load_lines(spark: SparkSession, location: str) -> DataFrame:
