@@ -50,8 +50,14 @@ MARKET_CATEGORIES = ("town", "flat_model", "planning_area", "mrt_name")
 
 
 def load_resales(spark: SparkSession, location: str) -> DataFrame:
-    """Read resales from a catalog table, Parquet or CSV files with a header, with lower-case names."""
-    sales = load_table(spark, location, KEY, CSV_TYPES)
+    """Read resales from a catalog table, Parquet or CSV files with a header, with lower-case names.
+
+    In CSV, the columns of the sale schema are text or numbers as they are there, so that one stray word
+    cannot give train and test different types. Only other columns are inferred.
+    """
+    fields = map(str.split, SALE_SCHEMA.split(","))
+    known = {name: "string" if kind == "string" else "double" for name, kind in fields}
+    sales = load_table(spark, location, KEY, known | CSV_TYPES)
     return sales.toDF(*(name.lower() for name in sales.columns))
 
 

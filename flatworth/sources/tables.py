@@ -29,14 +29,17 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
 def load_table(
     spark: SparkSession, location: str, key: str = "id", csv_types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read a table or CSV files with a header.
+    """Read a table or CSV files with a header. Rows without a ``key`` column are numbered in reading order.
 
-    CSV columns get lower-case names and inferred types, except those in ``csv_types``. CSV rows are
-    numbered in reading order if they have no ``key`` column, and broken lines are left out. They are
-    parsed only once, into the shared folder.
+    CSV columns get lower-case names and inferred types, except those in ``csv_types``. Broken lines are
+    left out, and the rest is parsed only once, into the shared folder.
     """
     if not holds_csv(spark, location):
-        return read_table(spark, location)
+        table = read_table(spark, location)
+        if key in map(str.lower, table.columns):
+            return table
+        placed = table.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS _order")
+        return number_rows(placed, ["_order"], key).drop("_order")
     lines = read_lines(tune(spark), location).withColumnRenamed("line_id", "_order")
     parsed = CsvLayout.of_files(spark, location).table(lines, csv_types, keep=["_order"])
     return sinks.stage_table(ensure_row_id(parsed, ["_order"], key).drop("_order"), "parsed-csv")

@@ -131,11 +131,16 @@ def test_files_without_ids_are_numbered_in_reading_order(spark, tmp_path, config
     assert values(load_lines(spark, str(tmp_path)), "line_id", "line_id") == list(range(905))
 
 
-def test_ids_in_a_file_are_kept(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text("id,postal,Latitude\n70,050004,1.3\n30,NIL,\n")
+def test_a_file_of_sales_keeps_its_ids_and_the_known_types(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("id,postal,Latitude\n70,050004,1.3\n30,NIL,north\n")
     assert_same_rows(load_resales(spark, f"{tmp_path}/sales.csv"), [(70, "050004", 1.3), (30, "NIL", None)])
 
 
+def test_a_parquet_table_without_ids_is_numbered_in_stored_order(spark, tmp_path):
+    spark.range(0, 300, 1, 3).selectExpr("id * 2 AS n").write.parquet(f"{tmp_path}/table")
+    assert values(load_table(spark, f"{tmp_path}/table"), "n") == list(range(0, 600, 2))
+
+
 def test_a_catalog_table_is_found_by_name(spark):
     spark.range(3).toDF("ID").createOrReplaceTempView("three_sales")
     assert values(load_resales(spark, "three_sales"), "id") == [0, 1, 2]
