@@ -35,6 +35,15 @@ def text_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return _columns_of(frame, (StringType,), exclude)
 
 
+def unused_name(frame: DataFrame, hint: str) -> str:
+    """A name for a working column that no column of ``frame`` has, in any case of letters."""
+    taken = {name.lower() for name in frame.columns}
+    name = f"_{hint}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def select_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their literal names."""
     return frame.selectExpr(*map(quoted, names))

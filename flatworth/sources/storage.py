@@ -48,30 +48,51 @@ def set_aside(spark: SparkSession, path: str) -> None:
         raise OSError(f"Could not move the older output at {path} to {archive}.")
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document in place of any older one. It gets its name only once it is whole."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system named, so that it means the same on every machine."""
+    return _resolve(spark, path)[1].toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
+    """Write one small file, which gets its name only once it is whole.
+
+    An older file is set aside, or with ``replace=False`` raises ``FileExistsError``.
+    """
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
-    set_aside(spark, path)
+    if replace:
+        set_aside(spark, path)
+    elif file_system.exists(location):
+        raise FileExistsError(path)
     if not file_system.rename(draft, location):
         raise OSError(f"Could not write {path}.")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any, replace: bool = True) -> None:
+    """Write one small JSON document, as ``write_bytes`` does."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode(), replace)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

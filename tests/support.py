@@ -2,7 +2,6 @@
 
 import csv
 import math
-import os
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -27,9 +26,8 @@ AS_IF_LARGE = {
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = f"{data_dir}/{table}.parquet"
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
