@@ -42,8 +42,8 @@ class FeatureSpace:
 
         buckets = (words.hashes % self.word_buckets).astype(np.int64) + self.size - self.word_buckets
         terms, counts = np.unique(origin[words.rows] + buckets, return_counts=True)
-        # Square roots of the words' shares give every text's word vector the length 1.
-        weights = np.sqrt(counts / words.counts[terms // self.size])
+        # As shares, all the words together weigh as much as one statistic, so a few labels cannot be learnt by heart.
+        weights = counts / words.counts[terms // self.size]
 
         cells = np.concatenate([lower, lower + 1, fields, terms])
         values = np.concatenate([1 - upper_share, upper_share, np.ones(len(fields)), weights])

@@ -37,12 +37,12 @@ _TICKETS = 1 << 52
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. Of more than ``max_rows`` labels a repeatable random sample of about that size is used."""
+    """How the model is fitted. Of more than ``max_rows`` labels, a repeatable sample of about that many is used."""
 
     space: FeatureSpace = FeatureSpace()
     rank: int = 4
     iterations: int = 40
-    step_size: float = 0.03
+    step_size: float = 0.1
     weight_decay: float = 0.002
     max_rows: int = 100_000
     tasks: int = 8
@@ -140,7 +140,7 @@ def _examples(documents: DataFrame, labels: DataFrame, metadata: Mapping[str, Co
     schema = StructType().add("features", VectorUDT()).add("label", DoubleType()).add("ticket", LongType())
     inputs = text_bytes(), _hashed(metadata), F.col(name)["label"], F.xxhash64(F.col(name)["ticket"], "text")
     vectors = computed_rows(labelled, partial(_vectors, training.space), schema, *inputs).dropDuplicates(["ticket"])
-    return materialize(vectors.repartition(training.tasks, "ticket").sortWithinPartitions("ticket").coalesce(training.tasks))
+    return materialize(vectors.repartition(training.tasks, "ticket").sortWithinPartitions("ticket"))
 
 
 def _encoded(space: FeatureSpace, texts: pa.Array, metadata: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
