@@ -95,7 +95,8 @@ def _search(documents: DataFrame, part: DataFrame, earlier: str | None = None) -
     schema = f"n_words bigint, n_hit bigint, passages {_PASSAGES}, item_ids {ids}"
     known = F.col(earlier) if earlier else F.lit(None).cast(f"struct<passages: {_PASSAGES}, item_ids: {ids}>")
     found = with_computed(documents, partial(_hits, shared), schema, text_bytes(), known["passages"])
-    return found.withColumn("item_ids", F.sort_array(F.array_union("item_ids", F.coalesce(known["item_ids"], F.array()))))
+    items = F.array_union("item_ids", F.coalesce(known["item_ids"], F.array()))
+    return found.withColumn("item_ids", F.sort_array(items))
 
 
 def _windows(width: int, texts: pa.Array, item_ids: pa.Array) -> dict:

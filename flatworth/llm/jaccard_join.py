@@ -200,7 +200,8 @@ class JaccardJoin:
             F.min(F.struct("position", "node", "size", "reach")).alias("hub"),
         )
         listed = SideTable.store(lists.where("holders > 1"), "ngram", may_broadcast=False)
-        entries = listed.attach(prefixes, "list", how="inner").where("reach >= list.least_size AND size <= list.most_reach")
+        shared = listed.attach(prefixes, "list", how="inner")
+        entries = shared.where("reach >= list.least_size AND size <= list.most_reach")
         return stage_table(entries.select("ngram", "node", "size", "reach", "list.holders", "list.hub"), "entries")
 
     def _pairs_with_hubs(self) -> DataFrame:
@@ -277,7 +278,8 @@ class JaccardJoin:
         )
         several = SideTable.store(groups.where("documents > 1"), "root", may_broadcast=False)
         grouped = several.attach(texts, "group", how="inner")
-        return stage_table(grouped.selectExpr("digest", "group.leader.first_id", "digest = group.leader.digest AS leads"), "groups")
+        members = grouped.selectExpr("digest", "group.leader.first_id", "digest = group.leader.digest AS leads")
+        return stage_table(members, "groups")
 
     def _groups(self, may_broadcast: bool) -> SideTable:
         """By ``digest``, for groups of several documents: their ``first_id``, and whether this text ``leads``."""

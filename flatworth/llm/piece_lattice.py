@@ -108,7 +108,8 @@ class PieceVocabulary:
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes that each list of ids stands for. Control pieces stand for none."""
         flat = ids.flatten().fill_null(self._unknown).to_numpy()
-        data, offsets = _buffers(self.surfaces.take(np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self._unknown)))
+        known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self._unknown)
+        data, offsets = _buffers(self.surfaces.take(known))
         row_offsets = offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
         return [data[start:end].tobytes().removeprefix(self._prefix) for start, end in pairwise(row_offsets.tolist())]
 

@@ -96,7 +96,8 @@ def _lines_to_remove(documents: DataFrame, rules: QualityRules, host: str) -> Si
 
 def _frequent_lines(texts: DataFrame, rules: QualityRules) -> SideTable:
     """The lines above both limits, by ``host`` and ``hash``."""
-    counts = texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").count()
+    distinct_lines = texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    counts = distinct_lines.groupBy("host", "hash").count()
     many = F.col("count") > rules.max_line_documents
     hosts = SideTable.store(texts.groupBy("host").count().where(many), "host")
     common = hosts.attach(counts.where(many), "of_host", how="inner")

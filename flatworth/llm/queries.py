@@ -23,7 +23,12 @@ from flatworth.session import run_folder, small_table
 
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -51,7 +51,7 @@ class BytePairTokenizer:
 
 
 def count_tokens(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """Add ``tokenizer``, its version, ``n_tokens`` and the text's UTF-8 length ``n_bytes``. A null text has 0 of both."""
+    """Add ``tokenizer``, its version, ``n_tokens`` and the UTF-8 length ``n_bytes``. A null text has 0 of both."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     counted = with_computed(documents, partial(_counts, shared), "n_tokens bigint, n_bytes bigint", text_bytes())
     return counted.withColumn("tokenizer", F.lit(tokenizer.version))

@@ -72,7 +72,8 @@ class WebArchive:
         written = stage_table(streamed_rows(planned, partial(_write, archive._records, settings), _WRITTEN), "captures")
 
         responses = written.where("shared_payload IS NOT NULL AND NOT is_revisit").groupBy("shared_payload")
-        originals = SideTable.store(responses.agg(F.expr("min(struct(url, record)).record AS record")), "shared_payload")
+        referred_to = responses.agg(F.expr("min(struct(url, record)).record AS record"))
+        originals = SideTable.store(referred_to, "shared_payload")
         entry = F.expr("to_json(struct(page_id, url, record, if(is_revisit, response.record, NULL) AS original))")
         lines = originals.attach(written, "response").select(url_key(F.col("url")).alias("key"), entry.alias("entry"))
         archive._index.write(stage_table(lines, "index-lines"), settings.block_lines)

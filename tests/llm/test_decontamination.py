@@ -16,7 +16,7 @@ WORD = st.sampled_from(["a", "b", "ab"])
 
 
 def index_of(phrases):
-    return PhraseIndex(pa.array([" ".join(p).encode() for p in phrases], pa.binary()), np.array(list(map(len, phrases))))
+    return PhraseIndex(pa.array([" ".join(words).encode() for words in phrases]), np.array(list(map(len, phrases))))
 
 
 @given(st.lists(st.lists(WORD, max_size=400), min_size=1, max_size=4), st.data())
@@ -41,7 +41,7 @@ def test_the_search_skips_most_of_an_unrelated_text(monkeypatch):
     index = index_of([prose(seed, 13).split() for seed in range(1, 500)])
     words, hashed = Words([prose(0, 20_000).encode()], AS_WRITTEN), []
     original = words.window_hashes
-    monkeypatch.setattr(words, "window_hashes", lambda first, width: hashed.append(len(first)) or original(first, width))
+    monkeypatch.setattr(words, "window_hashes", lambda first, n: hashed.append(len(first)) or original(first, n))
     assert len(index.search(words)[0]) == 0
     assert sum(hashed) < 20_000 / 8
 

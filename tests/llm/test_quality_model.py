@@ -36,14 +36,15 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     assert all(row.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) for i, row in rows.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows.values())
     for quality in (0, 1):
-        hits = [rows[i].predicted == quality for i, row in labels.items() if row.quality == quality and rows[i].held_out]
-        assert np.mean(hits) >= 0.9
+        tested = [i for i, row in labels.items() if row.quality == quality and rows[i].held_out]
+        assert np.mean([rows[i].predicted == quality for i in tested]) >= 0.9
 
 
 def test_an_interaction_of_words_and_metadata_is_learnt(spark):
     rng = random.Random(2)
     cases = [(rng.choice(["left", "right"]), rng.choice(["a", "b"])) for _ in range(400)]
-    table = documents(spark, [f"{word} " * 9 + prose(i, 1) for i, (word, _) in enumerate(cases)], sources=[s for _, s in cases])
+    texts = [f"{word} " * 9 + prose(i, 1) for i, (word, _) in enumerate(cases)]
+    table = documents(spark, texts, sources=[source for _, source in cases])
     truth = [int((word == "left") != (source == "a")) for word, source in cases]
     metadata = {"source": F.col("source")}
     training = Training(FeatureSpace(word_buckets=256), iterations=60, step_size=0.1, tasks=2)

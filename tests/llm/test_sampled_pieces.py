@@ -96,7 +96,8 @@ def test_the_documents_decode_with_the_library_and_need_no_shuffle(spark, small_
 def test_odd_rows_make_the_round_trip(spark, sampler):
     rows = sampler.decode(sampler.encode(with_clashes(odd_documents(spark)))).drop("token_ids").collect()
     assert len(rows) == 14
-    assert all(row.lossless and row.decoded == (row.text or "") and bool(row.n_tokens) == bool(row.text) for row in rows)
+    assert all(row.lossless and row.decoded == (row.text or "") for row in rows)
+    assert all(bool(row.n_tokens) == bool(row.text) for row in rows)
     assert_extras_survive(rows)
 
 

@@ -83,14 +83,16 @@ def test_spans_match_a_count_by_hand(spark, medium_dir):
     for text in texts.values():
         pairs = set()
         for _, start, end in found[text]:
-            near = [m for m in terms[text] if m.end() <= start][-25:] + [m for m in terms[text] if m.start() >= end][:25]
+            near = [m for m in terms[text] if m.end() <= start][-25:]
+            near += [m for m in terms[text] if m.start() >= end][:25]
             pairs |= {(text[start:end], *words_of(m[0])) for m in near}
         together.update(pairs)
         of_entity.update({text[start:end] for _, start, end in found[text]})
+    information = {entity: math.log(len(texts) / n) for entity, n in of_entity.items()}
     risky = {
         term
         for (entity, term), n in together.items()
-        if math.log(n / of_term[term] * len(texts) / of_entity[entity]) >= 0.9 * math.log(len(texts) / of_entity[entity])
+        if math.log(n * len(texts) / of_term[term] / of_entity[entity]) >= 0.9 * information[entity]
     }
 
     table = queries.read(spark, medium_dir, "documents")

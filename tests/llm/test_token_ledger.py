@@ -42,8 +42,8 @@ def test_counts_match_another_implementation_of_the_vocabulary(spark, small_dir,
     assert [row.n_tokens for row in rows] == [len(other.encode(row.text or "")) for row in rows]
     assert_extras_survive(rows)
     ledger.commit("all", counted)
-    expected = recount((None, r.source, r.lang, tokenizer.version, r.n_tokens, len((r.text or "").encode())) for r in rows)
-    assert_same_rows(ledger.totals(), expected)
+    counts = ((None, r.source, r.lang, tokenizer.version, r.n_tokens, len((r.text or "").encode())) for r in rows)
+    assert_same_rows(ledger.totals(), recount(counts))
 
 
 def test_unbroken_runs_of_any_length_are_counted(tokenizer):
@@ -81,7 +81,8 @@ def test_a_batch_counts_once_however_often_it_fails_or_is_replayed(spark, ledger
         ledger.commit("revision", revision)
     assert_same_rows(ledger.totals(), [("a", "en", "v", 3, 25, 2)])
 
-    assert [ledger.commit(*batch) for batch in [("revision", revision), ("first", first)] * 2] == [True, False, False, False]
+    applied = [ledger.commit(*batch) for batch in [("revision", revision), ("first", first)] * 2]
+    assert applied == [True, False, False, False]
     assert_same_rows(ledger.totals(), [("a", "en", "v", 1, 5, 0), ("b", "en", "v", 1, 3, 1)])
 
 

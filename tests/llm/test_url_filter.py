@@ -43,7 +43,8 @@ def test_verdicts_match_trying_every_rule(spark):
     rules = {place(): rng.choice(["allow", "block"]) for _ in range(300)}
     places = [place() for _ in range(3000)]
     table = pages(spark, [f"https://{host.upper()}{path}?q=/x" for host, path in places])
-    result = judge_urls(table, small_table(spark, [(*key, verdict) for key, verdict in rules.items()], RULE), "unlisted")
+    listed = small_table(spark, [(*key, verdict) for key, verdict in rules.items()], RULE)
+    result = judge_urls(table, listed, default="unlisted")
     assert not any(node in final_plan(result) for node in ("Join", "Exchange"))
     for page_id, row in by_id(result, "page_id").items():
         host, path = places[page_id]
@@ -54,7 +55,8 @@ def test_verdicts_match_trying_every_rule(spark):
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("NET", "/", "block"), ("net", "/", "allow"), ("ok.net", None, "allow"), (None, "/", "block"), ("x", "/", None)]
+    rules = [("NET", "/", "block"), ("net", "/", "allow"), ("ok.net", None, "allow")]
+    rules += [(None, "/", "block"), ("x", "/", None)]
     wanted = {
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
