@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from flatworth.models.settings import CATEGORICAL, DEFAULT, LIGHT, TUNED, Budget
+from flatworth.operators.splits import FOLDS
 from flatworth.operators.target_encoding import TargetEncoder
-from flatworth.plans import cross_validation_jobs, exploration, holdout_jobs, outputs, pricing
+from flatworth.plans import cross_validation_jobs, exploration, holdout_jobs, parameter_search, pricing
 from flatworth.plans import feed as feed_jobs
-from flatworth.plans.resales import PRICE, SALE_SCHEMA, load_resales
+from flatworth.plans.resales import PRICE, SALE_SCHEMA, load_train
 from flatworth.queries import catalogue
 from flatworth.session import build_session
 from flatworth.sources import sinks
@@ -24,62 +25,94 @@ _OPTIONS = {
     "train": {"required": True, "help": "the priced sales"},
     "test": {"required": True, "help": "the sales to be priced"},
     "feed": {"required": True, "help": "the table of new and corrected sales"},
-    "model": {"required": True, "help": "the model folder that the train command wrote"},
+    "model": {"required": True, "help": "the model folder that a training command wrote"},
     "inbox": {"required": True, "help": "the folder in which files arrive"},
     "header": {"required": True, "help": "the header line of the CSV files"},
     "output": {"required": True, "help": "the folder for results, reports and restart state"},
+    "folds": {"type": int, "default": FOLDS, "help": "the number of folds for validation or for encodings"},
+    "depths": {"type": int, "nargs": "+", "default": [6, 10], "help": "the tree depths to try"},
+    "column_samples": {"type": float, "nargs": "+", "default": [0.5, 0.8], "help": "the shares of columns to try"},
     "stop_after": {"type": int, "help": "fit at most this many folds now"},
     "keep_running": {"action": "store_true", "help": "wait for more files instead of stopping when idle"},
     "name": {"required": True, "help": "the query to run"},
     "data_dir": {"required": True, "help": "the folder of Parquet tables"},
 }
 
+# The options that together make up a command's ``budget``, each replacing the preset's value.
+_BUDGET_OPTIONS = {
+    "rounds": {"type": int, "help": "boost at most this often"},
+    "learning_rate": {"type": float, "help": "the step size"},
+    "patience": {"type": int, "help": "stop after this many steps without gain"},
+    "partitions": {"type": int, "help": "the tasks of a fit; allow one per million rows"},
+    "seed": {"type": int, "help": "the seed of splits, folds and sampling"},
+}
+
 
 def explore(spark: SparkSession, train: str, output: str) -> None:
     """Write profiling reports and the cleaned table."""
     sinks.write_table(exploration.run_exploration(spark, train, output).table, f"{output}/cleaned")
 
 
-def holdout(spark: SparkSession, train: str, test: str, output: str, budget: Budget) -> None:
-    """Clean, featurize and encode, then score boosted trees on a holdout."""
-    holdout_jobs.run_holdout(spark, train, test, output, DEFAULT.within(budget))
+def holdout(spark: SparkSession, train: str, test: str, output: str, folds: int, budget: Budget) -> None:
+    """Clean, featurize and encode, score boosted trees on a holdout, and store them with their recipe."""
+    run = holdout_jobs.run_holdout(spark, train, test, output, DEFAULT.within(budget), folds=folds)
+    run.pricer.save(spark, f"{output}/model")
 
 
-def leak_free_holdout(spark: SparkSession, train: str, output: str, budget: Budget) -> None:
+def leak_free_holdout(spark: SparkSession, train: str, output: str, folds: int, budget: Budget) -> None:
     """Score boosted trees on a holdout that no fitted statistic has seen."""
-    holdout_jobs.run_leak_free_holdout(spark, train, output, DEFAULT.within(budget))
+    holdout_jobs.run_leak_free_holdout(spark, train, output, DEFAULT.within(budget), folds=folds)
 
 
 def categorical_holdout(spark: SparkSession, train: str, test: str, output: str, budget: Budget) -> None:
-    """Score trees with categorical splits on a holdout."""
-    holdout_jobs.run_categorical_holdout(spark, train, test, output, CATEGORICAL.within(budget))
+    """Score trees with categorical splits on a holdout, and store them with their dictionaries."""
+    run = holdout_jobs.run_categorical_holdout(spark, train, test, output, CATEGORICAL.within(budget))
+    run.pricer.save(spark, f"{output}/model")
 
 
 def compare(spark: SparkSession, train: str, output: str, budget: Budget) -> None:
     """Score the default and the light preset on the same holdout."""
     candidates = {"default": DEFAULT.within(budget), "light": LIGHT.within(budget)}
-    holdout_jobs.run_model_comparison(spark, train, output, candidates)
+    holdout_jobs.run_model_comparison(spark, train, output, candidates, seed=candidates["default"].seed)
 
 
-def tuned_submission(spark: SparkSession, train: str, test: str, output: str, budget: Budget) -> None:
-    """Fit deep trees with early stopping and write the test prices."""
-    holdout_jobs.run_tuned_submission(spark, train, test, output, TUNED.within(budget))
+def tuned_submission(spark: SparkSession, train: str, test: str, output: str, folds: int, budget: Budget) -> None:
+    """Fit deep trees with early stopping, write the test prices, and store the trees with their recipe."""
+    run = holdout_jobs.run_tuned_submission(spark, train, test, output, TUNED.within(budget), folds=folds)
+    run.pricer.save(spark, f"{output}/model")
 
 
-def cross_validate(spark: SparkSession, train: str, test: str, output: str, budget: Budget) -> None:
+def cross_validate(spark: SparkSession, train: str, test: str, output: str, folds: int, budget: Budget) -> None:
     """Write out-of-fold prices and fold-averaged test prices."""
-    cross_validation_jobs.run_cross_validation(spark, train, test, output, CATEGORICAL.within(budget))
+    cross_validation_jobs.run_cross_validation(spark, train, test, output, CATEGORICAL.within(budget), folds)
 
 
-def csv_submission(spark: SparkSession, train: str, test: str, output: str, budget: Budget) -> None:
-    """Cross-validate from untrusted CSV files, quarantining what cannot be used."""
-    cross_validation_jobs.run_csv_submission(spark, train, test, output, CATEGORICAL.within(budget))
+def csv_submission(spark: SparkSession, train: str, test: str, output: str, folds: int, budget: Budget) -> None:
+    """Cross-validate from untrusted CSV files, inferring types and quarantining what cannot be used."""
+    cross_validation_jobs.run_csv_submission(spark, train, test, output, CATEGORICAL.within(budget), folds)
 
 
-def resume(spark: SparkSession, train: str, output: str, stop_after: int | None, budget: Budget) -> None:
+def resume(spark: SparkSession, train: str, output: str, folds: int, stop_after: int | None, budget: Budget) -> None:
     """Cross-validate fold by fold, carrying on from what the output folder holds."""
     settings = cross_validation_jobs.RAW_PRICE.within(budget)
-    cross_validation_jobs.run_resumable_cross_validation(spark, train, output, settings, stop_after=stop_after)
+    cross_validation_jobs.run_resumable_cross_validation(spark, train, output, settings, folds, stop_after)
+
+
+def search(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    output: str,
+    depths: Sequence[int],
+    column_samples: Sequence[float],
+    folds: int,
+    budget: Budget,
+) -> None:
+    """Choose depth and column sampling by cross-validation, write the winner's test prices, and store it."""
+    base = DEFAULT.within(budget)
+    candidates = parameter_search.grid(base, max_depth=depths, column_sample=column_samples)
+    found = parameter_search.run_parameter_search(spark, train, test, output, candidates, folds, base.seed)
+    found.winner.save(spark, f"{output}/model")
 
 
 def train(spark: SparkSession, train: str, output: str, budget: Budget) -> None:
@@ -89,7 +122,7 @@ def train(spark: SparkSession, train: str, output: str, budget: Budget) -> None:
 
 def price(spark: SparkSession, model: str, test: str, output: str) -> None:
     """Write prices from a stored model."""
-    outputs.write_submission(pricing.Pricer.load(spark, model).price(load_resales(spark, test)), output)
+    pricing.run_pricing(spark, model, test, output)
 
 
 def check_feed(spark: SparkSession, feed: str, output: str) -> None:
@@ -101,7 +134,7 @@ def refresh_encoder(spark: SparkSession, train: str, feed: str, output: str) ->
     """Update the stored target encoder from the feed, fitting it first if there is none."""
     store = feed_jobs.market_encoder_store(spark, f"{output}/encoder")
     if store.latest_version() is None:
-        store.create(load_resales(spark, train))
+        store.create(load_train(spark, train, output))
     feed_jobs.refresh_encoder(store, read_table(spark, feed))
 
 
@@ -112,7 +145,8 @@ def stream_csv(spark: SparkSession, inbox: str, header: str, output: str, keep_r
 
 def stream_features(spark: SparkSession, train: str, inbox: str, output: str, keep_running: bool) -> None:
     """Featurize arriving Parquet files of sales, with state that is fitted at the first start."""
-    featurizer = serving.Featurizer.load_or_fit(spark, f"{output}/featurizer", lambda: load_resales(spark, train))
+    state = f"{output}/featurizer"
+    featurizer = serving.Featurizer.load_or_fit(spark, state, lambda: load_train(spark, train, output))
     _run(serving.encode_features(watch(spark, SALE_SCHEMA).parquet(inbox), featurizer, output), keep_running)
 
 
@@ -124,31 +158,35 @@ def stream_prices(spark: SparkSession, model: str, inbox: str, output: str, keep
 
 def stream_nulls(spark: SparkSession, inbox: str, output: str, keep_running: bool) -> None:
     """Profile the gaps in arriving Parquet files of the feed."""
-    _run(monitors.null_profile(watch(spark, monitors.FEED_SCHEMA).parquet(inbox), output), keep_running)
+    feed = watch(spark, monitors.FEED_SCHEMA, settings=monitors.SMALL_STATE).parquet(inbox)
+    _run(monitors.null_profile(feed, output), keep_running)
 
 
 def stream_towns(spark: SparkSession, train: str, inbox: str, output: str, keep_running: bool) -> None:
     """Follow monthly town prices in arriving Parquet files of the feed."""
-    encoder = TargetEncoder.fit(load_resales(spark, train), PRICE, ["town"])
-    _run(monitors.town_prices(watch(spark, monitors.FEED_SCHEMA).parquet(inbox), encoder, output), keep_running)
+    encoder = TargetEncoder.fit(load_train(spark, train, output), PRICE, ["town"])
+    feed = watch(spark, monitors.FEED_SCHEMA, settings=monitors.large_state(spark)).parquet(inbox)
+    _run(monitors.town_prices(feed, encoder, output), keep_running)
 
 
 def stream_errors(spark: SparkSession, inbox: str, output: str, keep_running: bool) -> None:
     """Follow each model's daily errors in arriving Parquet files of scored sales."""
-    _run(monitors.error_monitor(watch(spark, monitors.SCORED_SCHEMA).parquet(inbox), output), keep_running)
+    scored = watch(spark, monitors.SCORED_SCHEMA, settings=monitors.SMALL_STATE).parquet(inbox)
+    _run(monitors.error_monitor(scored, output), keep_running)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+def query(spark: SparkSession, name: str, data_dir: str, output: str, budget: Budget) -> None:
     """Store the result of one ready-made query and show its first rows."""
     queries = catalogue()
     if name not in queries:
         raise SystemExit(f"Unknown query {name!r}. Choose from: {', '.join(sorted(queries))}")
-    sinks.write_table(queries[name](spark, data_dir), f"{output}/{name}").show()
+    options = {"budget": budget} if "budget" in inspect.signature(queries[name]).parameters else {}
+    sinks.write_table(queries[name](spark, data_dir, **options), f"{output}/{name}").show()
 
 
 _COMMANDS: Sequence[Callable[..., None]] = (
     explore, holdout, leak_free_holdout, categorical_holdout, compare, tuned_submission, cross_validate,
-    csv_submission, resume, train, price, check_feed, refresh_encoder, stream_csv, stream_features,
+    csv_submission, resume, search, train, price, check_feed, refresh_encoder, stream_csv, stream_features,
     stream_prices, stream_nulls, stream_towns, stream_errors, query,
 )
 
@@ -158,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     if "rounds" in arguments:
-        arguments["budget"] = Budget(*(arguments.pop(name) for name in ("rounds", "learning_rate", "patience")))
+        arguments["budget"] = Budget(**{name: arguments.pop(name) for name in _BUDGET_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flatworth").setLevel(logging.INFO)
     command(build_session(f"flatworth {command.__name__}"), **arguments)
@@ -171,12 +209,8 @@ def _parser() -> argparse.ArgumentParser:
         sub = subparsers.add_parser(_dashed(command.__name__), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:
-            if name == "budget":
-                sub.add_argument("--rounds", type=int, help="boost at most this often, instead of the preset")
-                sub.add_argument("--learning-rate", type=float, help="step size, instead of the preset's")
-                sub.add_argument("--patience", type=int, help="stop after this many steps without gain")
-            else:
-                sub.add_argument(f"--{_dashed(name)}", **_OPTIONS[name])
+            for option, meaning in (_BUDGET_OPTIONS if name == "budget" else {name: _OPTIONS[name]}).items():
+                sub.add_argument(f"--{_dashed(option)}", **meaning)
     return parser
 
 

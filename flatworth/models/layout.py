@@ -1,138 +1,147 @@
 """Turning feature columns with gaps into the gap-free vectors that Spark's trees need."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.functions.numeric import finite, finite_sql
+from flatworth.functions.numeric import finite_sql
 from flatworth.functions.sqltext import literal, quoted
 from flatworth.operators.category_encoding import categorical_columns
-from flatworth.session import materialize
+from flatworth.operators.columns import melt
+from flatworth.session import materialize, run_concurrently
 
 FEATURES = "_features"
+PACKED = "_packed"
 
-# Spark orders a feature's categories by their mean label without any smoothing, so trees would learn the
-# few rows of a rare category by heart. Categories with fewer rows than this share one slot.
-MIN_CATEGORY_ROWS = 50
+_NULL_CODE = -1
 
-_PACKED = "_packed"
+
+def packed(features: Sequence[str]) -> Column:
+    """The features as one array with null for every gap, which is much cheaper to shuffle than as many columns."""
+    return F.expr(f"array({', '.join(finite_sql(quoted(name)) for name in features)})").alias(PACKED)
+
+
+class Slot(NamedTuple):
+    """One element of the vector: its name, its SQL over the packed features, and its number of categories."""
+
+    name: str
+    sql: str
+    categories: int = 0
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
     """The order of the features and what happens to their gaps.
 
-    A numeric gap gets the column's training mean from ``fills``. A categorical column has one slot for
-    each of its ``categories``, where -1 stands for null, and a last slot for all rare and unseen codes.
+    A numeric gap gets the column's training mean from ``fills``. The columns in ``flagged`` had gaps in training,
+    and get a second slot that tells a gap from every number. A column without any training value gets no slot.
+
+    A categorical column keeps every code that training saw, -1 standing for null. Its ``categories`` start with the
+    most frequent code, which also stands in for unseen ones.
     """
 
     names: Sequence[str]
     fills: Mapping[str, float]
+    flagged: Sequence[str]
     categories: Mapping[str, Sequence[int]]
 
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Add the feature vector to a table that has the feature columns."""
-        return self.unpack(frame.selectExpr("*", _pack(self.names)))
-
-    def unpack(self, packed: DataFrame) -> DataFrame:
-        """Replace packed features by the vector, whose metadata tells the trees names and categories."""
-        attributes: dict[str, list[dict]] = {}
-        for index, name in enumerate(self.names):
-            if codes := self.categories.get(name):
-                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": len(codes) + 1})
-            else:
-                attributes.setdefault("numeric", []).append({"idx": index, "name": name})
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.names)}}
-        filled = ", ".join(self._filled(name, f"{_PACKED}[{index}]") for index, name in enumerate(self.names))
-        vector = array_to_vector(F.expr(f"array({filled})")).alias(FEATURES, metadata=metadata)
-        return packed.select(F.expr(f"* EXCEPT ({_PACKED})"), vector)
+    @classmethod
+    def fit(cls, rows: DataFrame, names: Sequence[str], categorical: Collection[str] = ()) -> "FeatureLayout":
+        """Learn from rows that have the features ``names`` packed."""
+        cells = {name: f"{PACKED}[{index}]" for index, name in enumerate(names)}
+        coded = {name: cells.pop(name) for name in names if name in categorical}
+        totals = (f"array({', '.join(f'{total}({cell})' for cell in cells.values())})" for total in ("count", "sum"))
+        (size, counts, sums), categories = run_concurrently(
+            rows.sparkSession, rows.selectExpr("count(*)", *totals).first, lambda: _codes_by_frequency(rows, coded)
+        )
+        if not size or not names:
+            raise ValueError("There are no rows or no features to fit a model on.")
+        fills = {name: _stable(total / count) for name, count, total in zip(cells, counts, sums) if count}
+        return cls(list(names), fills, [name for name, count in zip(cells, counts) if 0 < count < size], categories)
 
     @property
-    def most_slots(self) -> int:
-        """The largest number of slots of any feature, for which the learner needs as many bins."""
-        return max(map(len, self.categories.values()), default=0) + 1
-
-    def report(self) -> dict[str, str]:
-        """How many features of each kind there are, and how they are treated."""
+    def slots(self) -> list[Slot]:
+        """The elements of the vector, of which Spark needs at least one."""
+        own = (self._slots_of(name, f"{PACKED}[{index}]") for index, name in enumerate(self.names))
+        return [slot for slots in own for slot in slots] or [Slot("constant", "0D")]
+
+    def vector(self, name: str = FEATURES) -> Column:
+        """The vector of a row with packed features. Its metadata tells the trees names and categories."""
+        slots, attributes = self.slots, {}
+        for index, slot in enumerate(slots):
+            kind, size = ("nominal", {"num_vals": slot.categories}) if slot.categories > 1 else ("numeric", {})
+            attributes.setdefault(kind, []).append({"idx": index, "name": slot.name, **size})
+        values = F.expr(f"array({', '.join(slot.sql for slot in slots)})")
+        return array_to_vector(values).alias(name, metadata={"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}})
+
+    def report(self) -> dict[str, object]:
+        """How the features are treated."""
         return {
-            "numeric": f"{len(self.fills)}, with gaps filled by the training mean",
-            "categorical": f"{len(self.categories)}, with categories of under {MIN_CATEGORY_ROWS} rows pooled",
+            "numeric": len(self.fills),
+            "with_gap_flag": len(self.flagged),
+            "categories": {name: len(codes) for name, codes in self.categories.items()},
+            "without_any_value": [name for name in self.names if name not in (*self.fills, *self.categories)],
         }
 
-    def _filled(self, name: str, value: str) -> str:
+    def _slots_of(self, name: str, cell: str) -> Iterator[Slot]:
         if name in self.fills:
-            return f"coalesce({finite_sql(value)}, {literal(self.fills[name])})"
-        own = {code: slot for slot, code in enumerate(self.categories[name])}
-        slots = ", ".join(f"{own.get(code, len(own))}D" for code in range(-1, max(own, default=-1) + 1))
-        return f"coalesce(get(array({slots}), coalesce(int({value}), -1) + 1), {len(own)})"
+            yield Slot(name, f"coalesce({cell}, {literal(self.fills[name])})")
+        if name in self.flagged:
+            yield Slot(f"{name}_is_gap", f"double({cell} IS NULL)", 2)
+        if name in self.categories:
+            places = {code: place for place, code in enumerate(self.categories[name])}
+            by_code = [places.get(code, 0) for code in range(_NULL_CODE, max(places) + 1)]
+            place = f"get(from_json('{by_code}', 'array<double>'), coalesce(int({cell}) + 1, 0))"
+            yield Slot(name, f"coalesce({place}, 0)", len(places))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors, stored once for every model and fold that is fitted on them.
+    """Labelled rows with packed features, stored once for every model and fold that is fitted on them.
 
-    The ``rows`` are spread evenly by key and lie in key order in the shared folder. Boosting samples rows
-    and pairs them with their residuals by position, so this is what makes a fit independent of how the
-    table was stored, and what brings a lost partition back in the same order.
+    The ``rows`` are spread by key over a stated number of partitions and lie in key order in the shared folder.
+    Boosting samples rows and pairs them with their residuals by position, so this is what makes a fit independent
+    of the cluster and of how the table was stored, and what brings a lost partition back in the same order.
     """
 
     rows: DataFrame
-    layout: FeatureLayout
+    features: Sequence[str]
+    categorical: Sequence[str]
     label: str
     key: str
-    size: int
+    partitions: int
 
     @classmethod
     def prepare(
-        cls,
-        frame: DataFrame,
-        features: Sequence[str],
-        label: str,
-        key: str,
-        carry: Sequence[str] = (),
-        learn_from: Column | str = "true",
+        cls, frame: DataFrame, features: Sequence[str], label: str, key: str, partitions: int, carry: Sequence[str] = ()
     ) -> "TrainingSet":
-        """Keep the key, the label, which must be finite, and the columns in ``carry``.
-
-        Gap handling is learnt from the rows that meet ``learn_from``, and ``size`` is their number.
-        """
-        kept = map(quoted, dict.fromkeys([key, *carry, label]))
+        """Keep the key, the label, which must be finite, and the columns in ``carry``."""
+        kept = frame.select(*map(quoted, dict.fromkeys([key, *carry, label])), packed(features))
         # With the label in it, the order also spreads rows whose key is missing or repeated.
         order = [quoted(key), quoted(label)]
-        packed = materialize(frame.selectExpr(*kept, _pack(features)).repartition(*order).sortWithinPartitions(*order))
-        layout, size = _fit_layout(packed.where(learn_from), features, categorical_columns(frame))
-        return cls(materialize(layout.unpack(packed)), layout, label, key, size)
-
-
-def _fit_layout(packed: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> tuple[FeatureLayout, int]:
-    """The layout and the number of rows, from one row per numeric feature and per category code."""
-    is_coded = F.col("pos").isin([index for index, name in enumerate(features) if name in categorical])
-    measured = (
-        packed.select(F.posexplode(_PACKED))
-        .groupBy("pos", F.when(is_coded, F.expr("coalesce(int(col), -1)")))
-        .agg(F.count("*").alias("rows"), F.avg(finite("col")))
-        .collect()
-    )
-    if not measured:
-        raise ValueError("There are no rows or no features to fit a model on.")
-    fills, categories = {}, {name: [] for name in features if name in categorical}
-    for position, code, rows, mean in sorted(measured):
-        if code is None:
-            fills[features[position]] = _stable(mean)
-        elif rows >= MIN_CATEGORY_ROWS:
-            categories[features[position]].append(code)
-    return FeatureLayout(list(features), fills, categories), sum(row.rows for row in measured if row.pos == 0)
-
-
-def _pack(features: Sequence[str]) -> str:
-    """One array is much cheaper to shuffle, sort and store than as many columns."""
-    return f"array({', '.join(f'double({quoted(name)})' for name in features)}) AS {_PACKED}"
-
-
-def _stable(mean: float | None) -> float:
+        rows = materialize(kept.repartition(partitions, *order).sortWithinPartitions(*order, PACKED))
+        return cls(rows, list(features), categorical_columns(frame), label, key, partitions)
+
+    def where(self, condition: Column) -> "TrainingSet":
+        """Some of the rows, in the same partitions."""
+        return replace(self, rows=self.rows.where(condition))
+
+
+def _codes_by_frequency(rows: DataFrame, cells: Mapping[str, str]) -> dict[str, list[int]]:
+    """The codes are those of capped dictionaries, so each column has few of them."""
+    if not cells:
+        return {}
+    codes = melt(rows, (f"coalesce(int({cell}), {_NULL_CODE})" for cell in cells.values()))
+    counts = codes.groupBy("position", "value").count().toArrow().to_pylist()
+    ranked = sorted(counts, key=lambda row: (-row["count"], row["value"]))
+    return {name: [row["value"] for row in ranked if row["position"] == place] for place, name in enumerate(cells)}
+
+
+def _stable(mean: float) -> float:
     """Drop the digits that depend on the order in which tasks added up, so that reruns fill alike."""
-    return float(f"{mean:.10g}") if mean is not None and math.isfinite(mean) else 0.0
+    return float(f"{mean:.10g}") if math.isfinite(mean) else 0.0

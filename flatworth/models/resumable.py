@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flatworth.models.layout import TrainingSet
 from flatworth.models.settings import BoostingSettings
-from flatworth.models.validation import FOLD, fit_folds
+from flatworth.models.validation import FOLD, fit_fold
 from flatworth.operators.columns import select_columns
 from flatworth.operators.splits import FOLDS, kfold
 from flatworth.sources import sinks, storage
@@ -18,8 +18,8 @@ from flatworth.sources import sinks, storage
 class ResumableCrossValidation:
     """Keeps each finished fold's predictions in ``folder``, which is all that a restart needs.
 
-    Folds follow from the keys and the seed alone, so every attempt deals the same ones. A fold is
-    finished once its write has committed; whatever an interrupted write left behind is set aside.
+    Folds follow from the keys and the seed alone, so every attempt deals the same ones. Each is fitted and
+    committed before the next begins, so a crash costs one fold at most; what it left half-written is set aside.
     """
 
     spark: SparkSession
@@ -32,10 +32,16 @@ class ResumableCrossValidation:
         return [fold for fold in range(self.folds) if not storage.is_complete(self.spark, self._fold_path(fold))]
 
     def attempt(
-        self, frame: DataFrame, features: Sequence[str], label: str, key: str, stop_after: int | None = None
+        self,
+        frame: DataFrame,
+        features: Sequence[str],
+        label: str,
+        key: str,
+        carry: Sequence[str] = (),
+        stop_after: int | None = None,
     ) -> list[int]:
         """Fit and store the pending folds, or only the first ``stop_after`` of them; return those done."""
-        rows = select_columns(frame, [key, label, *features])
+        rows = select_columns(frame, dict.fromkeys([key, *carry, label, *features]))
         self._check_same_job(rows)
         todo = self.pending_folds()[:stop_after]
         if not todo:
@@ -44,8 +50,9 @@ class ResumableCrossValidation:
         storage.write_json(self.spark, f"{self.folder}/attempts/{number}.json", {"folds": todo})
 
         dealt = rows.withColumn(FOLD, kfold(rows, key, self.folds, self.settings.seed))
-        training = TrainingSet.prepare(dealt, features, label, key, [FOLD])
-        for fold, (_, predictions) in zip(todo, fit_folds(training, self.settings, todo), strict=True):
+        training = TrainingSet.prepare(dealt, features, label, key, self.settings.partitions, [*carry, FOLD])
+        for fold in todo:
+            _, predictions = fit_fold(training, self.settings, fold)
             sinks.write_table(predictions.withColumn("attempt", F.lit(number)), self._fold_path(fold))
         return todo
 

@@ -1,7 +1,7 @@
 """Scoring models on rows that they have not seen: one holdout, or every fold in turn."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from flatworth.models.boosting import BoostedModel
 from flatworth.models.label_range import LabelRange
-from flatworth.models.layout import FEATURES, TrainingSet
+from flatworth.models.layout import PACKED, TrainingSet, packed
 from flatworth.models.settings import BoostingSettings
 from flatworth.operators.metrics import regression_metrics, rmse_by_fold
-from flatworth.operators.splits import approx_holdout, fold_rows
-from flatworth.session import CONCURRENT_JOBS, map_concurrently, materialize
+from flatworth.operators.splits import approx_holdout, in_fold
+from flatworth.session import map_concurrently, materialize
 
 PREDICTION = "prediction"
 IS_VALIDATION = "is_validation"
@@ -38,18 +38,16 @@ class Holdout:
 
 
 def prepare_holdout(
-    frame: DataFrame, features: Sequence[str], label: str, key: str, carry: Sequence[str] = ()
+    frame: DataFrame, features: Sequence[str], label: str, key: str, partitions: int, carry: Sequence[str] = ()
 ) -> TrainingSet:
-    """A training set whose rows with ``is_validation`` have no say in how gaps are filled."""
-    return TrainingSet.prepare(frame, features, label, key, [IS_VALIDATION, *carry], ~F.col(IS_VALIDATION))
+    """A training set that carries the split ``is_validation``."""
+    return TrainingSet.prepare(frame, features, label, key, partitions, [IS_VALIDATION, *carry])
 
 
-def score_holdout(
-    training: TrainingSet, settings: BoostingSettings, bounds: LabelRange | None = None, concurrent_fits: int = 1
-) -> Holdout:
+def score_holdout(training: TrainingSet, settings: BoostingSettings, bounds: LabelRange | None = None) -> Holdout:
     """Fit on the rows where ``is_validation`` is false and score the others, clipped to any ``bounds``."""
-    model = BoostedModel.fit(training, settings, F.col(IS_VALIDATION), concurrent_fits)
-    predictions = model.predict_vectors(training.rows, PREDICTION).drop(FEATURES)
+    model = BoostedModel.fit(training, settings, F.col(IS_VALIDATION))
+    predictions = model.predict_packed(training.rows, PREDICTION).drop(PACKED)
     if bounds:
         predictions = predictions.withColumn(PREDICTION, bounds.clip(F.col(PREDICTION)))
     measures = ("scored_rows", "rmse", "mae", "r2")
@@ -59,28 +57,18 @@ def score_holdout(
 
 def compare_models(training: TrainingSet, candidates: Mapping[str, BoostingSettings]) -> dict[str, Holdout]:
     """Score several settings side by side on the same split."""
-    score = partial(score_holdout, training, concurrent_fits=min(len(candidates), CONCURRENT_JOBS))
-    results = map_concurrently(training.rows.sparkSession, score, candidates.values())
+    results = map_concurrently(training.rows.sparkSession, partial(score_holdout, training), candidates.values())
     return dict(zip(candidates, results, strict=True))
 
 
-def fit_folds(
-    training: TrainingSet, settings: BoostingSettings, folds: Sequence[int]
-) -> Iterator[tuple[BoostedModel, DataFrame]]:
-    """For each of the folds in order, the model fitted on the other folds and its predictions for this one.
-
-    The fits run side by side, since a single one leaves the cluster idle between the levels of a tree.
-    """
+def fit_fold(training: TrainingSet, settings: BoostingSettings, fold: int) -> tuple[BoostedModel, DataFrame]:
+    """The model fitted on the other folds, and its predictions for this one."""
     inner = None
     if settings.patience is not None:
         inner = approx_holdout(training.rows, training.key, INNER_VALIDATION_SHARE, settings.seed)
-
-    def fit(fold: int) -> tuple[BoostedModel, DataFrame]:
-        others, own = fold_rows(training.rows, fold, FOLD)
-        model = BoostedModel.fit(replace(training, rows=others), settings, inner, min(len(folds), CONCURRENT_JOBS))
-        return model, model.predict_vectors(own, PREDICTION).drop(FEATURES)
-
-    return map_concurrently(training.rows.sparkSession, fit, folds)
+    own = in_fold(fold, FOLD)
+    model = BoostedModel.fit(training.where(~own), settings, inner)
+    return model, model.predict_packed(training.rows.where(own), PREDICTION).drop(PACKED)
 
 
 @dataclass(frozen=True)
@@ -94,10 +82,10 @@ class CrossValidation:
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         """Add the mean of the fold models' predictions, in one pass and without a shuffle."""
         parts = [f"_fold{number}" for number in range(len(self.models))]
-        rows = self.models[0].layout.transform(frame)
+        rows = frame.withColumn(PACKED, packed(self.models[0].layout.names))
         for part, model in zip(parts, self.models, strict=True):
-            rows = model.predict_vectors(rows, part)
-        return rows.withColumn(output, F.expr(" + ".join(parts)) / len(parts)).drop(FEATURES, *parts)
+            rows = model.predict_packed(rows, part)
+        return rows.withColumn(output, F.expr(" + ".join(parts)) / len(parts)).drop(PACKED, *parts)
 
     def report(self) -> dict[str, Any]:
         """The fold scores and the models' settings."""
@@ -105,8 +93,12 @@ class CrossValidation:
 
 
 def cross_validate(training: TrainingSet, settings: BoostingSettings, folds: int) -> CrossValidation:
-    """Fit and score every fold of a training set that carries a ``fold`` column."""
-    models, predictions = zip(*fit_folds(training, settings, range(folds)), strict=True)
+    """Fit and score every fold of a training set that carries a ``fold`` column.
+
+    The fits run side by side, since a single one leaves the cluster idle between the levels of a tree.
+    """
+    fits = map_concurrently(training.rows.sparkSession, partial(fit_fold, training, settings), range(folds))
+    models, predictions = zip(*fits, strict=True)
     out_of_fold = materialize(reduce(DataFrame.unionByName, predictions))
     return CrossValidation(models, out_of_fold, fold_scores(out_of_fold, training.label))
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatworth.functions.sqltext import literal, quoted
@@ -13,6 +13,7 @@ from flatworth.operators.columns import rewrite_columns
 from flatworth.operators.lookup import Lookup
 from flatworth.operators.ranking import number_rows
 from flatworth.session import materialize
+from flatworth.sources import sinks, storage
 
 # The text under which a vocabulary files null.
 NULL_LABEL = "nan"
@@ -43,6 +44,17 @@ class LabelEncoder:
         coded = self._lookup.attach(labelled, codes, key)
         return rewrite_columns(coded, codes).drop(*codes.values())
 
+    def save(self, folder: str) -> None:
+        """Store the vocabulary, in place of any older one."""
+        sinks.write_table(self.vocabulary, f"{folder}/vocabulary")
+        storage.write_json(self.vocabulary.sparkSession, f"{folder}/columns.json", self.columns)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LabelEncoder":
+        """Read an encoder that ``save`` stored."""
+        columns = storage.read_json(spark, f"{folder}/columns.json")
+        return cls(tuple(columns), spark.read.parquet(f"{folder}/vocabulary"))
+
     @cached_property
     def _lookup(self) -> Lookup:
         return Lookup(self.vocabulary.selectExpr("column_name", "category", "code AS value"))
@@ -80,6 +92,17 @@ class CategoryIndexer:
         }
         return coded.select(*(replaced.get(name, quoted(name)) for name in frame.columns))
 
+    def save(self, folder: str) -> None:
+        """Store the dictionary, in place of any older one."""
+        sinks.write_table(self.dictionary, f"{folder}/dictionary")
+        storage.write_json(self.dictionary.sparkSession, f"{folder}/codes.json", [self.columns, self.pooled_code])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryIndexer":
+        """Read an indexer that ``save`` stored."""
+        columns, pooled_code = storage.read_json(spark, f"{folder}/codes.json")
+        return cls(tuple(columns), pooled_code, spark.read.parquet(f"{folder}/dictionary"))
+
     @cached_property
     def _lookup(self) -> Lookup:
         kept = self.dictionary.where("category IS NOT NULL")

@@ -63,22 +63,25 @@ class MutualImputer:
 
     @classmethod
     def fit(
-        cls, frame: DataFrame, columns: Sequence[str], candidates: Sequence[Pair] | None = None
+        cls, frame: DataFrame, columns: Sequence[str], candidates: Sequence[Pair] | None = None, agreeing: bool = False
     ) -> "MutualImputer":
         """Visit the candidate pairs in order, by default the strongly correlated ones from the strongest.
 
         A pair that agrees wherever both now have a value is merged, and later pairs see its fills. A fill
         never changes a value, so a pair that disagrees once is out for good. One scan therefore settles
-        all pairs up to the first that touches a column filled since that scan.
+        all pairs up to the first that touches a column filled since that scan. With ``agreeing`` the caller
+        vouches that all candidates agree in the table as it is, which saves the first scan.
         """
         if candidates is None:
             candidates = list(strong_pairs(pairwise_correlation(frame, columns), TWIN_THRESHOLD))
         sources = {name: (name,) for name in columns}
         pending = list(candidates)
         while pending:
-            current = [(_first_present(sources[a]), _first_present(sources[b])) for a, b in pending]
-            differing = {row.position for row in _agreement(frame, current).where("differing_rows > 0").collect()}
-            pending = [pair for position, pair in enumerate(pending) if position not in differing]
+            if not agreeing:
+                current = [(_first_present(sources[a]), _first_present(sources[b])) for a, b in pending]
+                differing = {row.position for row in _agreement(frame, current).where("differing_rows > 0").collect()}
+                pending = [pair for position, pair in enumerate(pending) if position not in differing]
+            agreeing = False
             filled: set[str] = set()
             while pending and filled.isdisjoint(pending[0]):
                 a, b = pending.pop(0)

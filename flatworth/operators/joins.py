@@ -1,7 +1,7 @@
 """Many-to-one joins that hold up when the side table is large or one key fills much of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,8 @@ ROW_OVERHEAD_BYTES = 48
 
 # A key with fewer rows than this is never worth spreading.
 MIN_HOT_ROWS = 100
+# Salts land in tasks at random, so a hot key is cut much finer than its share of the rows alone would ask.
+_SALTS_PER_SHARE = 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -58,21 +60,30 @@ class SideTable:
         aliases = [unused_name(rows, f"{name}_key{i}") for i in range(len(self.keys))]
         others = [column for column in self.frame.columns if column not in self.keys]
         side = self.frame.select(*self.keys, F.struct(*others or self.keys)).toDF(*aliases, name)
-        pairs = list(zip(on or map(F.col, self.keys), map(F.col, aliases), strict=True))
+        # Equal keys of different types would hash apart.
+        kinds = (self.frame.schema[key].dataType for key in self.keys)
+        keys = [key.try_cast(kind) for key, kind in zip(on or map(F.col, self.keys), kinds, strict=True)]
+        pairs = list(zip(keys, map(F.col, aliases), strict=True))
         if self.may_broadcast and self.size <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(side), [ours == theirs for ours, theirs in pairs], how).drop(*aliases)
-        return join_salted(rows, side, pairs, how).drop(*aliases)
+        return join_salted(rows, side, pairs, hot_keys(rows, keys), how).drop(*aliases)
 
 
-def join_salted(rows: DataFrame, side: DataFrame, on: Sequence[tuple[Column, Column]], how: str = "left") -> DataFrame:
-    """Join through a shuffle on pairs of equal keys, spreading each hot key of ``rows`` over several tasks.
+def join_salted(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[tuple[Column, Column]],
+    hot: Mapping[int, int],
+    how: str = "left",
+    spread_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Join through a shuffle on pairs of equal keys, spreading the ``hot_keys`` of ``rows`` over many tasks.
 
-    A row's salt is the number of the task that read it, so even identical rows part ways, and a retried
-    task sends its rows to the same place again.
+    A row's salt is a hash of ``spread_by`` and of the number of the task that read it. So even identical rows part
+    ways, and a retried task sends its rows to the same place again.
     """
     ours, theirs = (F.xxhash64(*keys) for keys in zip(*on, strict=True))
     conditions = [a == b for a, b in on]
-    hot = hot_keys(rows, ours)
     if not hot:
         # The hint stops Spark from broadcasting this side on a low estimate of its size.
         return rows.join(side.hint("merge"), conditions, how)
@@ -80,7 +91,9 @@ def join_salted(rows: DataFrame, side: DataFrame, on: Sequence[tuple[Column, Col
     key, tasks, salt, side_salt = (unused_name(rows, name) for name in ("hot", "tasks", "salt", "side_salt"))
     spread = F.broadcast(small_table(rows.sparkSession, hot.items(), f"{key} bigint, {tasks} int"))
     fan = F.coalesce(tasks, F.lit(1))
-    left = rows.join(spread, ours == F.col(key), "left").withColumn(salt, F.spark_partition_id() % fan)
+    left = rows.join(spread, ours == F.col(key), "left").withColumn(
+        salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), fan)
+    )
     right = side.join(spread, theirs == F.col(key), "left").withColumn(
         side_salt, F.explode(F.sequence(F.lit(0), fan - 1))
     )
@@ -88,15 +101,15 @@ def join_salted(rows: DataFrame, side: DataFrame, on: Sequence[tuple[Column, Col
     return left.drop(key, tasks).join(right.drop(key, tasks).hint("merge"), conditions, how).drop(salt, side_salt)
 
 
-def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """For each key with more rows than an even share of a shuffle, the number of tasks that it should fill.
+def hot_keys(rows: DataFrame, keys: Sequence[Column]) -> dict[int, int]:
+    """By its hash, the number of salts for each key with more rows than an even share of a shuffle.
 
     There cannot be more such keys than shuffle partitions.
     """
-    counts = rows.groupBy(key.alias("key")).count()
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
     share = F.greatest(F.sum("count") / shuffle_partitions(rows.sparkSession), F.lit(MIN_HOT_ROWS))
     shares = counts.select("key", (F.col("count") / counts.agg(share).scalar()).alias("shares"))
-    return {row.key: math.ceil(row.shares) for row in shares.where("shares > 1").collect()}
+    return {row.key: math.ceil(row.shares * _SALTS_PER_SHARE) for row in shares.where("shares > 1").collect()}
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

@@ -1,35 +1,20 @@
 """Looking up many text columns in one dictionary of any size.
 
-Each column's entries are measured first, and their size decides how they meet the rows:
-
-* The smallest travel with the task as hash tables and are read by an expression. Twenty such columns
-  cost one projection, where twenty joins would copy every wide row twenty times.
-* Larger ones are broadcast and joined.
-* The rest are joined through a shuffle, in which the rows of hot values, null included, are salted.
-
-All three ways give the same rows.
+Each column's entries are measured first. The smallest columns share one broadcast, up to the session's limit. The
+others are joined through a shuffle, in which the rows of hot values, null included, are salted. Both ways give the
+same rows.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.functions.sqltext import literal, quoted
-
-# Session settings for the bytes that one dictionary may inline and broadcast, and their defaults.
-INLINE_BYTES = "spark.flatworth.lookup.inlineBytes"
-BROADCAST_BYTES = "spark.flatworth.lookup.broadcastBytes"
-_DEFAULT_LIMITS = {INLINE_BYTES: 16 * 1024**2, BROADCAST_BYTES: 128 * 1024**2}
-
-# A value in more than this share of the rows is hot, and its rows are spread over this many tasks.
-HOT_SHARE = 0.001
-SALTS = 256
+from flatworth.operators.columns import select_columns, unused_name
+from flatworth.operators.joins import broadcast_limit, hot_keys, join_salted
 
 # What an entry takes in a hash table besides its text.
 ENTRY_OVERHEAD_BYTES = 112
@@ -39,101 +24,46 @@ class Lookup:
     """A dictionary with one ``value`` per ``column_name``, non-null ``category`` and optional ``scope``."""
 
     def __init__(self, entries: DataFrame) -> None:
-        self._spark = entries.sparkSession
-        self._scoped = "scope" in entries.columns
-        term = _search_term("category", "scope" if self._scoped else None)
-        self._entries = entries.selectExpr("column_name", f"{term} AS term", "value")
+        self._entries = entries
+        self._scope = "scope" if "scope" in entries.columns else None
 
     def attach(self, rows: DataFrame, outputs: Mapping[str, str], key: str, scope: str | None = None) -> DataFrame:
         """Add ``outputs[column]``, the value for the row's text in that column, or null if there is none.
 
-        No row is added or lost. ``key`` is a column with many values, from which salts are drawn so
-        that a retried task sends its rows to the same place. ``scope`` names the column to match with
-        the entries' scope, where null matches null.
+        No row is added or lost. ``key`` is a column with many values, from which salts are drawn. ``scope`` names
+        the column to match with the entries' scope, where null matches null.
         """
-        if self._scoped != (scope is not None):
+        if (self._scope is None) != (scope is None):
             raise ValueError("Name a scope column if and only if the entries have a scope.")
-        terms = {name: _search_term(name, scope) for name in outputs}
-        joined = [name for name in outputs if not self.is_inlined(name)]
-        hot = _hot_hashes(rows, {name: terms[name] for name in joined if self._exceeds(name, BROADCAST_BYTES)})
-
+        small = F.broadcast(self._side([name for name in outputs if self.is_broadcast(name)]))
         result = rows
-        for name in joined:
-            side = self._entries.where(F.col("column_name") == name).selectExpr(
-                "term AS _term", f"value AS {quoted(outputs[name])}"
-            )
-            if name in hot:
-                result = _join_salted(result, side, terms[name], hot[name], key)
+        for number, (name, output) in enumerate(outputs.items()):
+            ours, theirs = _search_term(literal(name), name, scope), unused_name(rows, f"term{number}")
+            if self.is_broadcast(name):
+                result = result.join(small.toDF(theirs, output), ours == F.col(theirs), "left")
             else:
-                result = result.join(F.broadcast(side), F.expr(f"{terms[name]} = _term"), "left").drop("_term")
-        inlined = {output: self._probe(name, terms[name]) for name, output in outputs.items() if name not in joined}
-        return result.withColumns(inlined).selectExpr(*map(quoted, [*rows.columns, *outputs.values()]))
+                side, hot = self._side([name]).toDF(theirs, output), hot_keys(rows, [ours])
+                result = join_salted(result, side, [(ours, F.col(theirs))], hot, spread_by=[quoted(key)])
+        return select_columns(result, [*rows.columns, *outputs.values()])
 
-    def is_inlined(self, name: str) -> bool:
-        """Whether a column's entries are few enough to be looked up without a join."""
-        return not self._exceeds(name, INLINE_BYTES)
+    def is_broadcast(self, name: str) -> bool:
+        """Whether a column's entries are few enough to be looked up without a shuffle."""
+        return name not in self._large_columns
 
     @cached_property
-    def _running_bytes(self) -> dict[str, int]:
-        """For each column with entries, their size together with those of all smaller columns."""
-        total = F.expr(f"sum(octet_length(string(term)) + {ENTRY_OVERHEAD_BYTES})")
+    def _large_columns(self) -> set[str]:
+        """Those whose entries pass the limit together with the entries of all smaller columns."""
+        total = F.expr(f"sum(octet_length(category) + {ENTRY_OVERHEAD_BYTES})")
         sizes = sorted((size, name) for name, size in self._entries.groupBy("column_name").agg(total).collect())
-        return dict(zip((name for _, name in sizes), accumulate(size for size, _ in sizes), strict=True))
-
-    def _exceeds(self, name: str, limit: str) -> bool:
-        return self._running_bytes.get(name, 0) > self._limits[limit]
-
-    @cached_property
-    def _limits(self) -> dict[str, int]:
-        return {name: int(self._spark.conf.get(name, str(default))) for name, default in _DEFAULT_LIMITS.items()}
-
-    @cached_property
-    def _hash_tables(self) -> dict[str, tuple[DataFrame, int]]:
-        """For each inlined column, a one-cell table with an array of small maps, and that array's length."""
-        names = [name for name in self._running_bytes if self.is_inlined(name)]
-        inlined = self._entries.where(F.col("column_name").isin(names))
-        entries = inlined.selectExpr("column_name", "term", "value", "xxhash64(term) AS hash").toArrow()
-        tables = {}
-        for name in names:
-            buckets = _bucketed(entries.filter(pc.field("column_name") == name))
-            cell = pa.table({"buckets": pa.ListArray.from_arrays([0, len(buckets)], buckets)})
-            tables[name] = self._spark.createDataFrame(cell), len(buckets)
-        return tables
-
-    def _probe(self, name: str, term: str) -> Column:
-        if name not in self._running_bytes:
-            return F.lit(None).cast(self._entries.schema["value"].dataType)
-        table, buckets = self._hash_tables[name]
-        return F.try_element_at(table.scalar()[F.expr(f"int(pmod(xxhash64({term}), {buckets}))")], F.expr(term))
-
-
-def _search_term(column: str, scope: str | None) -> str:
-    """SQL for what identifies an entry. Inside a struct, a null scope equals a null scope."""
-    category = f"string({quoted(column)})"
-    return category if scope is None else f"struct({category} AS category, {quoted(scope)} AS scope)"
-
-
-def _bucketed(entries: pa.Table) -> pa.MapArray:
-    """Spread n entries by hash over n maps, since Spark searches a map key by key."""
-    bucket = entries["hash"].to_numpy() % len(entries)
-    ordered = entries.take(np.argsort(bucket))
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=len(entries)))])
-    return pa.MapArray.from_arrays(offsets, ordered["term"].combine_chunks(), ordered["value"].combine_chunks())
-
+        limit = broadcast_limit(self._entries.sparkSession)
+        return {name for (_, name), running in zip(sizes, accumulate(size for size, _ in sizes)) if running > limit}
 
-def _join_salted(rows: DataFrame, side: DataFrame, term: str, hot: Sequence[int], key: str) -> DataFrame:
-    """Rows with a hot value each pick one of ``SALTS`` copies of its entry; other entries exist once."""
-    hot_hashes = ", ".join(map(literal, hot)) or "NULL"
-    copies = F.expr(f"explode(sequence(0L, if(xxhash64(_term) IN ({hot_hashes}), {SALTS - 1}L, 0L)))")
-    salt = f"if(xxhash64({term}) IN ({hot_hashes}), pmod(xxhash64({quoted(key)}), {SALTS}), 0L)"
-    # The hint stops Spark from broadcasting this side on a low estimate of its size.
-    salted = side.withColumn("_salt", copies).hint("merge")
-    return rows.join(salted, F.expr(f"{term} = _term AND {salt} = _salt"), "left").drop("_term", "_salt")
+    def _side(self, names: Sequence[str]) -> DataFrame:
+        chosen = self._entries.where(F.col("column_name").isin(names))
+        return chosen.select(_search_term("column_name", "category", self._scope), "value")
 
 
-def _hot_hashes(rows: DataFrame, terms: Mapping[str, str]) -> dict[str, list[int]]:
-    """Hashes of every hot value of each column, among at most ``1 / HOT_SHARE`` candidates."""
-    if not terms:
-        return {}
-    hashes = rows.selectExpr(*(f"xxhash64({term}) AS hash{i}" for i, term in enumerate(terms.values())))
-    return dict(zip(terms, hashes.freqItems(hashes.columns, HOT_SHARE).first(), strict=True))
+def _search_term(name_sql: str, column: str, scope: str | None) -> Column:
+    """What identifies an entry. Inside a struct, a null scope equals a null scope."""
+    scoped = f", {quoted(scope)} AS scope" if scope else ""
+    return F.expr(f"struct({name_sql} AS name, string({quoted(column)}) AS category{scoped})")

@@ -17,34 +17,37 @@ from flatworth.session import run_concurrently, small_table
 _SKETCH_BITS = 15
 
 
-def per_column(frame: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), **measures: str) -> DataFrame:
+def per_column(frame: DataFrame, values: Mapping[str, str], **measures: str) -> DataFrame:
     """Apply the same SQL aggregates of ``value`` to many expressions: one row per ``column_name``."""
-    melted = melt(frame, values.values(), by)
-    totals = melted.groupBy(*by, "position").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
-    if by:
-        return totals.select(*by, name_at(values).alias("column_name"), *measures)
-    return labelled(totals, column_name=values)
+    aggregates = (F.expr(sql).alias(name) for name, sql in measures.items())
+    return labelled(melt(frame, values.values()).groupBy("position").agg(*aggregates), column_name=values)
 
 
 def value_census(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column the number of rows, and of values that are null or NaN, negative, and 0 or 1.
 
-    Several reports can share one census; Spark leaves out the counts that none of them uses.
+    The table is aggregated as it is, and only the totals are unpivoted. Several reports can share one census; Spark
+    leaves out the counts that none of them uses.
     """
-    numeric = numeric_columns(frame)
-    # Any other kind of value stands in as a 2, which is present, not negative and no flag.
-    values = {
-        name: f"double({quoted(name)})" if name in numeric else f"if({quoted(name)} IS NULL, NULL, 2D)"
-        for name in columns
-    }
-    return per_column(
-        frame,
-        values,
-        by,
-        row_count="count(*)",
-        null_count="count_if(value IS NULL OR isnan(value))",
-        negative_count="count_if(value < 0)",
-        zero_one_count="count_if(value IN (0, 1))",
+    names, numeric, floats = list(columns), numeric_columns(frame), float_columns(frame)
+
+    def count_numbers(test: str) -> list[str]:
+        return [f"count_if({quoted(name)} {test})" if name in numeric else "0" for name in names]
+
+    present = [f"count(nanvl({quoted(name)}, NULL))" if name in floats else f"count({quoted(name)})" for name in names]
+    counts = {"present": present, "negative": count_numbers("< 0"), "zero_one": count_numbers("IN (0, 1)")}
+    totals = frame.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        *(F.expr(f"cast(array({', '.join(own)}) AS array<bigint>)").alias(name) for name, own in counts.items()),
+    )
+    places = f"posexplode(cast(array({', '.join(map(literal, names))}) AS array<string>)) AS (position, column_name)"
+    return totals.selectExpr("*", places).selectExpr(
+        *by,
+        "column_name",
+        "row_count",
+        "row_count - present[position] AS null_count",
+        "negative[position] AS negative_count",
+        "zero_one[position] AS zero_one_count",
     )
 
 

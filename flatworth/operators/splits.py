@@ -60,10 +60,14 @@ def stratified_kfold(
     return _deal(frame, _ticket(frame, key, seed, "stratified_kfold"), stratum, bins.count + 1, folds)
 
 
+def in_fold(fold: int, column: str = "fold") -> Column:
+    """True for the validation rows of one fold, and false for its training rows."""
+    return F.col(column).eqNullSafe(fold)
+
+
 def fold_rows(frame: DataFrame, fold: int, column: str = "fold") -> tuple[DataFrame, DataFrame]:
     """The training rows and the validation rows of one fold."""
-    in_fold = F.col(column).eqNullSafe(fold)
-    return frame.where(~in_fold), frame.where(in_fold)
+    return frame.where(~in_fold(fold, column)), frame.where(in_fold(fold, column))
 
 
 def _deal(frame: DataFrame, ticket: Column, stratum: Column, strata: int, folds: int) -> Column:

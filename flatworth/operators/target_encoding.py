@@ -123,8 +123,8 @@ def encoding_strength(frame: DataFrame, columns: Sequence[str], label: str, fold
     rows = frame.where(finite(label).isNotNull())
     encoder = TargetEncoder.fit(rows, label, columns, fold)
     lookup = encoder.out_of_fold_lookup
-    inlined = [name for name in columns if lookup.is_inlined(name)]
-    scans = [inlined, *([name] for name in columns if name not in inlined)]
+    small = [name for name in columns if lookup.is_broadcast(name)]
+    scans = [small, *([name] for name in columns if name not in small)]
 
     def predictions(names: Sequence[str]) -> DataFrame:
         outputs = {name: f"_mean{number}" for number, name in enumerate(names)}

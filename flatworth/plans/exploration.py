@@ -1,16 +1,15 @@
 """The first look at a training table: profile it, remove what it repeats and clean what is left."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.operators import categories, correlation, duplicates, profiling
+from flatworth.operators import correlation, duplicates, profiling
 from flatworth.operators.cleaning import nullify_missing_text
 from flatworth.operators.columns import drop_columns, numeric_columns, text_columns
 from flatworth.plans.resales import HAWKER_COUNTS, KEY, MALL_COUNTS, load_resales
-from flatworth.session import map_concurrently, materialize
+from flatworth.session import map_concurrently, materialize, run_concurrently, small_table
 from flatworth.sources import sinks
 
 # Pairs that look like the same measure twice, and the members that are dropped.
@@ -42,34 +41,41 @@ def explore(sales: DataFrame) -> Exploration:
     """Drop duplicate columns, let twin columns fill each other and normalize text, with reports between.
 
     A pair's correlation does not depend on the other columns, so the matrix from before the drop also
-    picks the twins. The numbers are correlated and counted a second time only if there are twins.
+    picks the twins, and one scan compares them and the suspected pairs. The numbers are correlated a second time
+    only if there are twins. Every scan is an aggregate, so no value of the table is ever shuffled.
     """
-    numbers = numeric_columns(sales, [KEY])
+    spark, numbers, texts = sales.sparkSession, numeric_columns(sales, [KEY]), text_columns(sales, [KEY])
     kept = [name for name in numbers if name not in DUPLICATE_COLUMNS]
-    pairs, census = _measure(sales, numbers, kept)
+    measures = correlation.pairwise_correlation(sales, numbers), profiling.value_census(sales, kept)
+    pairs, census = map_concurrently(spark, materialize, measures)
 
     twins = [pair for pair in correlation.strong_pairs(pairs, duplicates.TWIN_THRESHOLD) if set(pair) <= set(kept)]
-    imputer = duplicates.MutualImputer.fit(sales, kept, twins)
+    suspects = [pair for pair in SUSPECTED_DUPLICATES if set(pair) <= set(numbers)]
+    comparison = duplicates.compare_columns(sales, [*suspects, *twins])
+    compared = {(row.col_a, row.col_b): row for row in comparison.collect()}
+    copies = [pair for pair in twins if not compared[pair].differing_rows]
+    imputer = duplicates.MutualImputer.fit(sales, kept, copies, agreeing=True)
+
     filled = imputer.transform(drop_columns(sales, DUPLICATE_COLUMNS))
-    filled_pairs, filled_census = _measure(filled, kept, kept) if imputer.twinned else (pairs, census)
+    cleaned = nullify_missing_text(filled, texts)
+    filled_pairs, final_census = run_concurrently(
+        spark,
+        lambda: materialize(correlation.pairwise_correlation(filled, kept)) if imputer.twinned else pairs,
+        lambda: materialize(profiling.value_census(cleaned, [*kept, *texts])),
+    )
     filled_pairs = filled_pairs.where(F.col("col_a").isin(kept) & F.col("col_b").isin(kept))
-    cleaned = nullify_missing_text(filled, text_columns(filled, [KEY]))
-
-    suspects = [pair for pair in SUSPECTED_DUPLICATES if set(pair) <= set(numbers)]
-    text_nulls = categories.text_cleaning_report(sales, text_columns(sales))
+    is_text = F.col("column_name").isin(texts)
     reports = {
         "column_kinds": profiling.column_kinds(sales).groupBy("kind").count(),
         "correlation_matrix": correlation.correlation_matrix(pairs),
         "strongest_pairs": correlation.ranked_pairs(pairs).where(f"place <= {STRONGEST_PAIRS}"),
-        "suspected_duplicates": duplicates.compare_columns(sales, suspects),
+        "suspected_duplicates": small_table(spark, map(compared.get, suspects), comparison.schema),
         "nulls_before_filling": profiling.null_counts(census),
         "negative_counts": profiling.negative_counts(census),
         "flag_columns": profiling.flag_columns(census),
-        "nulls_after_filling": profiling.null_counts(filled_census),
+        "nulls_after_filling": profiling.null_counts(final_census.where(~is_text)),
         "amenity_correlations": correlation.correlations_with(filled_pairs, GAPPY_AMENITIES),
-        "nulls_after_text_cleaning": profiling.ranked(
-            text_nulls.selectExpr("column_name", "nullify_nulls AS null_count"), "null_count"
-        ),
+        "nulls_after_text_cleaning": profiling.null_counts(final_census.where(is_text)),
         "still_correlated": duplicates.highly_correlated(filled, filled_pairs),
     }
     return Exploration(drop_columns(cleaned, NEAR_DUPLICATE_COLUMNS), reports)
@@ -77,14 +83,8 @@ def explore(sales: DataFrame) -> Exploration:
 
 def run_exploration(spark: SparkSession, train: str, output: str) -> Exploration:
     """Explore a table or CSV files with a header, and store each report under ``output/reports``."""
-    found = explore(load_resales(spark, train))
+    found = explore(load_resales(spark, train, f"{output}/quarantine/train"))
     stored = map_concurrently(
         spark, lambda name: sinks.write_table(found.reports[name], f"{output}/reports/{name}"), found.reports
     )
     return Exploration(found.table, dict(zip(found.reports, stored, strict=True)))
-
-
-def _measure(table: DataFrame, correlated: Sequence[str], counted: Sequence[str]) -> list[DataFrame]:
-    """The pairwise correlation and the census, each computed once for all reports that use it."""
-    measures = correlation.pairwise_correlation(table, correlated), profiling.value_census(table, counted)
-    return list(map_concurrently(table.sparkSession, materialize, measures))

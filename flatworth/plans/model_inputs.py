@@ -1,9 +1,8 @@
-"""The four recipes that turn raw resales into all-numeric tables for a model."""
+"""Fitting the four recipes that turn raw resales into all-numeric tables for a model."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.models.validation import FOLD, IS_VALIDATION
@@ -12,11 +11,13 @@ from flatworth.operators.category_encoding import CategoryIndexer, LabelEncoder
 from flatworth.operators.columns import align_columns, drop_columns, drop_text_columns, numeric_columns, text_columns
 from flatworth.operators.quantiles import exact_medians
 from flatworth.operators.scaling import Scaler
-from flatworth.operators.splits import SEED, kfold
+from flatworth.operators.splits import FOLDS, SEED, kfold
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans import features, resales
-from flatworth.plans.resales import KEY, LEASE_YEAR, MARKET_CATEGORIES, PRICE, SALE_MONTH
-from flatworth.session import run_concurrently
+from flatworth.plans.recipes import CategoricalRecipe, HoldoutRecipe, Recipe, TunedRecipe
+from flatworth.plans.resales import KEY, LEASE_YEAR, MARKET_CATEGORIES, PRICE, SALE_MONTH, row_key, with_positive_price
+from flatworth.session import map_concurrently, run_concurrently
+from flatworth.sources.tables import LINE_ID
 
 # The tuned model's categories: those encoded by mean price, and those encoded by rank.
 TUNED_PRICE_CATEGORIES = ("pri_sch_name", "sec_sch_name", "postal_sector")
@@ -30,31 +31,38 @@ _TRAINING_ONLY = (PRICE, FOLD, IS_VALIDATION)
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """Train and test with the same ``features``. Keys, price and fold ride along but are no features."""
+    """Train and test with the same ``features``, and the fitted ``recipe`` that made them.
+
+    Keys, price and fold ride along but are no features.
+    """
 
     train: DataFrame
     test: DataFrame
-    features: list[str]
+    recipe: Recipe
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that a model learns from, in order."""
+        return numeric_features(self.train)
 
 
-def numeric_features(sales: DataFrame, key: str = KEY) -> list[str]:
+def numeric_features(sales: DataFrame) -> list[str]:
     """Every numeric column that a model may learn from."""
-    return numeric_columns(sales, {key, KEY, *_TRAINING_ONLY})
+    return numeric_columns(sales, {KEY, LINE_ID, *_TRAINING_ONLY})
 
 
-def holdout_inputs(train: DataFrame, test: DataFrame, seed: int = SEED) -> ModelInputs:
-    """Clean, featurize and score both tables, and encode the market categories by mean price.
+def holdout_inputs(train: DataFrame, test: DataFrame, seed: int = SEED, folds: int = FOLDS) -> ModelInputs:
+    """Clean, featurize and score the sales with a positive price and the test table, and encode their markets.
 
     Cleaning comes first here, and that costs features: the lease year is gone before ages are derived,
     Y is lower-cased before it is read, and zeros leave no gap for a median. ``leak_free_inputs`` keeps them.
     """
-    spark = train.sparkSession
-
-    def featurize(table: DataFrame) -> DataFrame:
-        return features.base_features(features.clean(table, untouched=[KEY, PRICE]), {})
-
+    spark, priced = train.sparkSession, with_positive_price(train)
     train_base, test_base, fold = run_concurrently(
-        spark, lambda: featurize(train), lambda: featurize(test), lambda: kfold(train, KEY, seed=seed)
+        spark,
+        lambda: HoldoutRecipe.featurize(priced),
+        lambda: HoldoutRecipe.featurize(test),
+        lambda: kfold(priced, row_key(priced), folds, seed),
     )
     train_base = train_base.withColumn(FOLD, fold)
     scaler, encoder = run_concurrently(
@@ -62,22 +70,17 @@ def holdout_inputs(train: DataFrame, test: DataFrame, seed: int = SEED) -> Model
         lambda: Scaler.fit(train_base, resales.SCHOOL_COLUMNS),
         lambda: TargetEncoder.fit(train_base, PRICE, MARKET_CATEGORIES, FOLD),
     )
-    scores = features.scores(scaler, {})
-    return _numeric_inputs(
-        spark,
-        lambda: encoder.transform_out_of_fold(features.derive(train_base, scores), KEY),
-        lambda: encoder.transform(features.derive(test_base, scores), KEY),
-    )
+    return _encoded(HoldoutRecipe(scaler, encoder), train_base, test_base)
 
 
-def leak_free_inputs(sales: DataFrame, seed: int = SEED) -> DataFrame:
+def leak_free_inputs(sales: DataFrame, seed: int = SEED, folds: int = FOLDS) -> DataFrame:
     """The holdout recipe with nothing lost, and nothing learnt from rows where ``is_validation`` holds."""
     is_fitting = ~F.col(IS_VALIDATION)
     fitting = sales.where(is_fitting)
     medians, fold = run_concurrently(
         sales.sparkSession,
         lambda: exact_medians(fitting, [*resales.SCHOOL_MEDIAN_COLUMNS, *resales.AMENITY_DISTANCES]),
-        lambda: kfold(fitting, KEY, seed=seed),
+        lambda: kfold(fitting, row_key(sales), folds, seed),
     )
     filled = cleaning.fill_gaps(cleaning.coerce_numeric(sales, [LEASE_YEAR]), medians)
     cleaned = features.clean(filled, untouched=[KEY, PRICE, SALE_MONTH, LEASE_YEAR])
@@ -96,50 +99,47 @@ def leak_free_inputs(sales: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def tuned_inputs(
-    train: DataFrame, test: DataFrame, seed: int = SEED, numeric_affiliation: bool = False
+    train: DataFrame, test: DataFrame, seed: int = SEED, folds: int = FOLDS, numeric_affiliation: bool = False
 ) -> ModelInputs:
-    """Featurize the raw tables, each with its own medians, and encode schools, sectors and categories."""
+    """Featurize the sales with a positive price and the test table, each with its own medians, and encode both."""
 
-    def featurize(table: DataFrame) -> DataFrame:
-        gappy = [name for name in resales.SCHOOL_MEDIAN_COLUMNS if name in table.columns]
-        return features.tuned_features(table, exact_medians(table, gappy), numeric_affiliation)
+    def featurize(table: DataFrame) -> tuple[DataFrame, features.Medians]:
+        medians = exact_medians(table, [name for name in resales.SCHOOL_MEDIAN_COLUMNS if name in table.columns])
+        return features.tuned_features(table, medians, numeric_affiliation), medians
 
-    train_base, test_base, fold, ranks = run_concurrently(
+    priced = with_positive_price(train)
+    (train_base, medians), (test_base, _), fold, ranks = run_concurrently(
         train.sparkSession,
-        lambda: featurize(train),
+        lambda: featurize(priced),
         lambda: featurize(test),
-        lambda: kfold(train, KEY, seed=seed),
-        lambda: LabelEncoder.fit(train, test, TUNED_RANK_CATEGORIES),
+        lambda: kfold(priced, row_key(priced), folds, seed),
+        lambda: LabelEncoder.fit(priced, test, TUNED_RANK_CATEGORIES),
     )
     train_base = train_base.withColumn(FOLD, fold)
     prices = TargetEncoder.fit(train_base, PRICE, TUNED_PRICE_CATEGORIES, FOLD)
-    return _numeric_inputs(
-        train.sparkSession,
-        lambda: ranks.transform(prices.transform_out_of_fold(train_base, KEY, "_val"), KEY),
-        lambda: ranks.transform(prices.transform(test_base, KEY, "_val"), KEY),
-    )
+    return _encoded(TunedRecipe(medians, numeric_affiliation, prices, ranks), train_base, test_base)
 
 
-def categorical_inputs(train: DataFrame, test: DataFrame, key: str = KEY) -> ModelInputs:
+def categorical_inputs(train: DataFrame, test: DataFrame) -> ModelInputs:
     """Drop redundant columns and code all text as unordered categories learnt from ``train`` alone.
 
     Test columns are matched by name: absent ones hold 0 and extra ones go.
     """
-    train = cleaning.nullify_non_finite(drop_columns(train, REDUNDANT_COLUMNS))
-    test = cleaning.nullify_non_finite(align_to_training(test, train))
-    indexer = CategoryIndexer.fit(train, text_columns(train, {key, KEY}))
-    coded = indexer.transform(train, key)
-    return ModelInputs(coded, indexer.transform(test, key), numeric_features(coded, key))
+    train = drop_columns(train, REDUNDANT_COLUMNS)
+    recipe = CategoricalRecipe(CategoryIndexer.fit(train, text_columns(train, [KEY])))
+    coded = map_concurrently(train.sparkSession, recipe.transform, [train, align_to_training(test, train)])
+    return ModelInputs(*coded, recipe)
 
 
 def align_to_training(test: DataFrame, train: DataFrame) -> DataFrame:
-    """Give ``test`` the columns, order and types of ``train``, apart from its price and splits."""
-    return align_columns(test, {name: kind for name, kind in train.dtypes if name not in _TRAINING_ONLY})
+    """Give ``test`` the columns, order and types of ``train``, apart from its price, splits and line numbers."""
+    left_out = {*_TRAINING_ONLY, *({LINE_ID} - set(test.columns))}
+    return align_columns(test, {name: kind for name, kind in train.dtypes if name not in left_out})
 
 
-def _numeric_inputs(
-    spark: SparkSession, encode_train: Callable[[], DataFrame], encode_test: Callable[[], DataFrame]
-) -> ModelInputs:
-    train, test = run_concurrently(spark, encode_train, encode_test)
-    train = drop_text_columns(train, keep=[KEY])
-    return ModelInputs(train, align_to_training(test, train), numeric_features(train))
+def _encoded(recipe: HoldoutRecipe | TunedRecipe, train: DataFrame, test: DataFrame) -> ModelInputs:
+    coded_train, coded_test = run_concurrently(
+        train.sparkSession, lambda: recipe.encode(train, out_of_fold=True), lambda: recipe.encode(test)
+    )
+    numbers = drop_text_columns(coded_train, keep=[KEY])
+    return ModelInputs(numbers, align_to_training(coded_test, numbers), recipe)

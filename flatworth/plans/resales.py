@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.functions.numeric import finite, is_positive
-from flatworth.sources.tables import load_table
+from flatworth.sources.tables import LINE_ID, load_table
 
 KEY = "id"
 PRICE = "resale_price"
@@ -29,6 +29,9 @@ SALE_SCHEMA = """
     sec_sch_name string, cutoff_point double, affiliation bigint
 """
 
+_SALE_TYPES = dict(map(str.split, SALE_SCHEMA.split(",")))
+NUMERIC_COLUMNS = tuple(name for name, kind in _SALE_TYPES.items() if kind != "string" and name != KEY)
+
 # CSV columns whose type is not left to inference: one gap or word would change the first three, and
 # postal codes would lose their leading zeros.
 CSV_TYPES = {KEY: "bigint", LEASE_YEAR: "bigint", PRICE: "double", "postal": "string"}
@@ -49,18 +52,34 @@ SCHOOL_MEDIAN_COLUMNS = ("cutoff_point", "vacancy")
 MARKET_CATEGORIES = ("town", "flat_model", "planning_area", "mrt_name")
 
 
-def load_resales(spark: SparkSession, location: str) -> DataFrame:
+def load_resales(
+    spark: SparkSession, location: str, quarantine: str | None = None, line_ids: bool = False
+) -> DataFrame:
     """Read resales from a catalog table, Parquet or CSV files with a header, with lower-case names.
 
     In CSV, the columns of the sale schema are text or numbers as they are there, so that one stray word
-    cannot give train and test different types. Only other columns are inferred.
+    cannot give train and test different types. Only other columns are inferred. See ``load_table`` for the options.
     """
-    fields = map(str.split, SALE_SCHEMA.split(","))
-    known = {name: "string" if kind == "string" else "double" for name, kind in fields}
-    sales = load_table(spark, location, KEY, known | CSV_TYPES)
+    known = _SALE_TYPES | dict.fromkeys(NUMERIC_COLUMNS, "double") | CSV_TYPES
+    sales = load_table(spark, location, KEY, known, quarantine, line_ids)
     return sales.toDF(*(name.lower() for name in sales.columns))
 
 
+def load_train(spark: SparkSession, location: str, output: str) -> DataFrame:
+    """A job's priced sales. Broken CSV lines go to ``output/quarantine/train``, and the others get a ``line_id``."""
+    return load_resales(spark, location, f"{output}/quarantine/train", line_ids=True)
+
+
+def load_test(spark: SparkSession, location: str, output: str) -> DataFrame:
+    """A job's sales to be priced. Broken CSV lines go to ``output/quarantine/test``."""
+    return load_resales(spark, location, f"{output}/quarantine/test")
+
+
+def row_key(sales: DataFrame) -> str:
+    """The column that splits follow. For sales from CSV it is their line, since their ids may be absent or repeated."""
+    return LINE_ID if LINE_ID in sales.columns else KEY
+
+
 def with_finite_price(sales: DataFrame) -> DataFrame:
     """The sales that a model of the raw price can learn from."""
     return sales.where(finite(PRICE).isNotNull())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.functions import geo, housing
-from flatworth.models.layout import FEATURES, TrainingSet
+from flatworth.models.layout import FeatureLayout, packed
 from flatworth.operators.cleaning import nullify_non_finite
 from flatworth.operators.columns import stack_tables
 from flatworth.operators.quantiles import exact_medians
@@ -100,10 +100,12 @@ def cv_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each priced sale as a learner gets it: its numeric features with gaps filled, and ln(1 + price)."""
+    """Each priced sale as a learner gets it: its numbers with gaps filled and flagged, and ln(1 + price)."""
     sales = resales.with_positive_price(read(spark, data_dir, TRAIN))
-    rows = TrainingSet.prepare(sales, model_inputs.numeric_features(sales), PRICE, KEY).rows
-    return rows.select(KEY, vector_to_array(F.col(FEATURES)).alias("features"), F.log1p(PRICE).alias("label"))
+    names = model_inputs.numeric_features(sales)
+    rows = sales.select(KEY, PRICE, packed(names))
+    vector = FeatureLayout.fit(rows, names).vector()
+    return rows.select(KEY, vector_to_array(vector).alias("features"), F.log1p(PRICE).alias("label"))
 
 
 def _both(inputs: model_inputs.ModelInputs) -> DataFrame:

@@ -1,10 +1,10 @@
 """Holdouts, folds and price bins of the training table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.functions.numeric import finite
 from flatworth.operators import splits
-from flatworth.operators.columns import stack_tables
 from flatworth.operators.quantiles import QuantileBins
 from flatworth.operators.splits import FOLDS, SEED
 from flatworth.plans.resales import KEY, PRICE
@@ -25,8 +25,8 @@ def kfold_assign(spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: i
 
 def filter_fold(spark: SparkSession, data_dir: str, fold: int = 0) -> DataFrame:
     """The ``role`` of every sale in one fold of ``kfold_assign``: training or validation."""
-    training, validation = splits.fold_rows(kfold_assign(spark, data_dir), fold)
-    return stack_tables({"training": training, "validation": validation}, "role")
+    role = F.when(splits.in_fold(fold), "validation").otherwise("training")
+    return kfold_assign(spark, data_dir).select(role.alias("role"), "*")
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streaming jobs, fed by replaying a whole table with a stop and a restart along the way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.models.settings import LIGHT, Budget
@@ -8,7 +10,6 @@ from flatworth.plans.feed import EVENT
 from flatworth.plans.pricing import Pricer, run_training
 from flatworth.plans.resales import KEY, PRICE
 from flatworth.queries.data import FEED, TEST, TRAIN, TRAIN_CSV, VALIDATION_LOG, location, read
-from flatworth.queries.modelling import SHORT_BUDGET
 from flatworth.session import run_folder
 from flatworth.sources.csv import CsvLayout
 from flatworth.streaming import ingest, monitors, serving
@@ -27,19 +28,22 @@ def stream_town_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = TargetEncoder.fit(read(spark, data_dir, TRAIN), PRICE, ["town"])
     feed = read(spark, data_dir, FEED).select(EVENT, "revised_at", "town", PRICE)
     folder = run_folder(spark, "town-prices")
-    return replay_table(feed, EVENT, f"{folder}/inbox", lambda stream: monitors.town_prices(stream, encoder, folder))
+    monitor = partial(monitors.town_prices, encoder=encoder, folder=folder)
+    return replay_table(feed, EVENT, f"{folder}/inbox", monitor, monitors.large_state(spark))
 
 
 def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and negative values of the incoming sales, per column and arrival day."""
     feed, folder = read(spark, data_dir, FEED), run_folder(spark, "null-profile")
-    return replay_table(feed, EVENT, f"{folder}/inbox", lambda stream: monitors.null_profile(stream, folder))
+    monitor = partial(monitors.null_profile, folder=folder)
+    return replay_table(feed, EVENT, f"{folder}/inbox", monitor, monitors.SMALL_STATE)
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily bias, MAE and RMSE as its scored sales stream in."""
     scored, folder = read(spark, data_dir, VALIDATION_LOG), run_folder(spark, "error-monitor")
-    return replay_table(scored, "sale_id", f"{folder}/inbox", lambda stream: monitors.error_monitor(stream, folder))
+    monitor = partial(monitors.error_monitor, folder=folder)
+    return replay_table(scored, "sale_id", f"{folder}/inbox", monitor, monitors.SMALL_STATE)
 
 
 def stream_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def stream_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(sales, KEY, inbox, lambda stream: serving.encode_features(stream, featurizer, folder))
 
 
-def stream_score(spark: SparkSession, data_dir: str, budget: Budget = SHORT_BUDGET) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, budget: Budget = Budget()) -> DataFrame:
     """Train and save a model, then load it and price the test sales as they arrive, each exactly once."""
     folder = run_folder(spark, "price-stream")
     run_training(spark, location(data_dir, TRAIN), folder, LIGHT.within(budget))

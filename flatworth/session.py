@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -42,6 +42,16 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the caller's settings and these on top; the caller's own stays as it is."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks into which the session deals a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,19 +2,21 @@
 
 Spark's own CSV reader pads short lines, forgives stray quotes, and infers ``2016-05`` as a timestamp
 and ``NA`` as text. Here the input is a table of lines, each of which is either one RFC 4180 record
-with the header's field count or gets a status that says why not. No field may span lines.
+with the header's field count or gets a status that says why not. ``csv_files`` makes such a table of
+files, with the lines of a record that spans several joined.
 """
 
 import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.functions.numeric import is_decimal_sql, parse_bigint_sql, parse_double_sql
 from flatworth.functions.sqltext import literal, quoted
 from flatworth.session import small_table
+from flatworth.sources.sinks import stage_table
 
 # Fields that mean "no value".
 MISSING_TOKENS = (
@@ -26,13 +28,19 @@ RECORD = "record"
 SKIPPED = ("header", "empty")
 BROKEN = ("wrong_field_count", "malformed")
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 _MISSING_TOKENS_SQL = ", ".join(map(literal, MISSING_TOKENS))
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
+# A line that ends inside a quoted field, and one that begins inside one.
+OPENS_FIELD = rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+CLOSES_FIELD = rf'^(?:[^"]++|"")*+"(?:,{_FIELD})*+\r?\z'
+
+_FIELDS = "_fields"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -44,23 +52,14 @@ class CsvLayout:
     def of(cls, lines: DataFrame) -> "CsvLayout":
         """Take the line with the lowest ``line_id``. Finding the id first spares a scan of all the text."""
         (lowest,) = lines.agg(F.min("line_id")).first()
-        return cls._of_first(lines.where(F.col("line_id") == lowest).select("line"))
-
-    @classmethod
-    def of_files(cls, spark: SparkSession, location: str) -> "CsvLayout":
-        """Take the first line of any one file; all of them have to start with the same header."""
-        return cls._of_first(spark.read.text(location).where("_metadata.file_block_start = 0"))
-
-    @classmethod
-    def _of_first(cls, lines: DataFrame) -> "CsvLayout":
-        if (first := lines.first()) is None:
+        if (first := lines.where(F.col("line_id") == lowest).select("line").first()) is None:
             raise ValueError("The CSV input has no header line.")
         return cls(first[0])
 
     @property
     def names(self) -> list[str]:
         """The header's fields as spelled."""
-        return next(csv.reader([self.header.removeprefix(_BYTE_ORDER_MARK)]))
+        return next(csv.reader([self.header.removeprefix(BYTE_ORDER_MARK)]))
 
     @property
     def columns(self) -> list[str]:
@@ -98,7 +97,7 @@ class CsvLayout:
         A field is ``bigint`` if it is always an integer, else ``double`` if every present value is a
         number, else ``string``.
         """
-        fields = records.select(F.posexplode(_split_fields()).alias("index", "field"))
+        fields = _with_fields(records).select(F.posexplode(_FIELDS).alias("index", "field"))
         kind = f"""CASE WHEN field IN ({_MISSING_TOKENS_SQL}) THEN 'missing'
                         WHEN {parse_bigint_sql("field")} IS NOT NULL THEN 'integer'
                         WHEN {is_decimal_sql("field")} THEN 'decimal'
@@ -137,24 +136,18 @@ class CsvLayout:
         Missing tokens and values that do not fit their type become null.
         """
         index = {name: position for position, name in enumerate(self.columns)}
-        values = [f"{_typed(f'get(_fields, {index[n]})', kind)} AS {quoted(n)}" for n, kind in types.items()]
-        return records.withColumn("_fields", _split_fields()).selectExpr(*map(quoted, keep), *values)
+        values = [f"{_typed(f'get({_FIELDS}, {index[n]})', kind)} AS {quoted(n)}" for n, kind in types.items()]
+        return _with_fields(records).selectExpr(*map(quoted, keep), *values)
 
     def table(self, lines: DataFrame, overrides: Mapping[str, str] | None, keep: Sequence[str]) -> DataFrame:
-        """``parse`` the records among ``lines`` with the types from ``infer_types``."""
-        records = lines.where(self.is_record())
+        """``parse`` the records among ``lines`` with the types from ``infer_types``, splitting each only once."""
+        records = _with_fields(lines.where(self.is_record())).select(*map(quoted, keep), _FIELDS)
+        if not {name.lower() for name in overrides or ()} >= set(self.columns):
+            records = stage_table(records, "csv-fields")
         return self.parse(records, self.infer_types(records, overrides), keep)
 
     def _is_header(self) -> Column:
-        return F.col("line").isin(self.header, self.header.removeprefix(_BYTE_ORDER_MARK))
-
-
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as ``file_name``, ``line`` and a ``line_id`` that sorts in reading order."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return spark.read.text(location).select(
-        place.alias("line_id"), F.col("_metadata.file_name"), F.col("value").alias("line")
-    )
+        return F.col("line").isin(self.header, self.header.removeprefix(BYTE_ORDER_MARK))
 
 
 def parse_lines(
@@ -164,9 +157,11 @@ def parse_lines(
     return CsvLayout.of(lines).table(lines, overrides, keep)
 
 
-def _split_fields() -> Column:
-    """The fields of a well-formed record without their outer quotes; inner quotes stay doubled."""
-    return F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the fields of each well-formed record, unless they are there. Inner quotes stay doubled."""
+    if _FIELDS in records.columns:
+        return records
+    return records.withColumn(_FIELDS, F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_CONTENT), 1))
 
 
 def _typed(field: str, kind: str) -> str:

@@ -1,24 +1,32 @@
-"""Finding out what a location holds, and reading it. The session is tuned for wide tables on the way."""
+"""Finding out what a location holds, and reading it."""
 
+import logging
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.operators.ranking import ensure_row_id, number_rows
-from flatworth.session import tune
 from flatworth.sources import sinks, storage
-from flatworth.sources.csv import CsvLayout, read_lines
+from flatworth.sources.csv import BROKEN
+from flatworth.sources.csv_files import read_records
+
+# The place of a CSV record in reading order, which unlike an id from the file is never absent or repeated.
+LINE_ID = "line_id"
 
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a catalog table by name, or Parquet files by path."""
     if _TABLE_NAME.fullmatch(location) and not storage.exists(spark, location):
-        return tune(spark).table(location)
-    return tune(spark).read.parquet(location)
+        return spark.table(location)
+    return spark.read.parquet(location)
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
@@ -27,27 +35,43 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
 
 
 def load_table(
-    spark: SparkSession, location: str, key: str = "id", csv_types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    key: str = "id",
+    csv_types: Mapping[str, str] | None = None,
+    quarantine: str | None = None,
+    line_ids: bool = False,
 ) -> DataFrame:
-    """Read a table or CSV files with a header. Rows without a ``key`` column are numbered in reading order.
+    """Read a table or CSV files with a header. Rows without a ``key`` column are numbered from 0.
 
-    CSV columns get lower-case names and inferred types, except those in ``csv_types``. Broken lines are
-    left out, and the rest is parsed only once, into the shared folder.
+    The numbers follow the reading order, or for a view without files the rows' content. CSV columns get lower-case
+    names and inferred types, except those in ``csv_types``, and with ``line_ids`` the column ``line_id`` is added.
+    Broken records go to the table ``quarantine`` with a reason; without such a folder they raise an error.
     """
     if not holds_csv(spark, location):
         table = read_table(spark, location)
-        if key in map(str.lower, table.columns):
-            return table
-        placed = table.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS _order")
-        return number_rows(placed, ["_order"], key).drop("_order")
-    lines = read_lines(tune(spark), location).withColumnRenamed("line_id", "_order")
-    parsed = CsvLayout.of_files(spark, location).table(lines, csv_types, keep=["_order"])
-    return sinks.stage_table(ensure_row_id(parsed, ["_order"], key).drop("_order"), "parsed-csv")
+        return table if key in map(str.lower, table.columns) else _numbered(table, key)
+    layout, lines = read_records(spark, location)
+    broken = lines.withColumn("reason", layout.status()).where(F.col("reason").isin(*BROKEN))
+    if quarantine:
+        if count := sinks.write_table(broken, quarantine).count():
+            log.warning("%d broken lines of %s are in %s.", count, location, quarantine)
+    elif first := broken.first():
+        raise ValueError(f"{first.file_name} has a broken line ({first.reason}); name a quarantine folder to go on.")
+    parsed = layout.table(lines.withColumnRenamed(LINE_ID, "_order"), csv_types, keep=["_order"])
+    table = sinks.stage_table(ensure_row_id(parsed, ["_order"], key), "parsed-csv")
+    return (table.withColumn(LINE_ID, F.col("_order")) if line_ids else table).drop("_order")
 
 
 def load_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read CSV files, or a table of their lines, as a bigint ``line_id``, ``file_name`` and ``line``."""
-    if not holds_csv(spark, location):
-        return read_table(spark, location)
-    numbered = number_rows(read_lines(tune(spark), location), ["line_id"], "number")
-    return numbered.selectExpr("number AS line_id", "file_name", "line")
+    return read_records(spark, location)[1] if holds_csv(spark, location) else read_table(spark, location)
+
+
+def _numbered(table: DataFrame, key: str) -> DataFrame:
+    try:
+        source = table.metadataColumn("_metadata")
+        placed = table.withColumn("_order", F.struct(source["file_path"], source["row_index"]))
+    except AnalysisException:
+        placed = table.withColumn("_order", F.struct(F.to_json(F.struct("*")), F.spark_partition_id()))
+    return number_rows(placed, ["_order"], key).drop("_order")

@@ -60,7 +60,7 @@ def ingest_sales(lines: DataFrame, header: str, folder: str) -> StreamJob:
         counts = read_stored(spark, f"{folder}/line_counts", stored)
         return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    return StreamJob(spark, folder, lines.writeStream.foreachBatch(load), line_counts)
+    return StreamJob(folder, lines.writeStream.foreachBatch(load), line_counts)
 
 
 def ingested_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """A stream with its checkpoint and stored result, and the three ways of storing one exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,43 +10,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flatworth.session import small_table
+from flatworth.session import session_with, small_table
 from flatworth.sources import sinks, storage
 
 # A backlog is worked off in batches of at most this size, each of which commits on its own.
 MAX_BATCH_BYTES = 64 * 1024**3
 
-_settings_lock = threading.Lock()
+# Running figures are stored whole after this many batches, which bounds what a reader has to merge.
+SNAPSHOT_BATCHES = 20
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that keeps its checkpoint in ``folder``, so every start carries on from the last stop.
 
-    ``result`` reads what has been stored so far. ``settings`` are Spark settings for this stream alone.
+    ``result`` reads what has been stored so far.
     """
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start with the given ``DataStreamWriter.trigger``; by default batches follow each other at once."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A stream copies the session's settings as it starts.
-        with _settings(self.spark, self.settings):
-            return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
 
-def watch(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for files that arrive in a folder, with a bound on the size of each batch."""
-    reader = spark.readStream.schema(schema)
+def watch(
+    spark: SparkSession,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> DataStreamReader:
+    """A reader for files that arrive in a folder, with a bound on the size of each batch.
+
+    With ``settings`` the stream is built on a copy of the session, so that they reach no other query.
+    """
+    reader = (session_with(spark, settings) if settings else spark).readStream.schema(schema)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
@@ -57,7 +61,7 @@ def append_rows(stream: DataFrame, folder: str) -> StreamJob:
     """Append the stream to ``folder/table`` through Spark's file sink, whose log hides repeated batches."""
     spark, table = stream.sparkSession, f"{folder}/table"
     writer = stream.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, folder, writer, lambda: read_stored(spark, table, stream.schema))
+    return StreamJob(folder, writer, lambda: read_stored(spark, table, stream.schema))
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -69,29 +73,34 @@ def keep_figures(
     figures: DataFrame,
     keys: Sequence[str],
     folder: str,
-    settings: Mapping[str, str],
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    snapshot_batches: int = SNAPSHOT_BATCHES,
 ) -> StreamJob:
-    """Keep a streaming aggregate current in ``folder/figures``, after passing it through ``enrich``.
+    """Keep a streaming aggregate current under ``folder``, after passing it through ``enrich``.
 
-    Each batch appends the new totals of the keys that it changed, and reading takes the newest row per
-    key. A batch that runs again appends the same totals, so nothing is counted twice.
+    Each batch stores the new totals of the keys that it changed in ``figures``, and every so often all totals go to
+    ``snapshots``. Reading takes the newest row per key from the last snapshot and the batches since. A batch that
+    runs again stores the same totals, so nothing is counted twice.
     """
-    spark, log = figures.sparkSession, f"{folder}/figures"
+    spark = figures.sparkSession
 
     def entries(rows: DataFrame, batch_id: int) -> DataFrame:
         return enrich(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    def store(rows: DataFrame, batch_id: int) -> None:
-        entries(rows, batch_id).write.mode("append").parquet(log)
+    def newest() -> DataFrame:
+        nothing = entries(small_table(spark, [], figures.schema), 0)
+        parts = _current_parts(spark, folder)
+        stored = spark.read.schema(nothing.schema).parquet(*parts) if parts else nothing
+        measures = F.struct(*(name for name in stored.columns if name not in keys))
+        return stored.groupBy(*keys).agg(F.max_by(measures, "batch_id").alias("newest")).select(*keys, "newest.*")
 
-    def current() -> DataFrame:
-        stored = read_stored(spark, log, entries(small_table(spark, [], figures.schema), 0).schema)
-        measures = [name for name in stored.columns if name not in (*keys, "batch_id")]
-        newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*measures), "batch_id").alias("newest"))
-        return newest.select(*keys, "newest.*")
+    def store(rows: DataFrame, batch_id: int) -> None:
+        sinks.write_table(entries(rows, batch_id), f"{folder}/figures/batch={batch_id}")
+        if (batch_id + 1) % snapshot_batches == 0:
+            sinks.write_table_once(newest(), f"{folder}/snapshots/{batch_id}")
 
-    return StreamJob(spark, folder, figures.writeStream.outputMode("update").foreachBatch(store), current, settings)
+    writer = figures.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(folder, writer, lambda: newest().drop("batch_id"))
 
 
 def read_stored(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -101,18 +110,10 @@ def read_stored(spark: SparkSession, table: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment, then leave the session exactly as it was."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _current_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The last finished snapshot, if there is one, and the finished batches after it."""
+    snapshots = (int(path.split("/")[-2]) for path in storage.matching(spark, f"{folder}/snapshots/*/_SUCCESS"))
+    last = max(snapshots, default=-1)
+    batches = (f"{folder}/figures/batch={number}" for number in count(last + 1))
+    parts = list(takewhile(lambda path: storage.is_complete(spark, path), batches))
+    return parts if last < 0 else [f"{folder}/snapshots/{last}", *parts]

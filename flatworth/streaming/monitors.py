@@ -7,7 +7,7 @@ have few keys, and every task adds up its own rows before the shuffle, so their
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.functions.dates import utc_date, utc_month
@@ -25,24 +25,29 @@ ENVELOPE = (EVENT, "received_at", "revised_at")
 FEED_SCHEMA = f"event_id bigint, received_at timestamp, revised_at timestamp, {SALE_SCHEMA}"
 SCORED_SCHEMA = "model_name string, scored_at timestamp, estimate double, paid_price double"
 
-# A stream keeps its number of state partitions for life, and each is committed in every batch.
+# Settings for ``watch``. A stream keeps its number of state partitions for life and commits each in every batch,
+# so totals with few keys get few partitions.
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+SMALL_STATE = {_STATE_PARTITIONS: "4"}
 
+_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def null_profile(feed: DataFrame, folder: str, state_partitions: int = 4) -> StreamJob:
+
+def large_state(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """Settings for ``watch`` that keep growing state on disk, by default in one partition per core."""
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    return {_STATE_PARTITIONS: str(partitions), "spark.sql.streaming.stateStore.providerClass": _STORE_ON_DISK}
+
+
+def null_profile(feed: DataFrame, folder: str) -> StreamJob:
     """Rows, missing values and negative values per column and UTC arrival day; every delivery counts."""
     sale_columns = [name for name in feed.columns if name not in ENVELOPE]
     dated = feed.withColumn("received_day", utc_date(F.col("received_at")))
     daily = value_census(dated, sale_columns, ["received_day"]).drop("zero_one_count")
-    return keep_figures(daily, ["received_day", "column_name"], folder, {_STATE_PARTITIONS: str(state_partitions)})
+    return keep_figures(daily, ["received_day", "column_name"], folder)
 
 
-def error_monitor(scored: DataFrame, folder: str, state_partitions: int = 4) -> StreamJob:
+def error_monitor(scored: DataFrame, folder: str) -> StreamJob:
     """Bias, MAE and RMSE of ``estimate`` against ``paid_price`` per model and UTC day of ``scored_at``."""
     keys = ["model_name", "scored_day"]
     daily = regression_metrics(
@@ -52,14 +57,14 @@ def error_monitor(scored: DataFrame, folder: str, state_partitions: int = 4) ->
         keys,
         ["scored_rows", "skipped_rows", "bias", "mae", "rmse"],
     )
-    return keep_figures(daily, keys, folder, {_STATE_PARTITIONS: str(state_partitions)})
+    return keep_figures(daily, keys, folder)
 
 
-def town_prices(feed: DataFrame, encoder: TargetEncoder, folder: str, state_partitions: int | None = None) -> StreamJob:
+def town_prices(feed: DataFrame, encoder: TargetEncoder, folder: str) -> StreamJob:
     """Each town's mean reported price per UTC month of revision, next to its trained encoding.
 
-    An event counts once however late it is delivered again, so every event id is remembered. That state
-    is kept on disk, by default in as many partitions as the cluster has cores.
+    An event counts once however late it is delivered again, so every event id is remembered. Watch the
+    feed with ``large_state`` for that.
     """
     events = (
         with_positive_price(feed)
@@ -78,8 +83,7 @@ def town_prices(feed: DataFrame, encoder: TargetEncoder, folder: str, state_part
             *rows.columns, F.coalesce("mean", fallback).alias("town_te"), F.isnull("mean").alias("is_unseen")
         )
 
-    partitions = state_partitions or feed.sparkSession.sparkContext.defaultParallelism
-    return keep_figures(monthly, keys, folder, {_STATE_PARTITIONS: str(partitions), **_STATE_ON_DISK}, beside_encoding)
+    return keep_figures(monthly, keys, folder, beside_encoding)
 
 
 def _thin_copies(stream: DataFrame) -> DataFrame:

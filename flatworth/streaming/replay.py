@@ -4,7 +4,7 @@ All rows are delivered, in two waves. The stream stops after the first wave and
 checkpoint for the second.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,16 @@ JobFactory = Callable[[DataFrame], StreamJob]
 _LINE_END = "\r\n"
 
 
-def replay_table(table: DataFrame, key: str, inbox: str, build_job: JobFactory) -> DataFrame:
+def replay_table(
+    table: DataFrame, key: str, inbox: str, build_job: JobFactory, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Deliver a table to ``inbox`` and return the job's result. Waves follow a hash of ``key``, not time."""
 
     def deliver(rows: DataFrame) -> None:
         rows.write.mode("append").parquet(inbox)
 
     def open_stream() -> DataFrame:
-        return watch(table.sparkSession, table.schema).parquet(inbox)
+        return watch(table.sparkSession, table.schema, settings=settings).parquet(inbox)
 
     return _replay(table, F.xxhash64(key) < 0, deliver, open_stream, build_job)
 

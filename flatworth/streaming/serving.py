@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.functions.numeric import finite
 from flatworth.operators.cleaning import fill_gaps
@@ -61,20 +62,31 @@ def encode_features(sales: DataFrame, featurizer: Featurizer, folder: str) -> St
     Each batch is encoded as a table, so that its hot values can be found if an encoder is too large
     to broadcast.
     """
+    return _append_batches(sales, featurizer.transform, folder)
+
+
+def score_sales(sales: DataFrame, pricer: Pricer, folder: str) -> StreamJob:
+    """Append each sale's id, floor area and predicted price to ``folder/table``.
+
+    A pricer with a recipe looks categories up, so like ``encode_features`` it takes each batch as a table.
+    """
+
+    def price(rows: DataFrame) -> DataFrame:
+        stated = rows.withColumn("stated", F.struct(finite("floor_area_sqm").alias("floor_area_sqm")))
+        return pricer.price(stated).select(KEY, "stated.*", PREDICTED)
+
+    return _append_batches(sales, price, folder) if pricer.recipe else append_rows(price(sales), folder)
+
+
+def _append_batches(sales: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str) -> StreamJob:
     spark, table = sales.sparkSession, f"{folder}/table"
 
-    def encode(batch: DataFrame, batch_id: int) -> None:
-        append_batch(featurizer.transform(batch), table, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(transform(batch), table, batch_id)
 
-    def features() -> DataFrame:
+    def stored() -> DataFrame:
         if storage.exists(spark, table):
             return spark.read.parquet(table).drop("batch")
-        return featurizer.transform(small_table(spark, [], sales.schema))
+        return transform(small_table(spark, [], sales.schema))
 
-    return StreamJob(spark, folder, sales.writeStream.foreachBatch(encode), features)
-
-
-def score_sales(sales: DataFrame, pricer: Pricer, folder: str) -> StreamJob:
-    """Append each sale's id, floor area and predicted price to ``folder/table``."""
-    area = finite("floor_area_sqm").alias("floor_area_sqm")
-    return append_rows(pricer.price(sales).select(KEY, area, PREDICTED), folder)
+    return StreamJob(folder, sales.writeStream.foreachBatch(append), stored)

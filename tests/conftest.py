@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from flatworth.session import tune
 from tests.hostile import write_hostile_copy
 from tests.support import AS_IF_LARGE
 
@@ -24,7 +25,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return tune(session)
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("hostile")

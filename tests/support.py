@@ -10,13 +10,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from flatworth.operators.lookup import BROADCAST_BYTES, INLINE_BYTES
+from flatworth.operators.joins import BROADCAST_BYTES
 
 TABLES = ("resale_train", "resale_test", "resale_feed", "train_csv", "test_csv", "validation_log", "fold_output_log")
 
 # Settings that force the paths meant for large data: no shipped dictionaries and no merged partitions.
 AS_IF_LARGE = {
-    INLINE_BYTES: "0",
     BROADCAST_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,5 +1,6 @@
 """The command line, with real CSV files where a job takes them."""
 
+import csv
 import json
 import shutil
 
@@ -22,6 +23,18 @@ def files(spark, small_dir, tmp_path_factory):
     return folders
 
 
+@pytest.fixture(scope="module")
+def line_counts(files):
+    """For each folder the number of its good lines and of its broken ones, according to the csv module."""
+    counts = {}
+    for role, folder in files.items():
+        header, *lines = "".join(file.read_text(encoding="utf-8") for file in folder.iterdir()).split("\n")
+        width, body = len(header.split(",")), [line for line in lines if line not in ("", header)]
+        verdicts = [len(next(csv.reader([line]))) == width and line.count('"') % 2 == 0 for line in body]
+        counts[role] = verdicts.count(True), verdicts.count(False)
+    return counts
+
+
 def run(command, **options):
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
@@ -29,12 +42,22 @@ def run(command, **options):
 @pytest.mark.parametrize(
     "command", ["holdout", "categorical-holdout", "tuned-submission", "cross-validate", "csv-submission"]
 )
-def test_jobs_on_train_and_test_files(files, tmp_path, command):
-    run(command, **files, output=tmp_path, rounds=1)
-    assert json.loads((tmp_path / "report.json").read_text())["settings"]["used"]["rounds"] == 1
-    for folder in tmp_path.glob("*submission"):
-        ids = sorted(int(key) for key, _ in read_csv_folder(folder)[1])
-        assert ids == list(range(len(ids))) != []
+def test_jobs_on_train_and_test_files(files, line_counts, tmp_path, command):
+    run(command, **files, output=tmp_path, rounds=1, partitions=2, seed=5)
+    used = json.loads((tmp_path / "report.json").read_text())["settings"]["used"]
+    assert (used["rounds"], used["partitions"], used["seed"]) == (1, 2, 5)
+    if (tmp_path / "model").exists():
+        run("price", model=tmp_path / "model", test=files["test"], output=tmp_path)
+    submissions = [sorted(int(key) for key, _ in read_csv_folder(folder)[1]) for folder in tmp_path.glob("*submission")]
+    assert submissions and all(ids == list(range(line_counts["test"][0])) for ids in submissions)
+    assert len(pd.read_parquet(tmp_path / "quarantine")) == line_counts["train"][1] + line_counts["test"][1]
+
+
+def test_the_search_takes_candidates_folds_and_seed(files, line_counts, tmp_path):
+    run("search", **files, output=tmp_path, depths=2, folds=2, seed=9, rounds=1)
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert [len(candidate["fold_rmse"]) for candidate in report["candidates"]] == [2, 2] and report["fold_seed"] == 9
+    assert len(read_csv_folder(tmp_path / "submission")[1]) == line_counts["test"][0]
 
 
 @pytest.mark.parametrize("command", ["leak-free-holdout", "compare", "resume"])
@@ -55,9 +78,10 @@ def test_a_model_trained_on_a_table_prices_files_that_lack_a_column(files, small
     assert all(float(price) > 0 for _, price in read_csv_folder(tmp_path / "submission")[1])
 
 
-def test_exploring_files(files, tmp_path):
+def test_exploring_files(files, line_counts, tmp_path):
     run("explore", train=files["train"], output=tmp_path)
-    assert "year_completed" not in pd.read_parquet(tmp_path / "cleaned")
+    cleaned = pd.read_parquet(tmp_path / "cleaned")
+    assert "year_completed" not in cleaned and len(cleaned) == line_counts["train"][0]
     assert len(pd.read_parquet(tmp_path / "reports/strongest_pairs")) == 20
     assert len(pd.read_parquet(tmp_path / "reports/suspected_duplicates")) == 3
 
@@ -100,6 +124,15 @@ def test_csv_files_stream_into_sales_that_a_second_stream_prices(spark, files, s
     assert spark.read.parquet(f"{tmp_path}/table").count() == spark.read.parquet(f"{tmp_path}/loaded/sales").count() > 0
 
 
+def test_a_stored_recipe_prices_a_stream(spark, small_dir, tmp_path):
+    run("holdout", train=location(small_dir, TRAIN), test=location(small_dir, TEST), output=tmp_path, rounds=1, folds=3)
+    assert json.loads((tmp_path / "report.json").read_text())["encoding_folds"] == 3
+    (tmp_path / "inbox").mkdir()
+    shutil.copyfile(location(small_dir, TEST), tmp_path / "inbox/first.parquet")
+    run("stream-prices", model=tmp_path / "model", inbox=tmp_path / "inbox", output=tmp_path)
+    assert sorted(pd.read_parquet(tmp_path / "table").id) == sorted(pd.read_parquet(location(small_dir, TEST)).id)
+
+
 def test_a_query_is_stored_by_name(spark, small_dir, tmp_path):
     run("query", name="preview", data_dir=small_dir, output=tmp_path)
     assert len(pd.read_parquet(tmp_path / "preview")) == 5

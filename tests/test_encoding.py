@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from flatworth.operators.categories import category_counts
 from flatworth.operators.category_encoding import CategoryIndexer, LabelEncoder, capped_dictionary, categorical_columns
 from flatworth.operators.encoder_store import EncoderStore
-from flatworth.operators.lookup import BROADCAST_BYTES, ENTRY_OVERHEAD_BYTES, INLINE_BYTES, Lookup
+from flatworth.operators.joins import BROADCAST_BYTES
+from flatworth.operators.lookup import ENTRY_OVERHEAD_BYTES, Lookup
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans.resales import MARKET_CATEGORIES
 from flatworth.queries import encoding
@@ -21,13 +22,12 @@ LABELLED = "id bigint, k string, y double, fold int"
 ROWS = [(0, "a", 10.0, 0), (1, "a", 20.0, 1), (2, "a", 70.0, 1), (3, "b", 30.0, 0), (4, None, 120.0, 1)]
 
 
-@pytest.fixture(params=["inline", "broadcast", "shuffle"])
+@pytest.fixture(params=["BroadcastHashJoin", "SortMergeJoin"])
 def join_operator(request, configure):
     """Force one way of looking up, and return the join that it should plan."""
-    limits = {"inline": (), "broadcast": (INLINE_BYTES,), "shuffle": (INLINE_BYTES, BROADCAST_BYTES)}
-    for limit in limits[request.param]:
-        configure(limit, "0")
-    return {"inline": None, "broadcast": "BroadcastHashJoin", "shuffle": "SortMergeJoin"}[request.param]
+    if request.param == "SortMergeJoin":
+        configure(BROADCAST_BYTES, "0")
+    return request.param
 
 
 def keys(spark, *items):
@@ -40,8 +40,7 @@ def test_every_way_of_looking_up_gives_the_same_means(spark, join_operator):
     assert values(encoder.transform_out_of_fold(train, "id"), "k_te") == [45, 10, 10, 50, 50]
     encoded = encoder.transform(keys(spark, "a", "b", "z", None, "A", ""), "id")
     assert values(encoded, "k_te") == pytest.approx([100 / 3, 30, 50, 50, 50, 50])
-    plan = final_plan(encoded)
-    assert join_operator in plan if join_operator else "Join" not in plan
+    assert join_operator in final_plan(encoded)
 
 
 def test_scopes_and_categories_cannot_be_confused(spark, join_operator):
@@ -52,13 +51,12 @@ def test_scopes_and_categories_cannot_be_confused(spark, join_operator):
     assert values(lookup.attach(rows, {"k": "found"}, "id", "s"), "found") == list(range(len(pairs)))
 
 
-def test_only_columns_within_the_limits_are_shipped(spark, configure):
-    configure(INLINE_BYTES, 15 * ENTRY_OVERHEAD_BYTES)
+def test_only_columns_within_the_limit_are_shipped(spark, configure):
     configure(BROADCAST_BYTES, 150 * ENTRY_OVERHEAD_BYTES)
     sizes = {"few": 5, "some": 100, "many": 1000}
     train = spark.range(1000).selectExpr("id", "id AS y", *(f"string(id % {n}) AS `{c}`" for c, n in sizes.items()))
     plan = final_plan(TargetEncoder.fit(train, "y").transform(train, "id"))
-    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 1)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
 
 
 @pytest.mark.parametrize("hot", ["'known'", "'unseen'", "NULL"])

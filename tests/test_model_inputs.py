@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flatworth.plans import model_inputs, resales
+from flatworth.plans import holdout_jobs, model_inputs, resales
 from flatworth.plans.holdout_jobs import with_validation_flag
 from flatworth.queries import cleaning, features
-from flatworth.queries.data import TEST, TRAIN, read
+from flatworth.queries.data import TEST, TRAIN, location, read
 from tests.support import assert_same_rows, finite_numbers, out_of_fold_means
 
 
@@ -19,7 +19,7 @@ def by_id(frame):
 def test_holdout_inputs_follow_from_the_cleaned_table(spark, hostile_dir):
     both = by_id(features.main_model_inputs(spark, hostile_dir))
     train, test = both[both.dataset == "train"], both[both.dataset == "test"]
-    cleaned = by_id(cleaning.clean_table(spark, hostile_dir))
+    cleaned = by_id(resales.with_positive_price(cleaning.clean_table(spark, hostile_dir)))
     assert list(both.select_dtypes(object)) == ["dataset"] and len(test) == read(spark, hostile_dir, TEST).count()
 
     for name in resales.MARKET_CATEGORIES:
@@ -35,7 +35,8 @@ def test_holdout_inputs_follow_from_the_cleaned_table(spark, hostile_dir):
 def test_tuned_inputs_encode_the_tuned_features(spark, hostile_dir):
     both = by_id(features.tuned_model_inputs(spark, hostile_dir))
     train, test = both[both.dataset == "train"], both[both.dataset == "test"]
-    featurized, raw_test = by_id(features.tuned_features(spark, hostile_dir)), by_id(read(spark, hostile_dir, TEST))
+    featurized = by_id(resales.with_positive_price(features.tuned_features(spark, hostile_dir)))
+    raw_test = by_id(read(spark, hostile_dir, TEST))
 
     for name in model_inputs.TUNED_PRICE_CATEGORIES:
         expected = out_of_fold_means(featurized[name], featurized.resale_price, train.fold)
@@ -49,6 +50,25 @@ def test_tuned_inputs_encode_the_tuned_features(spark, hostile_dir):
     pd.testing.assert_series_equal(train.prestige_cbd_interaction, featurized.prestige_cbd_interaction)
 
 
+@pytest.mark.parametrize(
+    ("query", "job"),
+    [
+        (features.main_model_inputs, holdout_jobs.run_holdout),
+        (features.tuned_model_inputs, holdout_jobs.run_tuned_submission),
+    ],
+)
+def test_the_shown_inputs_are_those_of_the_job(spark, hostile_dir, tmp_path, monkeypatch, query, job):
+    def stop_before_fitting(inputs, *arguments, **details):
+        raise InterruptedError(inputs)
+
+    monkeypatch.setattr(holdout_jobs, "_fit", stop_before_fitting)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, location(hostile_dir, TRAIN), location(hostile_dir, TEST), str(tmp_path))
+    (inputs,), shown = stopped.value.args, query(spark, hostile_dir)
+    for name, table in (("train", inputs.train.drop("is_validation")), ("test", inputs.test)):
+        assert_same_rows(shown.where(F.col("dataset") == name).select(table.columns), table)
+
+
 def test_validation_rows_teach_the_leak_free_features_nothing(spark, small_dir):
     sales = with_validation_flag(read(spark, small_dir, TRAIN), 0.2)
     inputs = model_inputs.leak_free_inputs(sales)
@@ -75,5 +95,8 @@ def test_features_and_label_are_apart_and_free_of_gaps(spark, hostile_dir):
     numbers = finite_numbers(read(spark, hostile_dir, TRAIN)).query("resale_price > 0")
     label = numbers.pop("resale_price")
     rows = by_id(features.split_features_label(spark, hostile_dir))
-    np.testing.assert_allclose(np.stack(rows.features), numbers.fillna(numbers.mean()).fillna(0), rtol=1e-9)
+    expected = []
+    for _, column in numbers.dropna(axis=1, how="all").items():
+        expected += [column.fillna(column.mean()), column.isna()] if column.hasnans else [column]
+    np.testing.assert_allclose(np.stack(rows.features), np.column_stack(expected), rtol=1e-9)
     np.testing.assert_allclose(rows.label, np.log1p(label))

@@ -7,11 +7,11 @@ import pytest
 from flatworth.models.settings import LIGHT, Budget
 from flatworth.operators.target_encoding import TargetEncoder
 from flatworth.plans.pricing import Pricer, run_training
-from flatworth.queries import streams
+from flatworth.queries import streams, trials
 from flatworth.queries.data import TEST, TRAIN, TRAIN_CSV, location, read
 from flatworth.session import small_table
 from flatworth.streaming import ingest, monitors, serving
-from flatworth.streaming.jobs import watch
+from flatworth.streaming.jobs import keep_figures, watch
 from tests.support import assert_same_rows
 
 EVENTS = "event_id bigint, revised_at timestamp, town string, resale_price double"
@@ -25,8 +25,8 @@ def deliver(frame, folder, files=1):
     frame.repartition(files).write.mode("append").parquet(f"{folder}/inbox")
 
 
-def arrivals(spark, schema, folder):
-    return watch(spark, schema, files_per_batch=1).parquet(f"{folder}/inbox")
+def arrivals(spark, schema, folder, settings=None):
+    return watch(spark, schema, files_per_batch=1, settings=settings).parquet(f"{folder}/inbox")
 
 
 def crash_before_last_commit(folder):
@@ -43,7 +43,9 @@ def test_an_event_counts_once_across_batches_restarts_and_years(spark, tmp_path)
 
     def run(*events):
         deliver(small_table(spark, events, EVENTS), tmp_path)
-        job = monitors.town_prices(arrivals(spark, EVENTS, tmp_path), encoder, str(tmp_path), state_partitions=2)
+        feed = arrivals(spark, EVENTS, tmp_path, monitors.large_state(spark, partitions=2))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        job = monitors.town_prices(feed, encoder, str(tmp_path))
         job.drain()
         return job.result()
 
@@ -51,7 +53,20 @@ def test_an_event_counts_once_across_batches_restarts_and_years(spark, tmp_path)
     crash_before_last_commit(tmp_path)
     figures = run(first, (3, instant(2021, 7, 1), "A", 200.0), (4, instant(2021, 7, 1), "A", 0.0))
     assert_same_rows(figures, [("2021-07", "A", 2, 150.0, 10.0, False), ("2030-01", "B", 1, 7.0, 20.0, True)])
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+
+
+def test_figures_are_read_from_the_last_snapshot_on(spark, tmp_path):
+    for keys in ("ab", "a", "c", "a", "b"):
+        deliver(small_table(spark, zip(keys), "k string"), tmp_path)
+    counts = arrivals(spark, "k string", tmp_path, monitors.SMALL_STATE).groupBy("k").count()
+    job = keep_figures(counts, ["k"], str(tmp_path), snapshot_batches=2)
+    job.drain()
+    assert_same_rows(job.result(), [("a", 3), ("b", 2), ("c", 1)])
+    assert {tuple(path.split("/")[-3:-1]) for path in job.result().inputFiles()} == {
+        ("snapshots", "3"),
+        ("figures", "batch=4"),
+    }
 
 
 def test_daily_errors_are_current_after_every_batch(spark, tmp_path):
@@ -117,7 +132,7 @@ def test_streamed_prices_equal_those_of_the_unsaved_model(spark, hostile_dir, tm
 
 
 def test_streamed_prices_are_plausible(spark, medium_dir):
-    priced = streams.stream_score(spark, medium_dir).toPandas()
+    priced = trials.stream_score(spark, medium_dir).toPandas()
     paid = read(spark, medium_dir, TRAIN).select("resale_price").toPandas().resale_price
     assert priced.id.is_unique and len(priced) == read(spark, medium_dir, TEST).count()
     assert priced.predicted_price.between(paid.min(), paid.max()).all()
