@@ -44,9 +44,13 @@ _FIELDS = "_fields"
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The header line of a set of CSV files, and how to read the ``line`` column against it."""
+    """The header line of a set of CSV files, and how to read the ``line`` column against it.
+
+    Every line that equals the header is taken for one, unless the caller has already ``removed_headers``.
+    """
 
     header: str
+    removed_headers: bool = False
 
     @classmethod
     def of(cls, lines: DataFrame) -> "CsvLayout":
@@ -147,6 +151,8 @@ class CsvLayout:
         return self.parse(records, self.infer_types(records, overrides), keep)
 
     def _is_header(self) -> Column:
+        if self.removed_headers:
+            return F.lit(False)
         return F.col("line").isin(self.header, self.header.removeprefix(BYTE_ORDER_MARK))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flatworth.operators.ranking import ensure_row_id, number_rows
 from flatworth.sources import sinks, storage
-from flatworth.sources.csv import BROKEN
+from flatworth.sources.csv import BROKEN, CsvLayout
 from flatworth.sources.csv_files import read_records
 
 # The place of a CSV record in reading order, which unlike an id from the file is never absent or repeated.
@@ -52,7 +52,10 @@ def load_table(
         table = read_table(spark, location)
         return table if key in map(str.lower, table.columns) else _numbered(table, key)
     layout, lines = read_records(spark, location)
-    broken = lines.withColumn("reason", layout.status()).where(F.col("reason").isin(*BROKEN))
+    if len(layout.names) == 1:
+        # In a single column, a later line that equals the header is just a value.
+        layout, lines = CsvLayout(layout.header, removed_headers=True), lines.where("NOT is_first")
+    broken = lines.drop("is_first").withColumn("reason", layout.status()).where(F.col("reason").isin(*BROKEN))
     if quarantine:
         if count := sinks.write_table(broken, quarantine).count():
             log.warning("%d broken lines of %s are in %s.", count, location, quarantine)
@@ -65,7 +68,10 @@ def load_table(
 
 def load_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read CSV files, or a table of their lines, as a bigint ``line_id``, ``file_name`` and ``line``."""
-    return read_records(spark, location)[1] if holds_csv(spark, location) else read_table(spark, location)
+    if not holds_csv(spark, location):
+        return read_table(spark, location)
+    _, lines = read_records(spark, location)
+    return lines.drop("is_first")
 
 
 def _numbered(table: DataFrame, key: str) -> DataFrame:

@@ -14,8 +14,8 @@ from flatworth.sources.tables import load_table
 from tests.support import assert_same_rows, values
 
 
-def test_written_sales_all_come_back(spark, hostile_dir, tmp_path):
-    sales = read(spark, hostile_dir, TEST)
+def test_written_sales_all_come_back(spark, large_dir, hostile_dir, tmp_path):
+    sales = read(spark, large_dir, TEST).union(read(spark, hostile_dir, TEST))
     sinks.write_csv(sales, f"{tmp_path}/sales")
     loaded = load_resales(spark, f"{tmp_path}/sales")
     assert_same_rows(loaded.select("id"), sales.select("id"))
