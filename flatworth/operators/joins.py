@@ -50,12 +50,15 @@ class SideTable:
         row_bytes = _value_bytes(F.struct("*"), self.frame.schema) + ROW_OVERHEAD_BYTES
         return self.frame.agg(F.sum(row_bytes)).first()[0] or 0
 
-    def attach(self, rows: DataFrame, name: str, on: Sequence[Column] = (), how: str = "left") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, name: str, on: Sequence[Column] = (), how: str = "left", census: DataFrame | None = None
+    ) -> DataFrame:
         """Add ``name``, a struct of the other columns of the matching row, or null where none matches.
 
         ``on`` gives the keys of ``rows`` if they are not columns of the same names. Null keys match
         nothing, and ``how="inner"`` drops rows without a match. The table is broadcast if its measured
-        size allows, and otherwise joined through a salted shuffle; the result is the same.
+        size allows, and otherwise joined through a salted shuffle; the result is the same. Hot keys are
+        counted in ``rows``, or in ``census`` if that has the same keys and is cheaper to scan.
         """
         aliases = [unused_name(rows, f"{name}_key{i}") for i in range(len(self.keys))]
         others = [column for column in self.frame.columns if column not in self.keys]
@@ -63,10 +66,15 @@ class SideTable:
         # Equal keys of different types would hash apart.
         kinds = (self.frame.schema[key].dataType for key in self.keys)
         keys = [key.try_cast(kind) for key, kind in zip(on or map(F.col, self.keys), kinds, strict=True)]
-        pairs = list(zip(keys, map(F.col, aliases), strict=True))
         if self.may_broadcast and self.size <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(side), [ours == theirs for ours, theirs in pairs], how).drop(*aliases)
-        return join_salted(rows, side, pairs, hot_keys(rows, keys), how).drop(*aliases)
+            matches = [key == F.col(alias) for key, alias in zip(keys, aliases, strict=True)]
+            return rows.join(F.broadcast(side), matches, how).drop(*aliases)
+
+        hot = hot_keys(rows if census is None else census, keys)
+        # Derived keys become columns first, or the shuffle would carry all that they are derived from.
+        derived = {unused_name(rows, f"{name}_own{i}"): key for i, key in enumerate(keys)} if on else {}
+        pairs = list(zip(map(F.col, derived) if derived else keys, map(F.col, aliases), strict=True))
+        return join_salted(rows.withColumns(derived), side, pairs, hot, how).drop(*aliases, *derived)
 
 
 def join_salted(

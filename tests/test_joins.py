@@ -1,10 +1,13 @@
 """Side tables of any size against rows with any skew."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from flatworth.operators.joins import BROADCAST_BYTES, SideTable, hot_keys
 from flatworth.session import small_table
+from flatworth.sources.sinks import stage_table
 from tests.support import assert_same_rows, final_plan
 
 
@@ -28,3 +31,11 @@ def test_identical_rows_are_spread_over_the_tasks(spark, as_if_large, hot):
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
     assert sum(task[1] for task in tasks) == 24_000 and max(task[1] for task in tasks) < 2 * 24_000 / 8
     assert sum(task[2] for task in tasks) == 50 + 12_000 * (hot == "7")
+
+
+def test_a_derived_key_is_shuffled_without_its_source(spark, as_if_large):
+    rows = stage_table(spark.range(50).selectExpr("id", "repeat('x', int(id)) AS body"), "bodies")
+    side = SideTable.store(spark.range(10).selectExpr("id AS k", "id * 2 AS v"), "k")
+    joined = side.attach(rows, "found", on=[F.length("body")]).select("id", "found.v")
+    assert_same_rows(joined, [(i, 2 * i if i < 10 else None) for i in range(50)])
+    assert not re.search(r"(Exchange|Sort).*body", final_plan(joined))
