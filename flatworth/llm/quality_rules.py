@@ -45,7 +45,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     counted = with_computed(documents, _structure, text_statistics.SCHEMA, text_bytes())
     words = F.col("n_words")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    cleaned = _without_lines(counted, _lines_to_remove(documents, rules, host), rules, host)
+    cleaned = _without_lines(counted, documents, rules, host)
     return cleaned.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 
@@ -58,7 +58,7 @@ def remove_frequent_lines(
     without letters or digits always stay. Exact copies count as one document, so that a text does not wipe
     itself out by being popular. Documents without a host form one host. A null text stays null.
     """
-    return _without_lines(documents, _lines_to_remove(documents, rules, host), rules, host)
+    return _without_lines(documents, documents, rules, host)
 
 
 def _structure(texts: pa.Array) -> dict:
@@ -105,8 +105,9 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> SideTable:
     return SideTable.store(frequent.drop("of_host"), "host", "hash")
 
 
-def _without_lines(documents: DataFrame, removals: SideTable, rules: QualityRules, host: str) -> DataFrame:
-    name = unused_name(documents, "removal")
+def _without_lines(rows: DataFrame, documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+    """``rows`` are the ``documents`` with any further columns, which the passes that only count do not compute."""
+    name = unused_name(rows, "removal")
     removal = F.col(name)
 
     def remaining(lines: Column) -> Column:
@@ -120,4 +121,5 @@ def _without_lines(documents: DataFrame, removals: SideTable, rules: QualityRule
         "n_removed_lines": F.coalesce(F.array_size(removal["positions"]), F.lit(0)).cast("bigint"),
         "depleted": F.coalesce(removal["share"] > rules.max_removed_share, F.lit(False)),
     }
-    return removals.attach(documents, name, on=[F.xxhash64(host), digest()]).withColumns(added).drop(name)
+    removals = _lines_to_remove(documents, rules, host)
+    return removals.attach(rows, name, on=[F.xxhash64(host), digest()], census=documents).withColumns(added).drop(name)
