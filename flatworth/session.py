@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +22,21 @@ CONCURRENT_JOBS = 5
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _HOTSPOT_METHOD_BYTES = 8000
 
+# Settings that only take effect when a session starts. The jobs run many similar plans one after another, so
+# compiled code is kept, and shared between the session's copies, and no call site is recorded per expression.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "flatworth") -> SparkSession:
     """Return a session for the command line; master and resources come from ``spark-submit``."""
     return tune(
         SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -48,7 +59,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     inherited = own.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(name) != value:
-            own.conf.set(name, value)
+            # A builder can leave settings of the whole application in a session, where they have no effect.
+            with suppress(AnalysisException):
+                own.conf.set(name, value)
     return own
 
 

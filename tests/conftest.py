@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from flatworth.session import tune
+from flatworth.session import STARTUP_SETTINGS, tune
 from tests.hostile import write_hostile_copy
 from tests.support import AS_IF_LARGE
 
@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.stage.maxConsecutiveAttempts", "20")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC, so that a day taken in local time shows.
