@@ -2,13 +2,15 @@
 
 import csv
 import math
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.operators.joins import BROADCAST_BYTES
 
@@ -97,6 +99,29 @@ def final_plan(frame: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+@contextmanager
+def losing_executor_state(spark: SparkSession, times: int = 12, every_seconds: float = 0.5) -> Iterator[None]:
+    """Drop all shuffle output and cached blocks again and again, as lost executors would."""
+    context = spark.sparkContext._jsc
+    environment, done = context.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if done.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

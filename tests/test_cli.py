@@ -50,7 +50,10 @@ def test_jobs_on_train_and_test_files(files, line_counts, tmp_path, command):
         run("price", model=tmp_path / "model", test=files["test"], output=tmp_path)
     submissions = [sorted(int(key) for key, _ in read_csv_folder(folder)[1]) for folder in tmp_path.glob("*submission")]
     assert submissions and all(ids == list(range(line_counts["test"][0])) for ids in submissions)
-    assert len(pd.read_parquet(tmp_path / "quarantine")) == line_counts["train"][1] + line_counts["test"][1]
+    unpriced = pd.read_parquet(tmp_path / "quarantine").reason == "unpriced"
+    assert (~unpriced).sum() == line_counts["train"][1] + line_counts["test"][1]
+    if command == "csv-submission":
+        assert len(read_csv_folder(tmp_path / "oof_predictions")[1]) + unpriced.sum() == line_counts["train"][0]
 
 
 def test_the_search_takes_candidates_folds_and_seed(files, line_counts, tmp_path):

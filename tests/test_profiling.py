@@ -1,5 +1,8 @@
 """Column reports on tables that have nothing to report, and what the reports ask of Spark."""
 
+import math
+import re
+
 import pytest
 
 from flatworth.operators import categories, correlation, duplicates, profiling, quantiles
@@ -13,6 +16,17 @@ def empty(spark):
     return small_table(spark, [], "x double, k string")
 
 
+def without_broadcast_sides(plan):
+    """The operators that the table's own rows pass through."""
+    kept, skipped_from = [], math.inf
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth <= skipped_from:
+            skipped_from = depth if "BroadcastQueryStage" in line else math.inf
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def test_an_empty_table_still_has_a_row_for_every_column(empty):
     census = profiling.value_census(empty, ["x"])
     assert_same_rows(profiling.null_counts(census), [("x", 0, None, 1)])
@@ -36,7 +50,9 @@ def test_an_empty_table_still_has_a_row_for_every_pair(empty):
 )
 def test_row_level_queries_neither_shuffle_nor_leave_the_jvm(spark, small_dir, name):
     plan = final_plan(catalogue()[name](spark, small_dir))
-    assert not [node for node in ("Exchange", "Join", "Python", "MapInArrow") if node in plan]
+    assert "Python" not in plan and "Arrow" not in plan
+    on_the_rows = without_broadcast_sides(plan)
+    assert "FileScan" in on_the_rows and not re.search("Exchange|(?<!BroadcastHash)Join", on_the_rows)
 
 
 def test_scans_read_only_their_columns_and_push_their_filters(spark, small_dir, configure):
