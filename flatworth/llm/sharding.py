@@ -12,8 +12,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatworth.llm.keys import with_rank_among
@@ -53,8 +54,8 @@ def assign_shards(records: DataFrame, key: Sequence[Column | str], size: Column,
     """Add ``shard`` and ``slot``, the row's place from 0 within its shard. Both rise with ``key``.
 
     Nulls in the key sort first. Rows with equal keys, repeated rows included, keep their reading order and are
-    split between shards like any others. A size that is null or below 1 counts as 1. With very few or very
-    large records some shards stay empty.
+    split between shards like any others. A size that is null or below 1 counts as 1. A record larger than a shard
+    counts as one shard's worth, so shards stay empty only if there are fewer records than shards.
     """
     spark = records.sparkSession
     order, weight, part, first_slot = (unused_name(records, name) for name in ("order", "weight", "range", "slot"))
@@ -81,6 +82,14 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return write_table(sharded.sortWithinPartitions("shard", "slot"), folder, "shard")
 
 
+class _Range(NamedTuple):
+    """What lies between two neighbouring splitters."""
+
+    range: int
+    rows: int
+    bytes: int
+
+
 @dataclass(frozen=True)
 class _Splitters:
     """The first key of every range but the first."""
@@ -90,8 +99,6 @@ class _Splitters:
 
     def locate(self, records: DataFrame, key: str, name: str) -> DataFrame:
         """Add ``name``, the number of each record's range."""
-        if not self.count:
-            return records.withColumn(name, F.lit(0))
         return with_rank_among(records, name, F.col(key), self.keys, self.count)
 
     def including(self, more: DataFrame) -> "_Splitters":
@@ -99,14 +106,15 @@ class _Splitters:
         return _Splitters(keys, keys.count())
 
 
-def _choose_splitters(records: DataFrame, settings: Sharding) -> tuple[_Splitters, list[Row]]:
+def _choose_splitters(records: DataFrame, settings: Sharding) -> tuple[_Splitters, list[_Range]]:
     """Subdivide until no range is overfull. Also returns the ranges that hold rows, in order, with their totals."""
     spark = records.sparkSession
     wanted = max(settings.shards * _RANGES_PER_SHARD, shuffle_partitions(spark) * _RANGES_PER_TASK)
     splitters, draw = _Splitters(records.select("key").limit(0)), 0
     while True:
         placed = splitters.locate(records, "key", "range")
-        totals = sorted(placed.groupBy("range").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect())
+        weighed = placed.groupBy("range").agg(F.count("*"), F.sum("size")).collect()
+        totals = _with_giants_capped(sorted(map(_Range._make, weighed)), settings.shards)
         overfull = _overfull(totals, wanted, settings)
         if not overfull:
             return splitters, totals
@@ -115,7 +123,18 @@ def _choose_splitters(records: DataFrame, settings: Sharding) -> tuple[_Splitter
         draw += 1
 
 
-def _overfull(totals: Sequence[Row], wanted: int, settings: Sharding) -> list[tuple[int, int, int, int]]:
+def _with_giants_capped(totals: Sequence[_Range], shards: int) -> list[_Range]:
+    """Let each record that overfills a shard on its own count for only what the other shards then get."""
+    rest = sum(one.bytes for one in totals)
+    for size in sorted((one.bytes for one in totals if one.rows == 1), reverse=True):
+        if size * shards <= rest or size == rest:
+            break
+        rest, shards = rest - size, shards - 1
+    share = max(rest // shards, 1)
+    return [one._replace(bytes=min(one.bytes, share)) if one.rows == 1 else one for one in totals]
+
+
+def _overfull(totals: Sequence[_Range], wanted: int, settings: Sharding) -> list[tuple[int, int, int, int]]:
     """The ranges to cut again, each with its number of parts."""
     all_rows, all_bytes = sum(one.rows for one in totals), sum(one.bytes for one in totals)
     row_target = max(1, min(settings.max_range_rows // 2, math.ceil(all_rows / wanted)))
@@ -149,7 +168,7 @@ def _quantiles(records: DataFrame, seed: int, draw: int) -> DataFrame:
     return ranked.withColumn("before", F.lag("quantile").over(in_order)).where("quantile > before").select("key")
 
 
-def _place_ranges(totals: Sequence[Row], shards: int) -> list[tuple[int, int, int]]:
+def _place_ranges(totals: Sequence[_Range], shards: int) -> list[tuple[int, int, int]]:
     """Give each range to the shard in which its middle byte falls, after the rows that the shard already has."""
     all_bytes, filled = sum(one.bytes for one in totals), [0] * shards
     places = []

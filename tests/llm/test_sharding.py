@@ -61,6 +61,12 @@ def test_identical_rows_are_shared_out(spark):
     assert sorted((row.shard, row.slot) for row in rows) == [(shard, slot) for shard in range(9) for slot in range(10)]
 
 
+def test_records_larger_than_a_shard_leave_none_empty(spark):
+    records = spark.range(602).selectExpr("id", "if(id IN (0, 301), 1000000, 10) AS size")
+    sizes = assign_shards(records, ["id"], F.col("size"), Sharding(8)).groupBy("shard").sum("size")
+    assert [size for _, size in sorted(sizes.collect())] == [1_000_000, 1000, 1000, 1000] * 2
+
+
 def test_odd_rows_are_written_whole(spark, tmp_path):
     table = with_clashes(odd_documents(spark))
     rows = write_shards(assign_shards(table, ["doc_id"], record_size(), Sharding(3)), str(tmp_path / "out")).collect()
