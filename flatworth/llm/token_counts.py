@@ -2,13 +2,11 @@
 
 import base64
 import hashlib
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import pairwise
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +18,10 @@ from flatworth.llm.vocabularies import read_vocabulary
 # How byte-level BPE vocabularies usually split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The encoder's pattern matcher runs out of stack on an unbroken run of about a million characters.
-MAX_RUN_CHARS = 400_000
-_LONG_RUN = re.compile(rf"(?<!\S)\S{{{MAX_RUN_CHARS},}}|(?<!\s)\s{{{MAX_RUN_CHARS},}}")
+# The encoder's own pattern matcher runs out of stack on an unbroken run of about a million characters. Longer
+# texts than this are split by the same pattern beforehand, which is slower but gives the same tokens.
+SAFE_CHARS = 400_000
+_WHOLE_TEXT = r"(?s).+"
 
 
 @dataclass(frozen=True)
@@ -41,13 +40,22 @@ class BytePairTokenizer:
         return cls(f"{name}@{hashlib.sha256(ranks + pattern.encode()).hexdigest()[:8]}", ranks, pattern)
 
     def count(self, text: str) -> int:
-        """The tokens of a whole text. A run longer than ``MAX_RUN_CHARS`` is merged in pieces of that length."""
-        return sum(len(self._encoding.encode_ordinary(piece)) for piece in _bounded_pieces(text))
+        """The tokens of a whole text of any length."""
+        if len(text) <= SAFE_CHARS:
+            return len(self._for_texts.encode_ordinary(text))
+        return sum(len(self._for_pieces.encode_ordinary(piece[0])) for piece in regex.finditer(self.pattern, text))
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
+    def _for_texts(self) -> tiktoken.Encoding:
+        return self._encoding(self.pattern)
+
+    @cached_property
+    def _for_pieces(self) -> tiktoken.Encoding:
+        return self._encoding(_WHOLE_TEXT)
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-        return tiktoken.Encoding(self.version, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(self.version, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def count_tokens(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -61,9 +69,3 @@ def _counts(tokenizer: Broadcast, texts: pa.Array) -> dict:
     rows = texts.to_pylist()
     tokens = [tokenizer.value.count(text.decode(errors="replace")) for text in rows]
     return {"n_tokens": tokens, "n_bytes": list(map(len, rows))}
-
-
-def _bounded_pieces(text: str) -> Iterator[str]:
-    runs = _LONG_RUN.finditer(text) if len(text) > MAX_RUN_CHARS else ()
-    cuts = [cut for run in runs for cut in range(run.start() + MAX_RUN_CHARS, run.end(), MAX_RUN_CHARS)]
-    return (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from flatworth.llm import queries
-from flatworth.llm.token_counts import MAX_RUN_CHARS, BytePairTokenizer, count_tokens
+from flatworth.llm.token_counts import SAFE_CHARS, BytePairTokenizer, count_tokens
 from flatworth.llm.token_ledger import TokenLedger
 from flatworth.llm.vocabularies import vocabulary_path
 from flatworth.session import small_table
@@ -47,8 +47,10 @@ def test_counts_match_another_implementation_of_the_vocabulary(spark, small_dir,
 
 
 def test_unbroken_runs_of_any_length_are_counted(tokenizer):
-    assert tokenizer.count(" " * (3 * MAX_RUN_CHARS)) == 3 * MAX_RUN_CHARS
-    assert tokenizer.count("a" * (3 * MAX_RUN_CHARS)) == 3 * MAX_RUN_CHARS // 4
+    assert tokenizer.count(" " * (3 * SAFE_CHARS)) == 3 * SAFE_CHARS
+    assert tokenizer.count("a" * (3 * SAFE_CHARS)) == 3 * SAFE_CHARS // 4
+    text = f"It's 2 {'the' * SAFE_CHARS}  end\n"
+    assert tokenizer.count(text) == len(Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")).encode(text))
 
 
 def test_totals_equal_a_recount_after_every_batch(spark, ledger):
