@@ -2,12 +2,14 @@
 
 All n-grams stand in one global order, that of their 64-bit hashes, which is cut into fragments. A text's set thus
 falls into one segment per fragment. The overlap of two texts is counted in each fragment separately, and the
-partial overlaps are summed per pair. Three exact filters decide which pairs are worth that:
+partial overlaps are summed per pair. Four exact filters decide which pairs are worth that:
 
 1. Copies of a text are one node.
 2. A text with too many n-grams that no other text has cannot reach the threshold. Each fragment finds its lone
    n-grams, and their numbers are summed per text. Most of a corpus ends here.
 3. Two similar texts must share one of their rarest n-grams, early enough in both for the rest to suffice.
+4. Cut much finer, each fragment in which one text has an odd and the other an even number of n-grams holds one that
+   they do not share. Comparing these bits rules out variants of one text that are each a little too far apart.
 
 Grouping never lists the pairs of a large group: each text is first compared with the most central texts that share
 its rare n-grams, and afterwards only with those that it is not yet connected to.
@@ -38,6 +40,8 @@ _RARE = 4
 # Stands in for the owner of an n-gram that several texts of one batch have.
 _SEVERAL = 0
 _SCREEN_SLICE_BYTES = 4 << 20
+# So many leading bits of an n-gram name its fine fragment.
+_FINE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -227,30 +231,42 @@ class JaccardJoin:
         )
         lists = SideTable.store(mixed.where("outsiders > 0"), "ngram", may_broadcast=False)
         open_entries = lists.attach(entries.select("ngram", "node", "size", "reach", "group"), "list", how="inner")
+        open_entries = open_entries.join(self._parities().hint("merge"), "node")
 
         def blocks(count: str) -> tuple[Column, Column]:
             number = F.ceil(F.col("list")[count] / self._similarity.block_texts)
             return F.pmod(F.xxhash64("node"), number), F.explode(F.sequence(F.lit(0).cast("bigint"), number - 1))
 
         (own_row, all_rows), (own_column, all_columns) = blocks("outsiders"), blocks("texts")
-        text = F.struct("node", "size", "reach", "group", F.expr("group = list.largest AS inside"))
+        text = F.struct("node", "size", "reach", "group", "parities", F.expr("group = list.largest AS inside"))
         left = open_entries.where("group <> list.largest").select("ngram", own_row, all_columns, text)
         right = open_entries.select("ngram", all_rows, own_column, text)
         block = ["ngram", "block_row", "block_column"]
         met = left.toDF(*block, "x").join(right.toDF(*block, "y").hint("merge"), block)
-        possible = met.where("x.group <> y.group AND (y.inside OR x.node < y.node)").where(
-            "x.size <= y.reach AND y.size <= x.reach"
+        above, below = self._similarity.ratio
+        unshared = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(2**_FINE_BITS // 64))
+        possible = (
+            met.where("x.group <> y.group AND (y.inside OR x.node < y.node)")
+            .where("x.size <= y.reach AND y.size <= x.reach")
+            .where(f"bigint({unshared}) * {below + above} <= (x.size + y.size) * {below - above}")
         )
         return possible.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
 
+    def _parities(self) -> DataFrame:
+        """Per ``node``, one bit for each fine fragment that says whether its n-grams there are odd in number."""
+        postings = self._segments.select("node", F.explode("ngrams").alias("ngram"))
+        placed = postings.withColumn("fine", F.shiftrightunsigned("ngram", 64 - _FINE_BITS).cast("int"))
+        words = (f"bit_xor(if(fine DIV 64 = {i}, shiftleft(1L, fine % 64), 0))" for i in range(2**_FINE_BITS // 64))
+        return placed.groupBy("node").agg(F.array(*map(F.expr, words)).alias("parities"))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, counted fragment by fragment, add up to a link."""
         above, below = self._similarity.ratio
         segments = SideTable(self._segments, ("node", "fragment"), may_broadcast=False)
         last = F.lit(self._similarity.fragments - 1).cast("bigint")
-        work = stage_table(pairs, "pairs").withColumn("fragment", F.explode(F.sequence(F.lit(0), last)))
+        work = wanted = stage_table(pairs, "pairs").withColumn("fragment", F.explode(F.sequence(F.lit(0), last)))
         for end, name in (("a", "x"), ("b", "y")):
-            work = segments.attach(work, name, on=[F.col(end), F.col("fragment")], how="inner")
+            work = segments.attach(work, name, on=[F.col(end), F.col("fragment")], how="inner", census=wanted)
         partial_overlap = F.size(F.array_intersect("x.ngrams", "y.ngrams"))
         summed = work.groupBy("a", "b").agg(
             F.sum(partial_overlap).alias("overlap"), F.expr("max(x.size + y.size) AS sizes")

@@ -58,14 +58,29 @@ def test_links_and_components_match_all_pairs(spark, width, threshold):
     )
 
 
-def test_large_groups_are_joined_without_listing_their_pairs(spark, as_if_large, monkeypatch):
-    verify, compared = JaccardJoin._verified, []
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs whose overlaps get counted."""
+    verify, counts = JaccardJoin._verified, []
 
     def counting(self, pairs):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_variants_that_are_a_little_too_far_apart_are_not_all_compared(spark, compared):
+    texts = [edited(prose(1, 150), seed, 3) for seed in range(300)]
+    pairs = list(combinations(enumerate(shingles(text, 5) for text in texts), 2))
+    roots = smallest_reachable((a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y))
+    rows = JaccardJoin(documents(spark, texts)).components().collect()
+    assert roots and {row.doc_id: row.component_id for row in rows} == {i: roots.get(i, i) for i in range(300)}
+    assert sum(compared) < len(pairs) / 50
+
+
+def test_large_groups_are_joined_without_listing_their_pairs(spark, as_if_large, compared):
     texts = [edited(prose(1, 150), seed, 1) for seed in range(600)] + [prose(2)] * 600 + list(map(prose, range(3, 603)))
     rows = JaccardJoin(documents(spark, texts).repartition(6)).components().collect()
     assert Counter(row.component_id for row in rows) == {0: 600, 600: 600} | dict.fromkeys(range(1200, 1800), 1)
