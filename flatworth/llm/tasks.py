@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flatworth.llm.ragged import offsets_of
 from flatworth.operators.columns import unused_name
 from flatworth.session import run_folder
 from flatworth.sources import storage
@@ -29,6 +30,10 @@ Kernel = Callable[..., Mapping[str, Any]]
 SLICE_SIZE = 1 << 20
 _ROWS_AT_ONCE = 512
 
+# A batch on its way to Python exists several times over outside the JVM's heap, and the workers keep that memory.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -73,7 +78,7 @@ def computed_rows(
 def streamed_rows(frame: DataFrame, task: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """The rows that ``task`` yields while it goes through a partition, for work that reads or writes files."""
     struct = StructType.fromDDL(schema)
-    supply_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     arrow_schema = _arrow_schema(frame.sparkSession, struct)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -88,7 +93,14 @@ def streamed_rows(frame: DataFrame, task: Callable[[Iterator[tuple]], Iterator[t
     return frame.toDF(*(f"input{i}" for i in range(len(frame.columns)))).mapInArrow(compute, struct)
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. This bounds its Arrow batches, unless it has a bound of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
     if spark.sparkContext in _supplied:
         return
@@ -131,12 +143,12 @@ def _in_chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
 def _sliced(
     spark: SparkSession, kernel: Kernel, struct: StructType, slice_size: int
 ) -> Callable[[Sequence[pa.Array]], Iterator[pa.RecordBatch]]:
-    supply_library(spark)
+    prepare_session(spark)
     schema = _arrow_schema(spark, struct)
 
     def run(columns: Sequence[pa.Array]) -> Iterator[pa.RecordBatch]:
         measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
-        slices = np.cumsum(measure(columns[0]).fill_null(0).to_numpy(), dtype=np.int64) // slice_size
+        slices = offsets_of(measure(columns[0]).fill_null(0).to_numpy())[:-1] // slice_size
         for start, end in pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)), len(slices)]):
             yield pa.RecordBatch.from_pydict(dict(kernel(*(column[start:end] for column in columns))), schema)
 
