@@ -35,15 +35,13 @@ class Lookup:
         """
         if (self._scope is None) != (scope is None):
             raise ValueError("Name a scope column if and only if the entries have a scope.")
-        small = F.broadcast(self._side([name for name in outputs if self.is_broadcast(name)]))
-        result = rows
-        for number, (name, output) in enumerate(outputs.items()):
-            ours, theirs = _search_term(literal(name), name, scope), unused_name(rows, f"term{number}")
-            if self.is_broadcast(name):
-                result = result.join(small.toDF(theirs, output), ours == F.col(theirs), "left")
-            else:
-                side, hot = self._side([name]).toDF(theirs, output), hot_keys(rows, [ours])
-                result = join_salted(result, side, [(ours, F.col(theirs))], hot, spread_by=[quoted(key)])
+        small = {name: output for name, output in outputs.items() if self.is_broadcast(name)}
+        result = self._join_broadcast(rows, small, scope) if small else rows
+        term = unused_name(result, "term")
+        for name in (name for name in outputs if name not in small):
+            ours = _search_term(literal(name), name, scope)
+            side, hot = self._side([name]).toDF(term, outputs[name]), hot_keys(rows, [ours])
+            result = join_salted(result, side, [(ours, F.col(term))], hot, spread_by=[quoted(key)]).drop(term)
         return select_columns(result, [*rows.columns, *outputs.values()])
 
     def is_broadcast(self, name: str) -> bool:
@@ -58,12 +56,21 @@ class Lookup:
         limit = broadcast_limit(self._entries.sparkSession)
         return {name for (_, name), running in zip(sizes, accumulate(size for size, _ in sizes)) if running > limit}
 
+    def _join_broadcast(self, rows: DataFrame, outputs: Mapping[str, str], scope: str | None) -> DataFrame:
+        """The row passes through the joins as one struct, so that none of them copies it field by field."""
+        side = F.broadcast(self._side(list(outputs)))
+        packed = rows.select(F.struct("*").alias("_row"))
+        for name, output in outputs.items():
+            matches = _search_term(literal(name), name, scope, "_row.") == F.col("_term")
+            packed = packed.join(side.toDF("_term", output), matches, "left").drop("_term")
+        return packed.select("_row.*", *map(quoted, outputs.values()))
+
     def _side(self, names: Sequence[str]) -> DataFrame:
         chosen = self._entries.where(F.col("column_name").isin(names))
         return chosen.select(_search_term("column_name", "category", self._scope), "value")
 
 
-def _search_term(name_sql: str, column: str, scope: str | None) -> Column:
+def _search_term(name_sql: str, column: str, scope: str | None, within: str = "") -> Column:
     """What identifies an entry. Inside a struct, a null scope equals a null scope."""
-    scoped = f", {quoted(scope)} AS scope" if scope else ""
-    return F.expr(f"struct({name_sql} AS name, string({quoted(column)}) AS category{scoped})")
+    scoped = f", {within}{quoted(scope)} AS scope" if scope else ""
+    return F.expr(f"struct({name_sql} AS name, string({within}{quoted(column)}) AS category{scoped})")
