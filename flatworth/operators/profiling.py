@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 from flatworth.functions.numeric import finite_sql
 from flatworth.functions.sqltext import literal, quoted
-from flatworth.operators.columns import float_columns, labelled, melt, name_at, numeric_columns, stack_tables
+from flatworth.operators.columns import float_columns, labelled, melt, numeric_columns, stack_tables
 from flatworth.operators.quantiles import exact_medians
 from flatworth.operators.sketches import sketch_columns
 from flatworth.session import run_concurrently, small_table
