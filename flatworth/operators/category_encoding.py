@@ -18,6 +18,9 @@ from flatworth.sources import sinks, storage
 # The text under which a vocabulary files null.
 NULL_LABEL = "nan"
 
+# A capped dictionary of one column is a constant of the plan if it is written out in at most this many bytes.
+CONSTANT_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class LabelEncoder:
@@ -80,16 +83,22 @@ class CategoryIndexer:
         return cls(tuple(columns), limit - 1, materialize(capped_dictionary(counts, limit - 1)))
 
     def transform(self, frame: DataFrame, key: str) -> DataFrame:
-        """Replace each column by its code, marked as an unordered category. Null stays null."""
-        codes = _code_columns(self.columns)
-        coded = self._lookup.attach(frame, codes, key)
+        """Replace each column by its code, marked as an unordered category. Null stays null.
+
+        This is a projection. Only a dictionary with very many or very long values is joined instead.
+        """
+        joined = _code_columns([name for name in self.columns if name not in self._constants])
+        coded = self._lookup.attach(frame, joined, key) if joined else frame
         nominal = {"ml_attr": {"type": "nominal", "num_vals": self.pooled_code + 1}}
-        replaced = {
-            name: F.expr(f"if({quoted(name)} IS NULL, NULL, coalesce({code}, {self.pooled_code}))").alias(
-                name, metadata=nominal
-            )
-            for name, code in codes.items()
-        }
+
+        def code_sql(name: str) -> str:
+            if name in joined:
+                return f"if({quoted(name)} IS NULL, NULL, coalesce({joined[name]}, {self.pooled_code}))"
+            # Positions count from 1, and the 0 of an unlisted value wraps round to the pool.
+            position = f"array_position({self._constants[name]}, binary(string({quoted(name)})))"
+            return f"int(pmod({position} - 1, {self.pooled_code + 1}))"
+
+        replaced = {name: F.expr(code_sql(name)).alias(name, metadata=nominal) for name in self.columns}
         return coded.select(*(replaced.get(name, quoted(name)) for name in frame.columns))
 
     def save(self, folder: str) -> None:
@@ -103,10 +112,22 @@ class CategoryIndexer:
         columns, pooled_code = storage.read_json(spark, f"{folder}/codes.json")
         return cls(tuple(columns), pooled_code, spark.read.parquet(f"{folder}/dictionary"))
 
+    @property
+    def _kept(self) -> DataFrame:
+        return self.dictionary.where("category IS NOT NULL")
+
+    @cached_property
+    def _constants(self) -> dict[str, str]:
+        """For each column whose dictionary is small, the SQL array of its kept values in the order of their codes."""
+        if self.pooled_code >= MAX_CATEGORIES:
+            return {}
+        listed = F.expr("to_json(sort_array(collect_list(struct(code, binary(category) AS value))).value) AS listed")
+        small = self._kept.groupBy("column_name").agg(listed).where(F.length("listed") <= CONSTANT_BYTES)
+        return {name: f"from_json('{values}', 'array<binary>')" for name, values in small.collect()}
+
     @cached_property
     def _lookup(self) -> Lookup:
-        kept = self.dictionary.where("category IS NOT NULL")
-        return Lookup(kept.selectExpr("column_name", "category", "code AS value"))
+        return Lookup(self._kept.selectExpr("column_name", "category", "code AS value"))
 
 
 def capped_dictionary(counts: DataFrame, keep: int) -> DataFrame:

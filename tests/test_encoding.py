@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatworth.operators.categories import category_counts
-from flatworth.operators.category_encoding import CategoryIndexer, LabelEncoder, capped_dictionary, categorical_columns
+from flatworth.operators.category_encoding import (
+    CONSTANT_BYTES,
+    CategoryIndexer,
+    LabelEncoder,
+    capped_dictionary,
+    categorical_columns,
+)
 from flatworth.operators.encoder_store import EncoderStore
 from flatworth.operators.joins import BROADCAST_BYTES
 from flatworth.operators.lookup import ENTRY_OVERHEAD_BYTES, Lookup
@@ -148,3 +154,20 @@ class TestEncoderStore:
         assert store.latest_version() == 0
         assert self.update(store, (3, "b", 40.0, 1))
         assert_same_rows(store.encoder().means().where("category = 'b'"), [("k", "b", 1, 40.0)])
+
+
+@pytest.mark.parametrize(
+    ("padding", "limit", "joins"), [(0, 255, False), (CONSTANT_BYTES, 255, True), (0, 256, True)]
+)
+def test_category_codes_are_the_same_with_and_without_a_join(spark, padding, limit, joins):
+    known = ["", "'\"\\${a}", "a" + " " * padding, "\uffff", "\U0001f600"]
+    indexer = CategoryIndexer.fit(keys(spark, *known, None), ["k"], limit)
+    coded = indexer.transform(keys(spark, *known, "A", None), "id")
+    assert values(coded, "k") == [0, 1, 2, 3, 4, limit - 1, None]
+    assert coded.dtypes == [("id", "bigint"), ("k", "int")]
+    assert ("Join" in final_plan(coded)) == joins
+
+
+def test_a_column_without_training_values_is_all_pooled(spark):
+    indexer = CategoryIndexer.fit(keys(spark, None), ["k"])
+    assert values(indexer.transform(keys(spark, "a", None), "id"), "k") == [254, None]

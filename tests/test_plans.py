@@ -36,6 +36,11 @@ def test_small_dictionaries_share_one_broadcast(spark, small_dir):
     assert plan.count("BroadcastHashJoin") == 20 and plan.count("+- BroadcastExchange") == 1
 
 
+def test_coding_capped_categories_is_a_projection(spark, small_dir):
+    plan = final_plan(features.cv_prepare(spark, small_dir))
+    assert plan.count("FileScan") == 2 and not re.search("Exchange|Join", plan)
+
+
 def test_reading_a_table_changes_no_setting(spark, small_dir):
     session = spark.newSession()
     before = session.conf.getAll
