@@ -2,7 +2,7 @@
 
 A batch of new, revised and deleted documents becomes signed entries: minus what each of them counted so far, plus
 what it counts now. Totals are additive, so the new ones are the previous ones plus the batch's entries, and no
-unchanged text is ever read again.
+unchanged text is ever read again. Entries are stored in id order, so a batch skips those far from its own ids.
 
 A batch writes its entries and totals to a folder of its own and then commits by creating the next numbered
 manifest. Until then nobody sees it, and a batch whose id is already committed is skipped. So a job that fails
@@ -12,8 +12,10 @@ anywhere can simply be run again. A ledger has one writer at a time.
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.operators.joins import SideTable
@@ -26,6 +28,7 @@ MEASURES = ("n_docs", "n_tokens", "n_bytes")
 
 _TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, n_bytes bigint"
 _ENTRIES = f"doc_id bigint, {_TOTALS}"
+_ID_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,9 @@ class TokenLedger:
             touched = touched.union(deleted.selectExpr("bigint(doc_id)", "string(NULL)", "true"))
         changes = touched.where("doc_id IS NOT NULL").groupBy("doc_id")
         changes = changes.agg(F.collect_set("tokenizer").alias("tokenizers"), F.bool_or("deleted").alias("deleted"))
-        earlier = SideTable.store(changes, "doc_id").attach(self._read(state.entries, _ENTRIES), "change", how="inner")
+        batch = SideTable.store(changes, "doc_id")
+        history = self._read(state.entries, _ENTRIES).where(_id_ranges(batch.frame))
+        earlier = batch.attach(history, "change", how="inner")
         outdated = earlier.where("change.deleted OR array_contains(change.tokenizers, tokenizer)")
         return outdated.select("doc_id", *DIMENSIONS, *((-F.col(name)).alias(name) for name in MEASURES))
 
@@ -127,6 +132,14 @@ def _additions(counts: DataFrame) -> DataFrame:
     return counts.select(F.col("doc_id").cast("bigint"), *dimensions, F.lit(1).cast("bigint").alias("n_docs"), *sizes)
 
 
+def _id_ranges(rows: DataFrame) -> Column:
+    """A few ranges that hold every ``doc_id`` of ``rows``, as a filter by which Parquet skips row groups and pages."""
+    ends = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+    stretch = F.width_bucket("doc_id", *(F.lit(end).cast("double") for end in ends), _ID_RANGES)
+    ranges = rows.groupBy(stretch).agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return reduce(or_, (F.col("doc_id").between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def _summed(entries: DataFrame, *keys: str) -> DataFrame:
     """Net amounts per group; groups that cancel out disappear."""
     sums = entries.groupBy(*keys, *DIMENSIONS).agg(*(F.sum(name).alias(name) for name in MEASURES))

@@ -5,14 +5,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from flatworth.llm import queries
+from flatworth.llm import queries, token_ledger
 from flatworth.llm.token_counts import SAFE_CHARS, BytePairTokenizer, count_tokens
 from flatworth.llm.token_ledger import TokenLedger
 from flatworth.llm.vocabularies import vocabulary_path
 from flatworth.session import small_table
 from flatworth.sources import storage
 from tests.llm.support import assert_extras_survive, documents, odd_documents, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 COUNT = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint, n_bytes bigint"
 
@@ -92,3 +92,22 @@ def test_an_empty_ledger_and_an_empty_batch_have_no_totals(spark, ledger, tokeni
     assert ledger.totals().collect() == []
     assert ledger.commit("nothing", count_tokens(documents(spark, []), tokenizer))
     assert ledger.totals().collect() == []
+
+
+def test_a_batch_reads_only_the_history_around_its_ids(spark, tmp_path, monkeypatch):
+    def counts(ids, tokens):
+        return small_table(spark, [(i, "site", "en", "v", tokens, 0) for i in ids], COUNT)
+
+    def total():
+        return tuple(ledger.totals().select("n_docs", "n_tokens").first())
+
+    ledger, extremes = TokenLedger(spark, str(tmp_path)), [-(2**63), 2**63 - 1]
+    ledger.commit("first", counts([*range(1000), *extremes], 1))
+    plans, write = [], token_ledger.write_table
+    monkeypatch.setattr(token_ledger, "write_table", lambda rows, to: plans.append(final_plan(rows)) or write(rows, to))
+    ledger.commit("both ends", counts([3, 4, 990], 2))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(doc_id," in plans[0] and total() == (1002, 1005)
+    ledger.commit("extremes", counts(extremes, 3))
+    ledger.commit("one id", counts([500], 0))
+    ledger.commit("no id", counts([None], 10))
+    assert total() == (1003, 1018)
