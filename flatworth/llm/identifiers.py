@@ -35,7 +35,7 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
 
 def canonical(kind: str, value: str) -> str:
     """One spelling for all ways of writing the same identifier."""
-    return f"{kind}:{_digits(value) if kind in ('card', 'phone') else value.lower()}"
+    return f"{kind}:{_digits(value) if kind in ('card', 'phone') else ' '.join(value.lower().split())}"
 
 
 def _emails(text: str) -> Iterator[re.Match]:

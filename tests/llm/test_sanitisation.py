@@ -127,3 +127,25 @@ def test_an_entity_in_every_document_makes_no_term_revealing(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).select("spans", "clean_text").collect() == []
+
+
+@pytest.mark.parametrize(("everywhere", "large"), [(False, False), (True, False), (True, True)])
+def test_protected_phrases_are_entities_that_terms_can_reveal(spark, request, everywhere, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # The illness and the drug are made up. Two of the drug's three texts name the illness, a disclosure of 0.91.
+    texts = ["has Blue \n Fever and takes Quellamine", "daily has blue fever and takes Quellamine", "takes Quellamine"]
+    texts += ["blue feverish", None, "", *(f"daily has and takes {prose(i, 5)}" for i in range(200))]
+    policy = DisclosurePolicy(protected=("blue fever", "a.b"), everywhere=everywhere)
+    rows = by_id(sanitise(documents(spark, texts), policy))
+
+    assert rows[0].clean_text == "has [PROTECTED] and takes [NAME]"
+    assert list(map(tuple, rows[1].spans)) == [("protected", 10, 20), ("term", 31, 41)]
+    assert rows[2].clean_text == ("takes [NAME]" if everywhere else texts[2])
+    assert all(rows[i].clean_text == texts[i] and not rows[i].spans for i in range(3, len(texts)))
+
+
+@pytest.mark.parametrize("protected", ["fever", ("fever", " ")])
+def test_protected_phrases_must_be_a_tuple_of_words(protected):
+    with pytest.raises(ValueError, match="Protected phrases"):
+        DisclosurePolicy(protected=protected)
