@@ -6,6 +6,8 @@ return the columns that they were given. Null ids, texts and sources, repeated r
 the operators in ``flatworth.llm`` describe, and extra columns of any name pass through unchanged.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
+
+With ``--stages FOLDER`` the stages are stored there instead, and a run that was cut short can be started again.
 """
 
 import argparse
@@ -20,8 +22,9 @@ from flatworth.llm.queries import PIECE_MODEL, read
 from flatworth.llm.sampled_pieces import PieceSampler
 from flatworth.llm.sanitisation import sanitise
 from flatworth.llm.vocabularies import vocabulary_path
-from flatworth.session import build_session
-from flatworth.sources.sinks import stage_table, write_table
+from flatworth.session import build_session, run_folder
+from flatworth.sources import storage
+from flatworth.sources.sinks import write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +65,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs = read(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    Stages that an earlier run on the same input files finished in ``stages_dir`` are read, not computed. A
+    half-written stage is redone. After a change to the stages' code, name a new folder.
+    """
+    folder = f"{stages_dir}/{_input_version(spark, sf_dir)}" if stages_dir else run_folder(spark, "pipeline")
+    docs, reuse = read(spark, sf_dir, "documents"), True
     for name, stage in STAGES[:-1]:
-        docs = stage_table(stage(spark, docs, sf_dir), name)
+        path = f"{folder}/{name}"
+        reuse = reuse and storage.is_complete(spark, path)
+        docs = spark.read.parquet(path) if reuse else write_table(stage(spark, docs, sf_dir), path)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with the path, length or time of any input file. No file's content is read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return f"input-{files.selectExpr('hex(bit_xor(xxhash64(path, length, modificationTime)))').first()[0]}"
+
+
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
     """The operator's inputs, and the whole row as ``document``, where no result can replace one of its columns."""
     return docs.select(F.struct("*").alias("document"), *inputs)
@@ -90,8 +107,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the encoded documents")
+    parser.add_argument("--stages", help="shared folder that keeps finished stages for a restart")
     arguments = parser.parse_args()
-    write_table(run(build_session("corpus-pipeline"), arguments.tables), arguments.output)
+    write_table(run(build_session("corpus-pipeline"), arguments.tables, arguments.stages), arguments.output)
 
 
 if __name__ == "__main__":
