@@ -24,13 +24,12 @@ from flatworth.sources.sinks import stage_table
 class QualityRules:
     """The limits of the rules.
 
-    A line goes if it is in more than ``max_line_documents`` of a host's documents and in more than
-    ``max_line_share`` of them. A document is depleted if such lines held more than ``max_removed_share`` of its
-    letters and digits. On its own, it needs ``min_words`` words, at most ``max_repeat_percent`` of them repeated.
+    A line goes if it is in more than ``max_line_documents`` of a host's documents, however many the host has.
+    A document is depleted if such lines held more than ``max_removed_share`` of its letters and digits. On its own,
+    it needs ``min_words`` words, at most ``max_repeat_percent`` of them repeated.
     """
 
     max_line_documents: int = 5
-    max_line_share: float = 0.001
     max_removed_share: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -95,14 +94,10 @@ def _lines_to_remove(documents: DataFrame, rules: QualityRules, host: str) -> Si
 
 
 def _frequent_lines(texts: DataFrame, rules: QualityRules) -> SideTable:
-    """The lines above both limits, by ``host`` and ``hash``."""
+    """The lines in too many of a host's distinct texts, by ``host`` and ``hash``."""
     distinct_lines = texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     counts = distinct_lines.groupBy("host", "hash").count()
-    many = F.col("count") > rules.max_line_documents
-    hosts = SideTable.store(texts.groupBy("host").count().where(many), "host")
-    common = hosts.attach(counts.where(many), "of_host", how="inner")
-    frequent = common.where(F.col("count") > rules.max_line_share * F.col("of_host.count"))
-    return SideTable.store(frequent.drop("of_host"), "host", "hash")
+    return SideTable.store(counts.where(F.col("count") > rules.max_line_documents), "host", "hash")
 
 
 def _without_lines(rows: DataFrame, documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
