@@ -4,7 +4,7 @@ import hashlib
 import ipaddress
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -66,11 +66,36 @@ def test_revealing_terms_are_generalised_or_removed(spark, request, large):
     assert [span.kind for span in rows[1].spans] == ["email", "term", "term"]
     assert rows[4].clean_text == texts[4] and rows[4].spans == []
     assert rows[5].clean_text == "[NAME] has [IP]"
-    assert rows[6].clean_text == "a popular note by [EMAIL]"
+    assert rows[6].clean_text == "    [EMAIL]"
     assert rows[407].clean_text == "[EMAIL] "
 
 
-def test_spans_match_a_count_by_hand(spark, medium_dir):
+@pytest.mark.parametrize(
+    ("copies", "others", "expected"),
+    [
+        (1, 20, "ask  the quuxer at [EMAIL]"),
+        (1, 2000, "ask  the [WORD] at [EMAIL]"),
+        (300, 2000, "ask  the  at [EMAIL]"),
+    ],
+)
+def test_an_entity_in_a_single_text_has_revealing_terms(spark, tmp_path, copies, others, expected):
+    texts = ["ask Zorblat the quuxer at zb@example.org"] * copies
+    texts += [f"ask the clerk at {prose(i, 3)}" for i in range(others)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(queries.personal_data_spans(spark, str(tmp_path)))[0].spans.startswith("email:26:40,term:4:11")
+
+    rows = by_id(sanitise(documents(spark, texts)))
+    assert [rows[i].clean_text for i in range(len(texts))] == [expected] * copies + texts[copies:]
+
+
+@pytest.mark.parametrize("discount", [-0.5, 1])
+def test_the_chance_discount_cannot_erase_a_pair(discount):
+    with pytest.raises(ValueError, match="chance discount"):
+        DisclosurePolicy(chance_discount=discount)
+
+
+@pytest.mark.parametrize(("options", "discount"), [({}, 0.5), ({"chance_discount": 0}, 0)])
+def test_spans_match_a_count_by_hand(spark, medium_dir, options, discount):
     texts = {i: row.text for i, row in by_id(queries.read(spark, medium_dir, "documents")).items()}
     found = {text: plain_identifiers(text) for text in texts.values()}
     terms = {
@@ -79,7 +104,7 @@ def test_spans_match_a_count_by_hand(spark, medium_dir):
         if spans
     }
     of_term = Counter(word for text in texts.values() for word in set(words_of(text, TERM_PATTERN)))
-    of_entity, together = Counter(), Counter()
+    of_entity, together, seen_in = Counter(), Counter(), defaultdict(set)
     for text in texts.values():
         pairs = set()
         for _, start, end in found[text]:
@@ -87,7 +112,16 @@ def test_spans_match_a_count_by_hand(spark, medium_dir):
             near += [m for m in terms[text] if m.start() >= end][:25]
             pairs |= {(text[start:end], *words_of(m[0])) for m in near}
         together.update(pairs)
+        for pair in pairs:
+            seen_in[pair].add(text)
         of_entity.update({text[start:end] for _, start, end in found[text]})
+    named = {
+        text: {words_of(m[0])[0] for m in matches if m[0][0].isupper() or digits(m[0])}
+        for text, matches in terms.items()
+    }
+    for (entity, term), (text, *others) in seen_in.items():
+        if not others and term not in named[text]:
+            together[entity, term] -= discount
     information = {entity: math.log(len(texts) / n) for entity, n in of_entity.items()}
     risky = {
         term
@@ -96,7 +130,7 @@ def test_spans_match_a_count_by_hand(spark, medium_dir):
     }
 
     table = queries.read(spark, medium_dir, "documents")
-    rows = sanitise(table, DisclosurePolicy(min_texts=1)).collect()
+    rows = sanitise(table, DisclosurePolicy(**options)).collect()
     assert risky and len(rows) == len(texts)
     for row in rows:
         revealing = [("term", *m.span()) for m in terms.get(row.text, ()) if words_of(m[0])[0] in risky]
