@@ -88,6 +88,26 @@ def test_an_entity_in_a_single_text_has_revealing_terms(spark, tmp_path, copies,
     assert [rows[i].clean_text for i in range(len(texts))] == [expected] * copies + texts[copies:]
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    filler = prose(0, 60)
+    texts = [f"Zorblat zb@example.org {filler}" + "." * i for i in range(2)]
+    texts += [f"Zorblat {filler} zb@example.org" + "." * i for i in range(8)]
+    rows = by_id(sanitise(documents(spark, texts + [filler] * 200)))
+    for i, text in enumerate(texts):
+        assert rows[i].clean_text == text.replace("Zorblat", "").replace("zb@example.org", "[EMAIL]")
+
+
+def test_a_name_is_no_commoner_for_being_part_of_its_address(spark):
+    texts = ["ask Zorblat at zorblat@example.org"] * 2 + ["ask at zorblat@example.org"] * 8 + ["ask at home"] * 200
+    assert by_id(sanitise(documents(spark, texts)))[0].clean_text == "ask  at [EMAIL]"
+
+
+def test_every_name_of_a_directory_goes(spark):
+    directory = "\n".join(f"ask Zorblat{i} at zb{i}@example.org" for i in range(5000))
+    rows = by_id(sanitise(documents(spark, [directory] + ["ask at home"] * 20)))
+    assert rows[0].clean_text.split("\n") == ["ask  at [EMAIL]"] * 5000
+
+
 @pytest.mark.parametrize("discount", [-0.5, 1])
 def test_the_chance_discount_cannot_erase_a_pair(discount):
     with pytest.raises(ValueError, match="chance discount"):
@@ -103,14 +123,12 @@ def test_spans_match_a_count_by_hand(spark, medium_dir, options, discount):
         for text, spans in found.items()
         if spans
     }
-    of_term = Counter(word for text in texts.values() for word in set(words_of(text, TERM_PATTERN)))
+    words = {text: set(words_of(text, TERM_PATTERN)) for text in found}
+    words |= {text: {words_of(m[0])[0] for m in matches} for text, matches in terms.items()}
+    of_term = Counter(word for text in texts.values() for word in words[text])
     of_entity, together, seen_in = Counter(), Counter(), defaultdict(set)
     for text in texts.values():
-        pairs = set()
-        for _, start, end in found[text]:
-            near = [m for m in terms[text] if m.end() <= start][-25:]
-            near += [m for m in terms[text] if m.start() >= end][:25]
-            pairs |= {(text[start:end], *words_of(m[0])) for m in near}
+        pairs = {(text[start:end], word) for _, start, end in found[text] for word in words[text]}
         together.update(pairs)
         for pair in pairs:
             seen_in[pair].add(text)
