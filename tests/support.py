@@ -3,16 +3,20 @@
 import csv
 import math
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from flatworth.models import settings
 from flatworth.operators.joins import BROADCAST_BYTES
+from flatworth.plans.resales import KEY, PRICE, SALE_SCHEMA
 
 TABLES = ("resale_train", "resale_test", "resale_feed", "train_csv", "test_csv", "validation_log", "fold_output_log")
 
@@ -99,6 +103,29 @@ def final_plan(frame: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def write_made_up_sales(spark: SparkSession, folder: Path, rows: int) -> str:
+    """Fill a data folder with a training and a test table whose values are made up for the tests."""
+    kinds = dict(map(str.split, SALE_SCHEMA.split(",")))
+    cells = (f"cast(id % 7 + 1 AS {kind}) AS {name}" for name, kind in kinds.items() if name != KEY)
+    sales = spark.range(rows, numPartitions=1).selectExpr(KEY, *cells)
+    sales.write.parquet(f"{folder}/resale_train.parquet")
+    sales.drop(PRICE).write.parquet(f"{folder}/resale_test.parquet")
+    return str(folder)
+
+
+def tasks_of_first_fit(job: Callable[[], object], partition_rows: int) -> int:
+    """Run a job up to its first fit, and return the number of partitions that the learner is given."""
+
+    def interrupt(learner: GBTRegressor, rows: DataFrame) -> None:
+        raise InterruptedError(rows.rdd.getNumPartitions())
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError) as reached:
+        patch.setattr(settings, "PARTITION_ROWS", partition_rows)
+        patch.setattr(GBTRegressor, "_fit", interrupt)
+        job()
+    return reached.value.args[0]
+
+
 @contextmanager
 def losing_executor_state(spark: SparkSession, times: int = 12, every_seconds: float = 0.5) -> Iterator[None]:
     """Drop all shuffle output and cached blocks again and again, as lost executors would."""
