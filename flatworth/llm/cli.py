@@ -86,7 +86,7 @@ def decontaminate(spark: SparkSession, documents: str, benchmark: str, output: s
     write_table(found, output)
 
 
-def sanitise(spark: SparkSession, documents: str, output: str, protected: str = "", everywhere: bool = False) -> None:
+def sanitise(spark: SparkSession, documents: str, output: str, protected: str = "", everywhere: bool = True) -> None:
     """Write the documents with personal data and comma-separated protected phrases masked, without the originals."""
     policy = sanitisation.DisclosurePolicy(protected=tuple(filter(None, protected.split(","))), everywhere=everywhere)
     found = sanitisation.sanitise(read_table(spark, documents), policy)
@@ -120,7 +120,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in list(inspect.signature(command).parameters.values())[1:]:
             required = option.default is option.empty
             usual = {} if required else {"default": option.default, "help": "default: %(default)s"}
-            kind = {"action": "store_true"} if option.annotation is bool else {"type": option.annotation}
+            is_switch = option.annotation is bool
+            kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": option.annotation}
             sub.add_argument(f"--{option.name}", required=required, **kind, **usual)
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")

@@ -64,7 +64,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, request, large):
 
     assert rows[1].clean_text == f"{prose(1, 5)} the [NAME] of [NAME] [EMAIL]"
     assert [span.kind for span in rows[1].spans] == ["email", "term", "term"]
-    assert rows[4].clean_text == texts[4] and rows[4].spans == []
+    assert rows[4].clean_text == "the fair of [NAME]" and list(map(tuple, rows[4].spans)) == [("term", 12, 21)]
     assert rows[5].clean_text == "[NAME] has [IP]"
     assert rows[6].clean_text == "    [EMAIL]"
     assert rows[407].clean_text == "[EMAIL] "
@@ -88,6 +88,13 @@ def test_an_entity_in_a_single_text_has_revealing_terms(spark, tmp_path, copies,
     assert [rows[i].clean_text for i in range(len(texts))] == [expected] * copies + texts[copies:]
 
 
+def test_a_revealing_term_is_found_in_documents_without_an_identifier(spark, tmp_path):
+    texts = ["ask Zorblat at zb@example.org"] * 4 + ["ask Zorblat at home"] + ["ask at home"] * 200
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.personal_data_spans(spark, str(tmp_path)))
+    assert [rows[i].spans for i in range(len(texts))] == ["email:15:29,term:4:11"] * 4 + ["term:4:11"] + [""] * 200
+
+
 def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
     filler = prose(0, 60)
     texts = [f"Zorblat zb@example.org {filler}" + "." * i for i in range(2)]
@@ -151,7 +158,8 @@ def test_spans_match_a_count_by_hand(spark, medium_dir, options, discount):
     rows = sanitise(table, DisclosurePolicy(**options)).collect()
     assert risky and len(rows) == len(texts)
     for row in rows:
-        revealing = [("term", *m.span()) for m in terms.get(row.text, ()) if words_of(m[0])[0] in risky]
+        matches = terms.get(row.text, re.finditer(TERM_PATTERN, row.text))
+        revealing = [("term", *m.span()) for m in matches if words_of(m[0])[0] in risky]
         assert list(map(tuple, row.spans)) == found[row.text] + revealing
 
     for doc_id, row in by_id(queries.personal_data_spans(spark, medium_dir)).items():
