@@ -10,7 +10,7 @@ from flatworth.models import settings
 from flatworth.models.boosting import BoostedModel
 from flatworth.models.layout import TrainingSet
 from flatworth.models.validation import cross_validate
-from flatworth.queries import trials
+from flatworth.queries import features, trials
 from tests.support import tasks_of_first_fit, write_made_up_sales
 
 STUMP = settings.BoostingSettings(rounds=1, learning_rate=0.3, max_depth=1, log_label=False)
@@ -72,7 +72,13 @@ def test_training_stays_compiled_in_a_plain_session(spark):
     [
         trials.cross_validation_job,
         trials.saved_recipe_job,
+        trials.tuned_submission_job,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
     assert tasks_of_first_fit(lambda: job(spark, sales_dir), partition_rows=50) == 6
+
+
+@pytest.mark.parametrize("query", [features.tuned_model_inputs, features.main_model_inputs])
+def test_model_inputs_stay_compiled_in_a_plain_session(spark, sales_dir, query):
+    assert query(spark.newSession(), sales_dir).sparkSession.conf.get(METHOD_LIMIT) == "8000"
