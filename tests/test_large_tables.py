@@ -73,6 +73,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.cross_validation_job,
         trials.saved_recipe_job,
         trials.tuned_submission_job,
+        trials.categorical_boosting,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
