@@ -75,6 +75,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.tuned_submission_job,
         trials.categorical_boosting,
         trials.boosted_trees_predict,
+        trials.stream_score,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
