@@ -77,6 +77,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.boosted_trees_predict,
         trials.stream_score,
         trials.parameter_search_job,
+        trials.feature_importance,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
