@@ -78,6 +78,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.stream_score,
         trials.parameter_search_job,
         trials.feature_importance,
+        trials.leak_free_holdout_job,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
