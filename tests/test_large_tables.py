@@ -80,6 +80,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.feature_importance,
         trials.leak_free_holdout_job,
         trials.early_stopping_curve,
+        trials.compare_models,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
