@@ -1,5 +1,6 @@
 """What keeps the jobs fast, and their tasks small, as the tables grow."""
 
+import json
 import time
 from dataclasses import replace
 
@@ -10,6 +11,7 @@ from flatworth.models import settings
 from flatworth.models.boosting import BoostedModel
 from flatworth.models.layout import TrainingSet
 from flatworth.models.validation import cross_validate
+from flatworth.plans import cross_validation_jobs
 from flatworth.queries import features, trials
 from tests.support import tasks_of_first_fit, write_made_up_sales
 
@@ -81,6 +83,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.leak_free_holdout_job,
         trials.early_stopping_curve,
         trials.compare_models,
+        trials.cross_validation_resume,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
@@ -90,3 +93,10 @@ def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
 @pytest.mark.parametrize("query", [features.tuned_model_inputs, features.main_model_inputs])
 def test_model_inputs_stay_compiled_in_a_plain_session(spark, sales_dir, query):
     assert query(spark.newSession(), sales_dir).sparkSession.conf.get(METHOD_LIMIT) == "8000"
+
+
+def test_a_resumable_run_reports_the_partitions_it_used(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(settings, "PARTITION_ROWS", 50)
+    spark.range(300).selectExpr("id", "id AS x", "id AS resale_price").write.parquet(f"{tmp_path}/sales")
+    cross_validation_jobs.run_resumable_cross_validation(spark, f"{tmp_path}/sales", f"{tmp_path}/out", STUMP, folds=2)
+    assert json.loads((tmp_path / "out/report.json").read_text())["settings"]["used"]["partitions"] == 6
