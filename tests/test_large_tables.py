@@ -90,7 +90,7 @@ def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
     assert tasks_of_first_fit(lambda: job(spark, sales_dir), partition_rows=50) == 6
 
 
-@pytest.mark.parametrize("query", [features.tuned_model_inputs, features.main_model_inputs])
+@pytest.mark.parametrize("query", [features.tuned_model_inputs, features.main_model_inputs, features.cv_prepare])
 def test_model_inputs_stay_compiled_in_a_plain_session(spark, sales_dir, query):
     assert query(spark.newSession(), sales_dir).sparkSession.conf.get(METHOD_LIMIT) == "8000"
 
