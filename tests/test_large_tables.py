@@ -84,6 +84,7 @@ def test_training_stays_compiled_in_a_plain_session(spark):
         trials.early_stopping_curve,
         trials.compare_models,
         trials.cross_validation_resume,
+        trials.holdout_score_job,
     ],
 )
 def test_the_tasks_of_a_job_grow_with_its_rows(spark, sales_dir, job):
