@@ -11,9 +11,10 @@ from flatworth.models import settings
 from flatworth.models.boosting import BoostedModel
 from flatworth.models.layout import TrainingSet
 from flatworth.models.validation import cross_validate
+from flatworth.operators.lookup import ENTRY_OVERHEAD_BYTES, SHARED_BYTES, Lookup
 from flatworth.plans import cross_validation_jobs
 from flatworth.queries import features, trials
-from tests.support import tasks_of_first_fit, write_made_up_sales
+from tests.support import assert_same_rows, final_plan, tasks_of_first_fit, write_made_up_sales
 
 STUMP = settings.BoostingSettings(rounds=1, learning_rate=0.3, max_depth=1, log_label=False)
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -101,3 +102,14 @@ def test_a_resumable_run_reports_the_partitions_it_used(spark, tmp_path, monkeyp
     spark.range(300).selectExpr("id", "id AS x", "id AS resale_price").write.parquet(f"{tmp_path}/sales")
     cross_validation_jobs.run_resumable_cross_validation(spark, f"{tmp_path}/sales", f"{tmp_path}/out", STUMP, folds=2)
     assert json.loads((tmp_path / "out/report.json").read_text())["settings"]["used"]["partitions"] == 6
+
+
+def test_a_sizeable_dictionary_stays_out_of_the_shared_broadcast(spark):
+    entries = spark.range(SHARED_BYTES // ENTRY_OVERHEAD_BYTES).selectExpr(
+        "CASE id WHEN 0 THEN 'a' WHEN 1 THEN 'b' ELSE 'c' END AS column_name", "string(id) AS category", "id AS value"
+    )
+    rows = spark.range(3).selectExpr("id", *(f"string(id) AS {name}" for name in "abc"))
+    found = Lookup(entries).attach(rows, {name: f"{name}_value" for name in "abc"}, "id").drop(*"abc")
+    plan = final_plan(found)
+    assert plan.count("BroadcastHashJoin") == 3 and plan.count("+- BroadcastExchange") == 2
+    assert_same_rows(found, [(0, 0, None, None), (1, None, 1, None), (2, None, None, 2)])
