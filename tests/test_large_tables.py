@@ -113,3 +113,11 @@ def test_a_sizeable_dictionary_stays_out_of_the_shared_broadcast(spark):
     plan = final_plan(found)
     assert plan.count("BroadcastHashJoin") == 3 and plan.count("+- BroadcastExchange") == 2
     assert_same_rows(found, [(0, 0, None, None), (1, None, 1, None), (2, None, None, 2)])
+
+
+def test_csv_lines_are_parsed_by_compiled_code_in_a_plain_session(spark, tmp_path, monkeypatch):
+    line = "if(id = 0, 'id,resale_price', concat(id, ',5')) AS line"
+    spark.range(4).selectExpr("id AS line_id", "'a.csv' AS file_name", line).write.parquet(lines := f"{tmp_path}/lines")
+    session = spark.newSession()
+    monkeypatch.setattr(cross_validation_jobs, "_cross_validate", lambda *_: session.conf.get(METHOD_LIMIT))
+    assert cross_validation_jobs.run_csv_submission(session, lines, lines, f"{tmp_path}/out") == "8000"
